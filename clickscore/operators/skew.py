@@ -1,0 +1,54 @@
+"""Splitting hot keys into ordered buckets.
+
+Per-user work that needs the user's rows in time order (gaps between
+consecutive events) would put all rows of one user in one task. A single
+shared account can hold a large share of the log, so users with more than
+``rows_per_bucket`` rows are split into consecutive time ranges of about that
+many rows each; results are computed per (user, bucket) and then stitched
+across bucket boundaries, which only touches one summary row per bucket.
+
+Only the ``max_hot_keys`` largest users are split, so the table of bucket
+widths that is broadcast to every task has a proven size bound. A user left
+out of it has at most total rows / ``max_hot_keys`` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_BUCKET = 1_000_000
+MAX_HOT_KEYS = 100_000
+
+
+def hot_key_widths(
+    df: DataFrame, key: str, seconds: str, rows_per_bucket: int = ROWS_PER_BUCKET, max_hot_keys: int = MAX_HOT_KEYS
+) -> DataFrame:
+    """(key, _t0, _width): bucket origin and width in seconds for each hot key."""
+    per_key = df.groupBy(key).agg(
+        F.count("*").alias("_n"), F.min(seconds).alias("_t0"), F.max(seconds).alias("_t1")
+    )
+    hot = per_key.where(F.col("_n") > rows_per_bucket).orderBy(F.desc("_n"), key).limit(max_hot_keys)
+    buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
+    width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_t1") - F.col("_t0") + 1) / buckets).cast("long"))
+    return hot.select(key, "_t0", width.alias("_width"))
+
+
+def with_time_bucket(
+    df: DataFrame,
+    key: str,
+    seconds: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    name: str = "_bucket",
+) -> DataFrame:
+    """Add ``name``: 0 for ordinary keys, the time range index for hot keys.
+
+    Buckets of one key are consecutive, non-overlapping time ranges, so
+    ordering by (bucket, time) equals ordering by time.
+    """
+    widths = hot_key_widths(df, key, seconds, rows_per_bucket, max_hot_keys)
+    # At most max_hot_keys rows: safe to broadcast, and the log side is not shuffled.
+    joined = df.join(F.broadcast(widths), key, "left")
+    bucket = F.coalesce(F.floor((F.col(seconds) - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long")
+    return joined.withColumn(name, bucket).drop("_t0", "_width")
