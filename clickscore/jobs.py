@@ -9,13 +9,17 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from clickscore.operators import activity
+from clickscore.operators import activity, embedding, evaluation, quality, reduction, tokens
+from clickscore.plans import counts_store, features
 from clickscore.sources import labels as spine_source
 from clickscore.sources import log as log_source
 from clickscore.sources import profiles as profile_source
-from clickscore.sources.tables import TableSet
+from clickscore.sources.tables import LOG_TABLES, TableSet
+
+KEY = "USRID"
 
 
 def _tables(data_dir: str) -> TableSet:
@@ -102,3 +106,176 @@ def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_distinct_events(_events(spark, data_dir), _spine(spark, data_dir))
+
+
+# -- tokens -----------------------------------------------------------------
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> features.FeatureInputs:
+    return features.FeatureInputs(spark, _tables(data_dir))
+
+
+def label_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label split into level-numbered tokens."""
+    return tokens.label_levels(_events(spark, data_dir))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user count of each (level, token)."""
+    return tokens.token_counts(_events(spark, data_dir))
+
+
+def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (level, token) with its column name, position, users and events."""
+    return tokens.vocabulary(tokens.token_counts(_events(spark, data_dir)))
+
+
+def token_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One count column per vocabulary entry for every spine user; -1 rows for inactive users."""
+    return features.spine_matrix(_inputs(spark, data_dir))
+
+
+def merge_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts computed per log table, then merged by summing per key."""
+    log = log_source.read_log(spark, _tables(data_dir))
+    batches = [
+        tokens.token_counts(log_source.valid_events(log.where(F.col("source") == name)))
+        for name in LOG_TABLES
+    ]
+    return tokens.merge_counts(*batches)
+
+
+def token_count_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts read from the store when complete and current, else counted and stored."""
+    return counts_store.cached_token_counts(spark, _tables(data_dir))
+
+
+# -- principal components ---------------------------------------------------
+
+
+def token_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 60 leading principal components of the token matrix, per spine user."""
+    return reduction.long_values(features.component_block(_inputs(spark, data_dir)))
+
+
+def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance, share and running share of each component."""
+    return reduction.variance_table(spark, features.fit_components(_inputs(spark, data_dir)))
+
+
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column means and component loadings behind token_pca."""
+    return reduction.loadings_table(spark, features.fit_components(_inputs(spark, data_dir)))
+
+
+def token_pca_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components fitted on labelled users only, projected for every spine user."""
+    inp = _inputs(spark, data_dir)
+    labelled = inp.spine.where(F.col("FLAG") != spine_source.SCORE_FLAG)
+    fit = features.fit_components(inp, labelled)
+    return reduction.long_values(features.component_block(inp, fit))
+
+
+# -- embeddings -------------------------------------------------------------
+
+
+def token_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned five-number vector for every token text."""
+    return features.token_vectors(_inputs(spark, data_dir))
+
+
+def user_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean summed learned token vector over each spine user's labelled events."""
+    return features.embedding_block(_inputs(spark, data_dir))
+
+
+def event_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled event's sum of stand-in token vectors."""
+    return embedding.event_vectors_stand_in(_events(spark, data_dir))
+
+
+def embedding_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in token vectors pooled per spine user, checking the pooling exactly."""
+    inp = _inputs(spark, data_dir)
+    vectors = embedding.stand_in_vectors(inp.events)
+    pooled = embedding.pooled_vectors(inp.counts, inp.events, vectors, inp.spine, 2)
+    return pooled.select(KEY, "avg_vec_0", "avg_vec_1")
+
+
+# -- evaluation -------------------------------------------------------------
+
+
+def _labelled_scores(spark: SparkSession, data_dir: str, column: str = "V1") -> DataFrame:
+    """Labelled users with FLAG and a profile attribute as score (0 when missing)."""
+    inp = _inputs(spark, data_dir)
+    prof = features.profile_block(inp)
+    return inp.spine.where(F.col("FLAG") != spine_source.SCORE_FLAG).join(prof, KEY).select(
+        KEY, "FLAG", F.col(column).alias("score")
+    )
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of profile attribute V1 against the purchase label."""
+    return evaluation.roc_curve(_labelled_scores(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of profile attribute V1 against the purchase label."""
+    return evaluation.roc_auc(_labelled_scores(spark, data_dir))
+
+
+def binned_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of V1 from at most 1,000 quantile bins."""
+    return evaluation.binned_auc(_labelled_scores(spark, data_dir))
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled users in 5 shuffled folds balanced within each class (seed 3)."""
+    labelled = _spine(spark, data_dir).where(F.col("FLAG") != spine_source.SCORE_FLAG)
+    return evaluation.stratified_folds(labelled)
+
+
+def mean_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fold AUC of V1 with folds USRID mod 5, and their unweighted mean."""
+    scored = _labelled_scores(spark, data_dir).withColumn("fold", F.pmod(F.col(KEY), F.lit(5)).cast("int"))
+    users = scored.groupBy("fold").agg(F.count("*").alias("users"))
+    per_fold = evaluation.grouped_auc(scored, "score", "FLAG", ["fold"]).select("fold", "auc")
+    out = users.join(per_fold, "fold", "left")
+    return evaluation.mean_of_groups(out).select("fold", "users", "auc", "mean_auc")
+
+
+def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exact feature ranked by how well it alone separates buyers (exact AUC)."""
+    inp = _inputs(spark, data_dir)
+    table = features.spine_activity(inp).where(F.col("FLAG") != spine_source.SCORE_FLAG)
+    cols = [*inp.attributes, *activity.ACTIVITY_COLUMNS]
+    stacked = table.select(
+        "FLAG",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("score")) for c in cols])).alias("_f"),
+    ).select("FLAG", "_f.feature", "_f.score")
+    aucs = evaluation.grouped_auc(stacked, "score", "FLAG", ["feature"])
+    names = spark.createDataFrame([(c,) for c in cols], "feature string")
+    out = names.join(aucs.select("feature", "auc"), "feature", "left").withColumn(
+        "separation", F.abs(F.col("auc") - 0.5)
+    )
+    w = Window.orderBy(F.col("separation").desc_nulls_last(), "feature")
+    return out.select("feature", "auc", "separation", F.row_number().over(w).cast("int").alias("rank"))
+
+
+# -- data quality -----------------------------------------------------------
+
+
+def repeated_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log rows stored more than once, with their number of copies."""
+    return quality.repeated_rows(log_source.raw_log(spark, _tables(data_dir)))
+
+
+def orphan_log_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log users in no label table, with their event counts and time range."""
+    return quality.orphan_users(_events(spark, data_dir), _spine(spark, data_dir))
+
+
+def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spine users without any profile row, with their event counts."""
+    inp = _inputs(spark, data_dir)
+    return quality.users_without_profile(inp.spine, inp.profiles, inp.events)

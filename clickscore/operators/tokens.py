@@ -76,7 +76,7 @@ def sparse_rows(counts: DataFrame, vocab: DataFrame) -> DataFrame:
     """One row per user with counts: USRID, idx (positions, ascending) and val (counts)."""
     pairs = indexed_counts(counts, vocab)
     g = pairs.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("position", "n"))).alias("_e"))
-    return g.select(KEY, F.col("_e.position").alias("idx"), F.col("_e.n").cast("double").alias("val"))
+    return g.select(KEY, F.col("_e.position").alias("idx"), F.col("_e.n").cast("array<double>").alias("val"))
 
 
 def token_matrix(
@@ -85,15 +85,18 @@ def token_matrix(
     """USRID plus one bigint column per vocabulary entry, for every spine user.
 
     ``active`` lists users with valid rows (USRID). Their missing tokens are 0;
-    spine users without valid rows get -1 in every column.
+    spine users without valid rows get -1 in every column. Each user's counts
+    are gathered into one map (at most one entry per vocabulary column) and
+    the columns are looked up from it.
     """
     names = names if names is not None else vocabulary_names(vocab)
     named = counts.join(F.broadcast(vocab.select("level", "token", "name")), ["level", "token"])
-    wide = named.groupBy(KEY).pivot("name", names).agg(F.first("n"))
-    users = spine.select(KEY).join(active.select(KEY).distinct().withColumn("_active", F.lit(True)), KEY, "left")
-    out = users.join(wide, KEY, "left")
-    filled = [
-        F.when(F.col("_active"), F.coalesce(F.col(f"`{n}`"), F.lit(0))).otherwise(F.lit(-1)).cast("long").alias(n)
+    per_user = named.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("name", "n"))).alias("_m"))
+    flagged = active.select(KEY).distinct().withColumn("_active", F.lit(True))
+    out = spine.select(KEY).join(flagged, KEY, "left").join(per_user, KEY, "left")
+    idle = F.col("_active").isNull()
+    cols = [
+        F.when(idle, F.lit(-1).cast("long")).otherwise(F.coalesce(F.col("_m").getItem(n), F.lit(0).cast("long"))).alias(n)
         for n in names
     ]
-    return out.select(KEY, *filled)
+    return out.select(KEY, *cols)
