@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscore.operators import activity, embedding, evaluation, quality, reduction, tokens
-from clickscore.plans import counts_store, features
+from clickscore.operators import activity, embedding, evaluation, model, quality, reduction, tokens
+from clickscore.operators.model import BoostingParams
+from clickscore.plans import counts_store, features, runs, scoring, text_export
+from clickscore.session import fresh_path
 from clickscore.sources import labels as spine_source
 from clickscore.sources import log as log_source
 from clickscore.sources import profiles as profile_source
-from clickscore.sources.tables import LOG_TABLES, TableSet
+from clickscore.sources.tables import LOG_SCHEMA, LOG_TABLES, TableSet
 
 KEY = "USRID"
 
@@ -279,3 +281,110 @@ def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spine users without any profile row, with their event counts."""
     inp = _inputs(spark, data_dir)
     return quality.users_without_profile(inp.spine, inp.profiles, inp.events)
+
+
+# -- the feature table ------------------------------------------------------
+
+
+def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spine user's profile attributes, 0 where missing."""
+    return features.profile_block(_inputs(spark, data_dir))
+
+
+def activity_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USRID, FLAG, profile attributes and the activity columns for every spine user."""
+    return features.spine_activity(_inputs(spark, data_dir))
+
+
+def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows of the exact feature table with the smallest USRID."""
+    return features.spine_activity(_inputs(spark, data_dir)).orderBy(KEY).limit(5)
+
+
+def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USRID, FLAG and the feature values packed into one array."""
+    table = features.spine_activity(_inputs(spark, data_dir))
+    return table.select(KEY, "FLAG", model.feature_array(table).alias("features"))
+
+
+def feature_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """position, name and kind (continuous or discrete) of every feature column."""
+    attrs = profile_source.attribute_columns(profile_source.load_profiles(spark, _tables(data_dir)))
+    named = features.feature_names(attrs, features.FeatureParams())
+    rows = [(i + 1, n, k) for i, (n, k) in enumerate(named)]
+    return spark.createDataFrame(rows, "position int, name string, kind string")
+
+
+def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full feature table, stored with its kinds and reused while inputs are unchanged."""
+    return features.feature_store(spark, _tables(data_dir))
+
+
+def feature_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table; rebuilt only when missing, incomplete or stale."""
+    return features.feature_store(spark, _tables(data_dir))
+
+
+def feature_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact feature table written as comma-separated text and read back."""
+    table = features.spine_activity(_inputs(spark, data_dir))
+    return text_export.export_and_read(spark, table, fresh_path(spark, "exports"))
+
+
+def tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """train_log round-tripped through tab-separated text with a reordered header."""
+    return text_export.tsv_round_trip(spark, _tables(data_dir).read(spark, "train_log", LOG_SCHEMA), fresh_path(spark, "tsv"))
+
+
+# -- the model --------------------------------------------------------------
+
+
+def _features_and_key(spark: SparkSession, data_dir: str, *parts) -> tuple[DataFrame, str]:
+    table = features.feature_store(spark, _tables(data_dir))
+    source = table.inputFiles()
+    return table, scoring.run_key(sorted(source), *parts)
+
+
+def cross_validate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five stratified folds: boosted trees per fold, exact held-out AUC and their mean."""
+    params = BoostingParams()
+    table, key = _features_and_key(spark, data_dir, params.as_dict(), scoring.FOLDS, scoring.FOLD_SEED)
+    return scoring.cross_validate(spark, table, params, key)
+
+
+def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out purchase probability of every labelled user from its fold's model."""
+    params = BoostingParams()
+    table, key = _features_and_key(spark, data_dir, params.as_dict(), scoring.FOLDS, scoring.FOLD_SEED)
+    return scoring.out_of_fold(spark, table, params, key)
+
+
+def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on all labelled users and write a probability for every user to score."""
+    params = BoostingParams()
+    table, key = _features_and_key(spark, data_dir, params.as_dict(), "export")
+    preds, _ = scoring.export_predictions(spark, table, params, key)
+    return preds
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every user to score before saving the model and after loading it back."""
+    table = features.feature_store(spark, _tables(data_dir))
+    return scoring.model_roundtrip(spark, table, BoostingParams())
+
+
+def scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features (stored or rebuilt), cross-validated AUC, preview, then predictions."""
+    return runs.scoring_run(spark, _tables(data_dir))
+
+
+def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated AUC of each model setting on the same folds, best one marked."""
+    table = features.feature_store(spark, _tables(data_dir))
+    return runs.settings_search(spark, table)
+
+
+def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated AUC with each feature block left out, against the full table."""
+    table = features.feature_store(spark, _tables(data_dir))
+    return runs.block_ablation(spark, table)
