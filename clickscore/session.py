@@ -35,6 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
     a machine-local temporary folder. The setting must come from the session.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not path:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = current.get() if current.isDefined() else None
     if not path:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for stores and checkpoints")
     return path.rstrip("/")

@@ -113,6 +113,8 @@ def read_tsv(
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     cols = []
@@ -142,5 +144,7 @@ def write_tsv(df: DataFrame, path: str, overwrite: bool = False) -> None:
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
