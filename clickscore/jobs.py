@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from clickscore.operators import activity, embedding, evaluation, model, quality, reduction, tokens
 from clickscore.operators.model import BoostingParams
-from clickscore.plans import counts_store, features, runs, scoring, text_export
-from clickscore.session import fresh_path
+from clickscore.plans import counts_store, features, runs, scoring, text_export, upsert
+from clickscore.session import fresh_path, work_path
+from clickscore.sources import store
+from clickscore.streaming import activity as stream_activity
+from clickscore.streaming import token_counts as stream_counts
 from clickscore.sources import labels as spine_source
 from clickscore.sources import log as log_source
 from clickscore.sources import profiles as profile_source
@@ -388,3 +391,30 @@ def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated AUC with each feature block left out, against the full table."""
     table = features.feature_store(spark, _tables(data_dir))
     return runs.block_ablation(spark, table)
+
+
+# -- maintained tables ------------------------------------------------------
+
+
+def _state_key(spark: SparkSession, data_dir: str, kind: str) -> str:
+    tables = _tables(data_dir)
+    names = [*LOG_TABLES, "train_flg", "submit_sample"]
+    return store.fingerprint(spark, [tables.path(n) for n in names], {"state": kind})
+
+
+def activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity stored from train_log, then test_log merged in by USRID as a later batch."""
+    root = work_path(spark, "activity-upsert", _state_key(spark, data_dir, "activity-upsert"))
+    return upsert.activity_upsert(spark, _tables(data_dir), root)
+
+
+def streaming_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user token counts maintained over the log read as a stream."""
+    state = work_path(spark, "streams", _state_key(spark, data_dir, "token-counts"))
+    return stream_counts.maintain_token_counts(spark, _tables(data_dir), state)
+
+
+def streaming_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user activity features maintained over the log read as a stream."""
+    state = work_path(spark, "streams", _state_key(spark, data_dir, "activity"))
+    return stream_activity.maintain_activity(spark, _tables(data_dir), _spine(spark, data_dir), state)

@@ -47,13 +47,18 @@ def _read_manifests(spark: SparkSession, folder: str) -> list:
         return []
 
 
-def latest_build(spark: SparkSession, store: str, key: str) -> str | None:
-    """Data path of the newest complete build for ``key``, or None."""
+def latest_manifest(spark: SparkSession, store: str, key: str):
+    """The manifest row of the newest complete build for ``key``, or None."""
     manifests = [m for m in _read_manifests(spark, f"{store}/{key}") if m["key"] == key]
     if not manifests:
         return None
-    newest = max(manifests, key=lambda m: (m["written_ms"], m["build"]))
-    return f"{store}/{key}/{newest['build']}/data"
+    return max(manifests, key=lambda m: (m["written_ms"], m["build"]))
+
+
+def latest_build(spark: SparkSession, store: str, key: str) -> str | None:
+    """Data path of the newest complete build for ``key``, or None."""
+    newest = latest_manifest(spark, store, key)
+    return None if newest is None else f"{store}/{key}/{newest['build']}/data"
 
 
 def write_build(
