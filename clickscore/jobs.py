@@ -181,6 +181,13 @@ def token_pca_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduction.long_values(features.component_block(inp, fit))
 
 
+def randomized_token_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 60-component reduction of the token matrix (randomized, seeded)."""
+    inp = _inputs(spark, data_dir)
+    fit = features.fit_components_randomized(inp)
+    return reduction.long_values(features.component_block(inp, fit))
+
+
 # -- embeddings -------------------------------------------------------------
 
 

@@ -211,3 +211,111 @@ def loadings_table(spark, fit: PcaFit) -> DataFrame:
         for j, name in enumerate(fit.names)
     ]
     return spark.createDataFrame(rows, "component int, name string, mean double, loading double")
+
+
+def _sum_partials(sparse: DataFrame, partial_fn, rows: int) -> np.ndarray:
+    """Sum over all rows of ``partial_fn(idx_list, val_list) -> (rows, width) array``.
+
+    Each task sums its own rows and emits the result row by row; rows are then
+    summed by index across tasks.
+    """
+
+    def partial(batches):
+        import numpy as np
+        import pandas as pd
+
+        total = None
+        for pdf in batches:
+            if len(pdf):
+                part = partial_fn(list(pdf["idx"]), list(pdf["val"]))
+                total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"row": np.arange(total.shape[0], dtype=np.int32), "values": list(total)})
+
+    schema = T.StructType([T.StructField("row", T.IntegerType()), T.StructField("values", T.ArrayType(T.DoubleType()))])
+    summed = (
+        sparse.select("idx", "val")
+        .mapInPandas(partial, schema)
+        .groupBy("row")
+        .agg(Summarizer.sum(array_to_vector(F.col("values"))).alias("total"))
+        .collect()
+    )
+    if not summed:
+        return None
+    by_row = {r["row"]: np.asarray(r["total"].toArray()) for r in summed}
+    return np.vstack([by_row[i] for i in range(rows)])
+
+
+def randomized_pca(
+    sparse: DataFrame,
+    inactive_users: int,
+    names: list[str],
+    k: int = COMPONENTS,
+    oversample: int = 10,
+    power_iterations: int = 3,
+    seed: int = 0,
+) -> PcaFit:
+    """Approximate components by a randomized range finder with power iterations.
+
+    Each pass over the sparse rows computes, per task, sum(y y^T) and
+    sum(x y^T) for y = centred row times the current basis, so no d x d matrix
+    is ever formed; inactive rows are again added in closed form. The result
+    repeats exactly for a fixed seed.
+    """
+    d = len(names)
+    width = min(k + oversample, d)
+    rng = np.random.default_rng(seed)
+    basis = rng.standard_normal((d, width))
+    inactive = np.full(d, INACTIVE_VALUE)
+    c = int(inactive_users)
+
+    def column_sums(idx_list, val_list):
+        s = np.zeros((2, d))
+        for idx, val in zip(idx_list, val_list):
+            if idx is not None and len(idx):
+                np.add.at(s[0], np.asarray(idx, dtype=int), np.asarray(val, dtype=float))
+            s[1, 0] += 1
+        return s
+
+    sums = _sum_partials(sparse, column_sums, 2)
+    a = 0 if sums is None else int(round(sums[1, 0]))
+    m = a + c
+    if k > min(m, d):
+        raise ValueError(f"{k} components need at least {k} users and {k} vocabulary columns (have {m}, {d})")
+    mean = ((sums[0] if sums is not None else np.zeros(d)) + c * inactive) / m
+    q_basis = None
+    for _ in range(power_iterations + 1):
+        shift = mean @ basis
+        current = basis
+
+        def moments(idx_list, val_list, current=current, shift=shift):
+            n = len(idx_list)
+            x = np.zeros((n, d))
+            for i, (idx, val) in enumerate(zip(idx_list, val_list)):
+                if idx is not None and len(idx):
+                    x[i, np.asarray(idx, dtype=int)] = np.asarray(val, dtype=float)
+            y = x @ current - shift
+            return np.vstack([y.T @ y, (x.T @ y), y.sum(axis=0)[None, :]])
+
+        part = _sum_partials(sparse, moments, width + d + 1)
+        y0 = inactive @ current - shift
+        gram = (part[:width] if part is not None else 0) + c * np.outer(y0, y0)
+        cross = (part[width : width + d] if part is not None else 0) + c * np.outer(inactive, y0)
+        ysum = (part[-1] if part is not None else 0) + c * y0
+        # Q = Y T with T from a twice-applied Cholesky QR of Y (done on l x l matrices).
+        r1 = np.linalg.cholesky(gram + 1e-12 * np.trace(gram) * np.eye(width)).T
+        t = np.linalg.inv(r1)
+        r2 = np.linalg.cholesky(t.T @ gram @ t).T
+        t = t @ np.linalg.inv(r2)
+        # Z = A_c^T Q = sum (x - mean) q^T
+        z = cross @ t - np.outer(mean, ysum @ t)
+        q_basis = z
+        basis, _ = np.linalg.qr(z)
+    # B = Q^T A_c = Z^T; its right singular vectors approximate the components.
+    _, s, vt = np.linalg.svd(q_basis.T, full_matrices=False)
+    total = None
+    comps = orient(vt[:k])
+    eig = (s[:k] ** 2) / (m - 1)
+    return PcaFit(
+        names=list(names), mean=mean, components=comps, eigenvalues=eig, total_variance=float(total or eig.sum()), users=m
+    )

@@ -160,6 +160,13 @@ def fit_components(inputs: FeatureInputs, fit_users: DataFrame | None = None) ->
     return reduction.fit_pca(sparse, inactive, inputs.names, inputs.params.components)
 
 
+def fit_components_randomized(inputs: FeatureInputs, seed: int = 0) -> reduction.PcaFit:
+    """Approximate components of the spine matrix by the randomized range finder."""
+    users = spine_active(inputs)
+    inactive = users.where(~F.col("_active")).count()
+    return reduction.randomized_pca(spine_sparse(inputs), inactive, inputs.names, inputs.params.components, seed=seed)
+
+
 def component_block(inputs: FeatureInputs, fit: reduction.PcaFit | None = None) -> DataFrame:
     """USRID and ``pca`` (array of components) for every spine user."""
     fit = fit or fit_components(inputs)
