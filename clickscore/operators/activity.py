@@ -93,7 +93,7 @@ def per_user_activity(
     n = F.col("_gn") + F.when(F.col("_bgap").isNotNull(), 1).otherwise(0)
     total = F.coalesce(F.col("_gmean") * F.col("_gn"), F.lit(0.0)) + F.coalesce(F.col("_bgap"), F.lit(0.0))
     wk = Window.partitionBy(KEY)
-    s = s.withColumn("_mean", F.sum(total).over(wk) / F.sum(n).over(wk))
+    s = s.withColumn("_mean", F.try_divide(F.sum(total).over(wk), F.sum(n).over(wk)))
     m2 = (
         F.col("_gm2")
         + F.coalesce(F.col("_gn") * F.pow(F.col("_gmean") - F.col("_mean"), 2), F.lit(0.0))
