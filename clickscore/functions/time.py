@@ -8,7 +8,7 @@ second 0-59. It is wall-clock time read as UTC, whatever the session zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The accepted text shape; calendar validity is checked by the strict parser.
@@ -25,6 +25,16 @@ def parse_event_time(text: Column) -> Column:
     )
 
 
+def with_parsed_time(df: DataFrame, text: str = "OCC_TIM", name: str = "ts") -> DataFrame:
+    """Add ``name``, the parsed time of column ``text``, evaluated once per row.
+
+    The parse is produced by a one-element generator: a later filter on the
+    result cannot be pushed below it, so the optimizer does not copy the
+    parse into the filter and evaluate it twice.
+    """
+    return df.select("*", F.explode(F.array(parse_event_time(F.col(text)))).alias(name))
+
+
 def event_time_problem(text: Column, parsed: Column) -> Column:
     """'null' for a missing time, 'unparseable' for invalid text, null when valid."""
     return F.when(text.isNull(), F.lit("null")).when(parsed.isNull(), F.lit("unparseable"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscore.operators.skew import MAX_HOT_KEYS, ROWS_PER_BUCKET, with_time_bucket
+from clickscore.session import materialize
 
 KEY = "USRID"
 ACTIVITY_COLUMNS = (
@@ -64,9 +65,29 @@ def event_gaps(
     return out.select(KEY, "EVT_LBL", "OCC_TIM", "TCH_TYP", gap.alias("next_gap"))
 
 
-def _bucket_summaries(events: DataFrame, rows_per_bucket: int, max_hot_keys: int) -> DataFrame:
+def user_label_stats(events: DataFrame) -> DataFrame:
+    """Per user: rows (_n), time range (_t0, _t1) and distinct non-null labels.
+
+    Aggregating by (user, label) first collapses a hot user's rows map-side to
+    about one row per label, so one pass yields both the hot-user table and the
+    distinct-label count.
+    """
+    per_label = _seconds(events).groupBy(KEY, "EVT_LBL").agg(
+        F.count("*").alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1")
+    )
+    return per_label.groupBy(KEY).agg(
+        F.sum("_n").alias("_n"),
+        F.min("_t0").alias("_t0"),
+        F.max("_t1").alias("_t1"),
+        F.count("EVT_LBL").alias("EVT_LBL_set_len"),
+    )
+
+
+def _bucket_summaries(
+    events: DataFrame, rows_per_bucket: int, max_hot_keys: int, stats: DataFrame | None = None
+) -> DataFrame:
     """One row per (user, bucket): rows, time range, gap moments and first row by arrival."""
-    b = with_time_bucket(_seconds(events), KEY, "_t", rows_per_bucket, max_hot_keys)
+    b = with_time_bucket(_seconds(events), KEY, "_t", rows_per_bucket, max_hot_keys, stats=stats)
     w = Window.partitionBy(KEY, "_bucket").orderBy("_t", "seq")
     g = b.withColumn("_gap", (F.lead("_t").over(w) - F.col("_t")).cast("double"))
     return g.groupBy(KEY, "_bucket").agg(
@@ -78,15 +99,19 @@ def _bucket_summaries(events: DataFrame, rows_per_bucket: int, max_hot_keys: int
         (F.coalesce(F.var_pop("_gap"), F.lit(0.0)) * F.count("_gap")).alias("_gm2"),
         F.min("_gap").alias("_gmin"),
         F.max("_gap").alias("_gmax"),
-        F.min(F.struct("seq", "TCH_TYP")).alias("_touch"),
+        F.min("seq").alias("_touch_seq"),
+        F.min_by("TCH_TYP", "seq").alias("_touch"),
     )
 
 
 def per_user_activity(
-    events: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, max_hot_keys: int = MAX_HOT_KEYS
+    events: DataFrame,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Gap statistics, first touch and clicks for every user with valid rows (no spine)."""
-    s = _bucket_summaries(events, rows_per_bucket, max_hot_keys)
+    s = _bucket_summaries(events, rows_per_bucket, max_hot_keys, stats)
     wb = Window.partitionBy(KEY).orderBy("_bucket")
     s = s.withColumn("_bgap", (F.lead("_first").over(wb) - F.col("_last")).cast("double"))
     # Each bucket row carries its inner gaps plus at most one boundary gap.
@@ -105,7 +130,7 @@ def per_user_activity(
         F.sum(m2).alias("_m2"),
         F.least(F.min("_gmin"), F.min("_bgap")).alias("_min"),
         F.greatest(F.max("_gmax"), F.max("_bgap")).alias("_max"),
-        F.min("_touch").alias("_touch"),
+        F.min_by("_touch", "_touch_seq").alias("_touch"),
         F.sum("_rows").alias("user_click_times"),
     )
     std = F.when(F.col("_n") >= 2, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).otherwise(F.lit(0.0))
@@ -116,7 +141,7 @@ def per_user_activity(
         F.when(has_gaps, std).otherwise(0.0).alias("next_time_std"),
         F.when(has_gaps, F.col("_min")).otherwise(0.0).alias("next_time_min"),
         F.when(has_gaps, F.col("_max")).otherwise(0.0).alias("next_time_max"),
-        F.coalesce(F.col("_touch.TCH_TYP"), F.lit(0)).alias("TCH_TYP"),
+        F.coalesce(F.col("_touch"), F.lit(0)).alias("TCH_TYP"),
         "user_click_times",
     )
 
@@ -140,9 +165,10 @@ def user_activity(
     """The seven activity columns for every spine user."""
     users = spine.select(KEY)
     # Aggregate first, then join: per-user rows are small and never skewed.
-    act = per_user_activity(events, rows_per_bucket, max_hot_keys)
-    kinds = distinct_label_counts(events)
-    out = users.join(kinds, KEY, "left").join(act, KEY, "left")
+    # Read by the hot-user table and by the join: computed once.
+    stats = materialize(user_label_stats(events))
+    act = per_user_activity(events, rows_per_bucket, max_hot_keys, stats)
+    out = users.join(stats.select(KEY, "EVT_LBL_set_len"), KEY, "left").join(act, KEY, "left")
     out = out.fillna(0, subset=["EVT_LBL_set_len", "TCH_TYP", "user_click_times"]).fillna(0.0, subset=list(GAP_COLUMNS))
     return out.select(KEY, *ACTIVITY_COLUMNS)
 
@@ -169,9 +195,7 @@ def event_label_count(events: DataFrame, spine: DataFrame) -> DataFrame:
 def first_touch(events: DataFrame, spine: DataFrame) -> DataFrame:
     """TCH_TYP of the user's first valid row by arrival; 0 without rows or for a null type."""
     first = (
-        events.groupBy(KEY)
-        .agg(F.min(F.struct("seq", "TCH_TYP")).alias("_touch"))
-        .select(KEY, F.col("_touch.TCH_TYP").alias("TCH_TYP"))
+        events.groupBy(KEY).agg(F.min_by("TCH_TYP", "seq").alias("TCH_TYP"))
     )
     return _on_spine(spine, first, {"TCH_TYP": 0})
 

@@ -21,13 +21,24 @@ ROWS_PER_BUCKET = 1_000_000
 MAX_HOT_KEYS = 100_000
 
 
+def key_stats(df: DataFrame, key: str, seconds: str) -> DataFrame:
+    """(key, _n, _t0, _t1): rows and time range per key."""
+    return df.groupBy(key).agg(F.count("*").alias("_n"), F.min(seconds).alias("_t0"), F.max(seconds).alias("_t1"))
+
+
 def hot_key_widths(
-    df: DataFrame, key: str, seconds: str, rows_per_bucket: int = ROWS_PER_BUCKET, max_hot_keys: int = MAX_HOT_KEYS
+    df: DataFrame,
+    key: str,
+    seconds: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
-    """(key, _t0, _width): bucket origin and width in seconds for each hot key."""
-    per_key = df.groupBy(key).agg(
-        F.count("*").alias("_n"), F.min(seconds).alias("_t0"), F.max(seconds).alias("_t1")
-    )
+    """(key, _t0, _width): bucket origin and width in seconds for each hot key.
+
+    ``stats`` may carry precomputed (key, _n, _t0, _t1) to save a pass over ``df``.
+    """
+    per_key = stats if stats is not None else key_stats(df, key, seconds)
     hot = per_key.where(F.col("_n") > rows_per_bucket).orderBy(F.desc("_n"), key).limit(max_hot_keys)
     buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
     width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_t1") - F.col("_t0") + 1) / buckets).cast("long"))
@@ -41,13 +52,14 @@ def with_time_bucket(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_hot_keys: int = MAX_HOT_KEYS,
     name: str = "_bucket",
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: 0 for ordinary keys, the time range index for hot keys.
 
     Buckets of one key are consecutive, non-overlapping time ranges, so
     ordering by (bucket, time) equals ordering by time.
     """
-    widths = hot_key_widths(df, key, seconds, rows_per_bucket, max_hot_keys)
+    widths = hot_key_widths(df, key, seconds, rows_per_bucket, max_hot_keys, stats)
     # At most max_hot_keys rows: safe to broadcast, and the log side is not shuffled.
     joined = df.join(F.broadcast(widths), key, "left")
     bucket = F.coalesce(F.floor((F.col(seconds) - F.col("_t0")) / F.col("_width")), F.lit(0)).cast("long")

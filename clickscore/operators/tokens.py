@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickscore.functions.labels import LABEL_SEPARATOR, label_tokens
 
@@ -86,17 +87,31 @@ def token_matrix(
 
     ``active`` lists users with valid rows (USRID). Their missing tokens are 0;
     spine users without valid rows get -1 in every column. Each user's counts
-    are gathered into one map (at most one entry per vocabulary column) and
-    the columns are looked up from it.
+    travel as one sparse row (positions, counts) and are widened in Arrow
+    batches, costing O(non-zero entries) per user rather than one lookup per
+    column.
     """
     names = names if names is not None else vocabulary_names(vocab)
-    named = counts.join(F.broadcast(vocab.select("level", "token", "name")), ["level", "token"])
-    per_user = named.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("name", "n"))).alias("_m"))
+    d = len(names)
+    sparse = sparse_rows(counts, vocab)
     flagged = active.select(KEY).distinct().withColumn("_active", F.lit(True))
-    out = spine.select(KEY).join(flagged, KEY, "left").join(per_user, KEY, "left")
-    idle = F.col("_active").isNull()
-    cols = [
-        F.when(idle, F.lit(-1).cast("long")).otherwise(F.coalesce(F.col("_m").getItem(n), F.lit(0).cast("long"))).alias(n)
-        for n in names
-    ]
-    return out.select(KEY, *cols)
+    users = spine.select(KEY).join(flagged, KEY, "left").join(sparse, KEY, "left")
+    key = KEY
+
+    def widen(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            block = np.zeros((len(pdf), d), dtype=np.int64)
+            for i, (on, idx, val) in enumerate(zip(pdf["_active"], pdf["idx"], pdf["val"])):
+                if on is not True:
+                    block[i, :] = -1
+                elif idx is not None and len(idx):
+                    block[i, np.asarray(idx, dtype=int)] = np.asarray(val).astype(np.int64)
+            out = pd.DataFrame(block, columns=names)
+            out.insert(0, key, pdf[key].values)
+            yield out
+
+    schema = T.StructType([T.StructField(KEY, T.LongType())] + [T.StructField(n, T.LongType()) for n in names])
+    return users.select(KEY, "_active", "idx", "val").mapInPandas(widen, schema)

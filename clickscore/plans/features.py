@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ class FeatureParams:
     min_count: int = 1
     w2v_iterations: int = 5
     w2v_seed: int = 1
-    w2v_partitions: int = 1
+    w2v_partitions: int = 8
     separator: str = "-"
     include_label_count: bool = False
 
@@ -65,6 +66,16 @@ class FeatureInputs:
     spark: SparkSession
     tables: TableSet
     params: FeatureParams = field(default_factory=FeatureParams)
+    persist: bool = False
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+
+    def release(self) -> None:
+        """Drop persisted intermediates once the build's output is written."""
+        for name in ("counts", "active"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -88,7 +99,8 @@ class FeatureInputs:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return tokens.token_counts(self.events, self.params.separator)
+        """Token counts; vocabulary, fits, projection and pooling all read them."""
+        return self._keep(tokens.token_counts(self.events, self.params.separator))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -100,8 +112,8 @@ class FeatureInputs:
 
     @cached_property
     def active(self) -> DataFrame:
-        """Users with at least one valid log row."""
-        return activity.click_counts(self.events).select(KEY)
+        """Users with at least one valid log row (one row per user)."""
+        return self._keep(activity.click_counts(self.events).select(KEY))
 
     def input_paths(self) -> list[str]:
         names = [*PROFILE_TABLES, *LOG_TABLES, LABEL_TABLE, SAMPLE_TABLE]
@@ -249,6 +261,11 @@ def feature_store(
     """The stored feature table when complete and current, otherwise built, stored and read back."""
     params = params or FeatureParams()
     ensure_checkpoint_dir(spark)
-    inputs = FeatureInputs(spark, tables, params)
+    inputs = FeatureInputs(spark, tables, params, persist=True)
     key = stores.fingerprint(spark, inputs.input_paths(), {"table": "features", **params.as_dict()})
-    return stores.reuse_or_build(spark, work_path(spark, "feature-store"), key, lambda: build_features(inputs), rebuild)
+    try:
+        return stores.reuse_or_build(
+            spark, work_path(spark, "feature-store"), key, lambda: build_features(inputs), rebuild
+        )
+    finally:
+        inputs.release()

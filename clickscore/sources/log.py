@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscore.functions.time import event_time_problem, parse_event_time
+from clickscore.functions.time import event_time_problem, with_parsed_time
 from clickscore.sources.tables import LOG_SCHEMA, LOG_TABLES, TableSet, conform, read_tsv
 
 _SOURCE_SHIFT = 60
@@ -60,6 +60,8 @@ def _parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
         name,
         keep=("_file", "_row"),
     )
+    if len(base.inputFiles()) <= 1:
+        return _with_file_rank(df, None)
     files = [r[0] for r in base.select(F.col("_metadata.file_path")).distinct().collect()]
     return _with_file_rank(df, _rank_files(spark, files))
 
@@ -108,7 +110,7 @@ def read_log(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = LOG
             )
         )
     log = reduce(lambda a, b: a.unionByName(b), parts)
-    return log.withColumn("ts", parse_event_time(F.col("OCC_TIM")))
+    return with_parsed_time(log)
 
 
 def valid_events(log: DataFrame) -> DataFrame:
