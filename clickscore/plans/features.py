@@ -15,7 +15,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,8 @@ from clickscore.sources import log as log_source
 from clickscore.sources import profiles as profile_source
 from clickscore.sources import store as stores
 from clickscore.sources.tables import LABEL_TABLE, LOG_TABLES, PROFILE_TABLES, SAMPLE_TABLE, TableSet
-from clickscore.session import ensure_checkpoint_dir, work_path
+from clickscore.plans import counts_store
+from clickscore.session import ensure_checkpoint_dir, materialize, work_path
 
 KEY = "USRID"
 ACTIVITY_KINDS = {
@@ -68,12 +68,9 @@ class FeatureInputs:
     params: FeatureParams = field(default_factory=FeatureParams)
     persist: bool = False
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
-
     def release(self) -> None:
         """Drop persisted intermediates once the build's output is written."""
-        for name in ("counts", "active"):
+        for name in ("active",):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
@@ -99,8 +96,12 @@ class FeatureInputs:
 
     @cached_property
     def counts(self) -> DataFrame:
-        """Token counts; vocabulary, fits, projection and pooling all read them."""
-        return self._keep(tokens.token_counts(self.events, self.params.separator))
+        """Token counts from the count store (built once per log content and separator).
+
+        Vocabulary, fits, projection and pooling all read them, so they come from
+        a stored Parquet table instead of re-parsing the log for every pass.
+        """
+        return counts_store.cached_token_counts(self.spark, self.tables, self.params.separator)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -112,8 +113,8 @@ class FeatureInputs:
 
     @cached_property
     def active(self) -> DataFrame:
-        """Users with at least one valid log row (one row per user)."""
-        return self._keep(activity.click_counts(self.events).select(KEY))
+        """Users with at least one valid log row (one row per user), computed once."""
+        return materialize(activity.click_counts(self.events).select(KEY))
 
     def input_paths(self) -> list[str]:
         names = [*PROFILE_TABLES, *LOG_TABLES, LABEL_TABLE, SAMPLE_TABLE]
