@@ -12,6 +12,7 @@ blocks reuse them instead of re-reading the log.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -51,7 +52,8 @@ class FeatureParams:
     min_count: int = 1
     w2v_iterations: int = 5
     w2v_seed: int = 1
-    w2v_partitions: int = 8
+    w2v_partitions: int | None = None
+    w2v_tokens_per_partition: int = 20_000_000
     separator: str = "-"
     include_label_count: bool = False
 
@@ -186,10 +188,32 @@ def component_block(inputs: FeatureInputs, fit: reduction.PcaFit | None = None)
     return reduction.project(fit, spine_sparse(inputs), spine_active(inputs))
 
 
+def word2vec_partitions(inputs: FeatureInputs) -> int:
+    """Training partitions: as set, else one per ``w2v_tokens_per_partition`` tokens of the corpus.
+
+    One partition gives the same vectors for the same seed on every run. Spark's
+    trainer reshuffles sentences across several partitions in an order that
+    varies between runs, so larger corpora trade that repeatability for
+    parallel training.
+    """
+    p = inputs.params
+    if p.w2v_partitions:
+        return p.w2v_partitions
+    total = inputs.counts.agg(F.sum("n")).first()[0] or 0
+    return max(1, math.ceil(total / p.w2v_tokens_per_partition))
+
+
 def token_vectors(inputs: FeatureInputs) -> DataFrame:
     p = inputs.params
     return embedding.fit_token_vectors(
-        inputs.events, p.vector_size, p.window, p.min_count, p.w2v_iterations, p.w2v_seed, p.w2v_partitions, p.separator
+        inputs.events,
+        p.vector_size,
+        p.window,
+        p.min_count,
+        p.w2v_iterations,
+        p.w2v_seed,
+        word2vec_partitions(inputs),
+        p.separator,
     )
 
 

@@ -73,3 +73,9 @@ def test_cross_validation_and_roundtrip(spark, sf001):
     trip = scoring.model_roundtrip(spark, table, QUICK).collect()
     assert len(trip) == table.where("FLAG = -1").count()
     assert all(abs(r["score_before"] - r["score_after"]) <= 1e-12 for r in trip)
+
+
+def test_token_embeddings_repeat_for_a_fixed_seed(spark, sf0001):
+    first = {r["word"]: r["vector"] for r in jobs.token_embeddings(spark, sf0001).collect()}
+    second = {r["word"]: r["vector"] for r in jobs.token_embeddings(spark, sf0001).collect()}
+    assert first == second
