@@ -42,27 +42,36 @@ def descending_totals(
     ``cum_<v>`` columns, and the per-group totals (group, ``tot_<v>``).
     """
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = per_score.groupBy(*group_cols).agg(
-        F.percentile_approx(score, fractions, 10_000).alias("_bounds")
-    )
-    # One row per group; groups are few (folds, features), so the bounds are broadcast.
-    b = per_score.join(F.broadcast(bounds), group_cols).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda x: x < F.col(score)))
-    ).drop("_bounds")
+    if group_cols == ["_g"]:
+        # One group: its at most ``buckets`` bounds travel as a literal array.
+        found = per_score.agg(F.percentile_approx(score, fractions, 10_000)).first()[0] or []
+        bounds = F.array(*[F.lit(float(x)) for x in found]) if found else F.array().cast("array<double>")
+        b = per_score.withColumn("_b", F.size(F.filter(bounds, lambda x: x < F.col(score))))
+    else:
+        bounds = per_score.groupBy(*group_cols).agg(F.percentile_approx(score, fractions, 10_000).alias("_bounds"))
+        # One row per group; groups are few (folds, features), so the bounds are broadcast.
+        b = per_score.join(F.broadcast(bounds), group_cols).withColumn(
+            "_b", F.size(F.filter("_bounds", lambda x: x < F.col(score)))
+        ).drop("_bounds")
     per_bucket = b.groupBy(*group_cols, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.partitionBy(*group_cols).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
     offsets = per_bucket.select(
-        *group_cols, "_b", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
+        *group_cols,
+        "_b",
+        *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values],
+        *[F.sum(f"_t_{v}").over(whole).alias(f"tot_{v}") for v in values],
     )
     totals = per_bucket.groupBy(*group_cols).agg(*[F.sum(f"_t_{v}").alias(f"tot_{v}") for v in values])
-    # At most groups x buckets rows.
+    # At most groups x buckets rows, each with its offset and the group totals.
     b = b.join(F.broadcast(offsets), [*group_cols, "_b"])
     running = Window.partitionBy(*group_cols, "_b").orderBy(F.desc(score)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    keep = [c for c in b.columns if not c.startswith("_o_") and c != "_b"]
+    keep = [c for c in b.columns if not c.startswith("_o_") and c != "_b" and not c.startswith("tot_")]
     out = b.select(
         *keep,
+        *[F.col(f"tot_{v}") for v in values],
         *[(F.col(f"_o_{v}") + F.sum(v).over(running)).alias(f"cum_{v}") for v in values],
     )
     return out, totals
@@ -77,7 +86,6 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "FLAG", posi
     s, g = _group(scored.where(F.col(score).isNotNull()), [])
     per = class_counts(s, score, label, g, positive)
     cum, totals = descending_totals(per, g, score, ["pos", "neg"])
-    cum = cum.join(F.broadcast(totals), g)
     points = cum.select(
         F.col(score).cast("double").alias("threshold"),
         _rate("cum_neg", "tot_neg").alias("fpr"),
@@ -100,7 +108,6 @@ def grouped_auc(
     cum, totals = descending_totals(per, g, score, ["neg"])
     # Negatives strictly below this score = all negatives - those scoring >= it.
     contrib = F.col("pos") * (F.col("tot_neg") - F.col("cum_neg") + F.col("neg") / 2.0)
-    cum = cum.join(F.broadcast(totals.select(*g, "tot_neg")), g)
     area = cum.groupBy(*g).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(contrib).alias("_area")
     )
@@ -125,13 +132,12 @@ def binned_auc(
     Pairs in the same bin count one half, so the error is at most the share of
     (positive, negative) pairs sharing a bin.
     """
-    s = scored.where(F.col(score).isNotNull()).withColumn("_g", F.lit(0))
+    s = scored.where(F.col(score).isNotNull())
     fractions = [i / bins for i in range(1, bins)]
-    bounds = s.groupBy("_g").agg(F.array_distinct(F.percentile_approx(score, fractions, 100_000)).alias("_bounds"))
-    # A single row of at most ``bins`` bounds.
-    binned = s.join(F.broadcast(bounds), "_g").withColumn(
-        "_bin", F.size(F.filter("_bounds", lambda x: x < F.col(score)))
-    )
+    # At most ``bins`` bounds, computed by one aggregate and applied as a literal array.
+    found = sorted(set(s.agg(F.percentile_approx(score, fractions, 100_000)).first()[0] or []))
+    bounds = F.array(*[F.lit(float(x)) for x in found]) if found else F.array().cast("array<double>")
+    binned = s.withColumn("_bin", F.size(F.filter(bounds, lambda x: x < F.col(score))))
     is_pos = (F.col(label) == positive).cast("long")
     per_bin = binned.groupBy("_bin").agg(F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg"))
     # At most ``bins`` rows: one ordered pass is enough.
@@ -177,6 +183,5 @@ def stratified_folds(
 
 def mean_of_groups(per_group: DataFrame, value: str = "auc", name: str = "mean_auc") -> DataFrame:
     """Attach the plain mean of non-null ``value`` over all (few) groups to every row."""
-    keyed = per_group.withColumn("_g", F.lit(0))
-    mean = keyed.groupBy("_g").agg(F.avg(value).alias(name))
-    return keyed.join(F.broadcast(mean), "_g").drop("_g")
+    # ``per_group`` has one row per group (folds, settings): one small window.
+    return per_group.withColumn(name, F.avg(value).over(Window.partitionBy()))

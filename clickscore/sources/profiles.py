@@ -65,27 +65,30 @@ def attribute_kinds(attributes: list[str]) -> list[str]:
 
 
 def _collapsed(profiles: DataFrame) -> DataFrame:
-    """One row per USRID: copies, and the smallest and largest row (null-safe, exact)."""
+    """One row per USRID: copies, whether any two rows differ, and the attribute values.
+
+    Grouping by the whole row (nulls equal) counts each distinct row once; a
+    user with more than one distinct row has conflicting rows. Both steps are
+    hash aggregations.
+    """
     attrs = attribute_columns(profiles)
-    row = F.struct(*[F.col(a) for a in attrs])
-    return profiles.groupBy(KEY).agg(
-        F.count("*").alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    distinct_rows = profiles.groupBy(KEY, *attrs).agg(F.count("*").alias("_copies"))
+    return distinct_rows.groupBy(KEY).agg(
+        F.sum("_copies").alias("copies"),
+        (F.count("*") > 1).alias("conflicting"),
+        *[F.first(a).alias(a) for a in attrs],
     )
 
 
 def profile_duplicates(profiles: DataFrame) -> DataFrame:
     """USRIDs with two or more profile rows: copies and whether any two rows differ."""
-    c = _collapsed(profiles)
-    return c.where(F.col("copies") >= 2).select(
-        KEY, "copies", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting")
-    )
+    return _collapsed(profiles).where(F.col("copies") >= 2).select(KEY, "copies", "conflicting")
 
 
 def unique_profiles(profiles: DataFrame) -> DataFrame:
     """One row per USRID; identical repeats collapse, conflicting ones stop the job."""
     attrs = attribute_columns(profiles)
     c = _collapsed(profiles)
-    conflict = ~F.col("_lo").eqNullSafe(F.col("_hi"))
     message = F.concat(F.lit("conflicting profile rows for USRID "), F.col(KEY).cast("string"))
-    key = F.when(conflict, F.raise_error(message)).otherwise(F.col(KEY)).cast("long")
-    return c.select(key.alias(KEY), *[F.col(f"_lo.{a}").alias(a) for a in attrs])
+    key = F.when(F.col("conflicting"), F.raise_error(message)).otherwise(F.col(KEY)).cast("long")
+    return c.select(key.alias(KEY), *attrs)
