@@ -16,6 +16,7 @@ dropped silently and never a reason to fail the job.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +32,23 @@ _MAX_FILES = 1 << (_SOURCE_SHIFT - _FILE_SHIFT)
 _MAX_ROWS_PER_FILE = 1 << _FILE_SHIFT
 
 
+# A URI with an empty authority is listed as ``scheme:///path`` by the file index
+# but carried as ``scheme:/path`` in ``_metadata.file_path``; the listing is
+# brought to the short form.
+_EMPTY_AUTHORITY = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):///")
+
+
+def _short_form(path: str) -> str:
+    return _EMPTY_AUTHORITY.sub(r"\1:/", path)
+
+
 def _rank_files(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     """(_file, _file_rank) for several files in name order; None for a single file."""
     if len(paths) > _MAX_FILES:
         raise ValueError(f"a log table has {len(paths)} files; at most {_MAX_FILES} are supported")
     if len(paths) <= 1:
         return None
-    rows = [(p, i) for i, p in enumerate(sorted(paths))]
+    rows = [(p, i) for i, p in enumerate(sorted(_short_form(p) for p in paths))]
     return spark.createDataFrame(rows, "_file string, _file_rank long")
 
 
@@ -45,7 +56,9 @@ def _with_file_rank(df: DataFrame, ranks: DataFrame | None) -> DataFrame:
     if ranks is None:
         return df.withColumn("_file_rank", F.lit(0).cast("long"))
     # One row per input file: the driver already holds this listing to plan the scan.
-    return df.join(F.broadcast(ranks), "_file", "left")
+    joined = df.join(F.broadcast(ranks), "_file", "left")
+    rank = F.when(F.col("_file_rank").isNull(), F.raise_error(F.concat(F.lit("file not in the listing: "), F.col("_file"))))
+    return joined.withColumn("_file_rank", rank.otherwise(F.col("_file_rank")))
 
 
 def _parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -60,10 +73,8 @@ def _parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
         name,
         keep=("_file", "_row"),
     )
-    if len(base.inputFiles()) <= 1:
-        return _with_file_rank(df, None)
-    files = [r[0] for r in base.select(F.col("_metadata.file_path")).distinct().collect()]
-    return _with_file_rank(df, _rank_files(spark, files))
+    # The file listing comes from the driver's file index: no pass over the data.
+    return _with_file_rank(df, _rank_files(spark, base.inputFiles()))
 
 
 def _tsv_source(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickscore import jobs
 from clickscore.functions.time import parse_event_time
 from clickscore.sources.tables import LOG_SCHEMA, read_tsv, write_tsv
-from tests.fixtures import LABELS, write_golden
+from tests.fixtures import LABELS, LOG_TRAIN, _log_table, write_golden
 
 TIMES = {
     "2018-03-01 00:01:00": True,
@@ -73,6 +73,23 @@ def test_log_order_and_quarantine(spark, tmp_path):
     assert jobs.event_time_quarantine(spark, folder).count() == 0
 
 
+def test_log_stored_as_several_files_keeps_name_order(spark, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    folder = write_golden(str(tmp_path / "click logs"))
+    os.remove(f"{folder}/train_log.parquet")
+    os.makedirs(f"{folder}/train_log.parquet")
+    parts = [LOG_TRAIN[:2], LOG_TRAIN[2:3], LOG_TRAIN[3:]]
+    # Written last-name-first, so creation order is not name order.
+    for i in reversed(range(len(parts))):
+        pq.write_table(_log_table(parts[i]), f"{folder}/train_log.parquet/part-{i:05d}.parquet")
+    log = jobs.load_log(spark, folder).orderBy("seq").collect()
+    assert [r["USRID"] for r in log] == [1, 1, 2, 1, 3, 3, 1, 5, 5, 6, 9]
+    assert [r["TCH_TYP"] for r in log[:2]] == [2, 0]
+
+
 def test_repeated_spine_key_stops_the_job(spark, tmp_path):
     folder = write_golden(str(tmp_path), labels=LABELS + [(5, 0)])
     problems = jobs.spine_key_check(spark, folder).collect()
