@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm import threshold, vantage
+from clickscore.llm import simhash, threshold, vantage
 from clickscore.llm.storage import read_table
 
 
@@ -19,3 +19,8 @@ def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 highest whole-number inner products for every hundredth embedding, exactly."""
     rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return threshold.top_inner_products(rows, rows.where(F.col("id") % 100 == 0), k=10)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents: fingerprints of 4-word shingles, linked at 4 bits or fewer."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"), width=4, distance=4)
