@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm import simhash, threshold, vantage
+from clickscore.llm import packing, simhash, threshold, vantage, warc
 from clickscore.llm.storage import read_table
 
 
@@ -24,3 +26,14 @@ def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: fingerprints of 4-word shingles, linked at 4 bits or fewer."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), width=4, distance=4)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens of the 50k byte-level vocabulary."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer, capacity=2048, end_id=1)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives with repeated payloads as revisits, and read back."""
+    return warc.archive_pages(read_table(spark, folder, "pages"), min_bytes=0)
