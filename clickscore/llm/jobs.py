@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm import packing, simhash, threshold, vantage, warc
+from clickscore.llm import packing, simhash, templates, threshold, toxicity, vantage, warc
 from clickscore.llm.storage import read_table
 
 
@@ -37,3 +37,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives with repeated payloads as revisits, and read back."""
     return warc.archive_pages(read_table(spark, folder, "pages"), min_bytes=0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without site templates."""
+    return templates.extract_text(read_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.score(docs, toxicity.fit(docs, read_table(spark, folder, "labels")))
