@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm import packing, simhash, templates, threshold, toxicity, vantage, warc
+from clickscore.llm import licenses, mixing, packing, personal, simhash, templates, threshold, toxicity, vantage, warc
 from clickscore.llm.storage import read_table
 
 
@@ -48,3 +48,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled documents that are not held out."""
     docs = read_table(spark, folder, "documents")
     return toxicity.score(docs, toxicity.fit(docs, read_table(spark, folder, "labels")))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight and keeping probability in a mix that is more even than the corpus."""
+    mixed = mixing.mix(read_table(spark, folder, "documents"))
+    return mixed.select("doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "weight", "probability", "sampled")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data found in every document."""
+    return personal.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
