@@ -29,7 +29,8 @@ class Kind:
     """A kind of personal data.
 
     ``exact`` finds its spans where ``valid`` holds; ``loose`` finds further
-    candidates. ``hint`` is a cheap test that a text without candidates fails.
+    candidates. ``hint`` and ``loose_hint`` are cheap tests that texts without
+    matches of the two fail.
     ``known`` and ``context`` are what the gazetteer and context labelers look
     for in the span and in the text before it.
     """
@@ -37,6 +38,7 @@ class Kind:
     name: str
     hint: str
     exact: str
+    loose_hint: str
     loose: str
     known: str
     context: str
@@ -46,8 +48,9 @@ class Kind:
 KINDS = (
     Kind(
         "email",
-        "@|(?i: at )",
+        "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
+        r"[\[(]\s?[aA][tT]\s?[\])]",
         r"(?i)\b[a-z0-9._%+-]{1,64}\s?[\[(]\s?at\s?[\])]\s?[a-z0-9-]{1,63}(?:\s?(?:\.|[\[(]\s?dot\s?[\])])\s?[a-z0-9-]{2,63}){1,4}",
         r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
         r"(?i)mail|contact|write|reach|kontakt|correo|courriel",
@@ -56,6 +59,7 @@ KINDS = (
         "ip",
         r"[0-9]\.[0-9]",
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        r":[0-9a-fA-F]{1,4}:[0-9a-fA-F]{1,4}:",
         r"(?i)(?<![0-9a-f:])[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){7}(?![0-9a-f:])",
         r"^(?:10|127|172|192|2[0-2][0-9]|[1-9][0-9]?)\.|:",
         r"(?i)\bip\b|address|host|server|login|client|adresse",
@@ -65,13 +69,15 @@ KINDS = (
         "[0-9][ -]?[0-9]",
         r"[0-9](?:[ -]?[0-9])++",
         "",
+        "",
         r"^(?:4|5[1-5]|2[2-7]|3[47]|6)",
         r"(?i)card|visa|credit|payment|karte|carte|tarjeta",
     ),
     Kind(
         "phone",
-        "[0-9][ ().0-9-]+[0-9]",
+        r"\+[0-9]",
         r"\+[0-9][ ().0-9-]+[0-9]",
+        "[0-9]{3}[ -][0-9]{3}",
         r"(?<![0-9+.-])(?:\([0-9]{2,5}\) ?|0[0-9]{2,4}[ /-])[0-9]{3,4}[ -][0-9]{3,5}(?![0-9.-])",
         r"^\+?(?:1|7|[2-6][0-9]|8[1246]|9[0-58])|^\(?0",
         r"(?i)phone|tel|call|fax|mobile|telefon|llam|appel",
@@ -135,10 +141,12 @@ def candidates(text: Column, number: int, kind: Kind) -> Column:
 
         return span
 
-    found = F.transform(matches(text, kind.exact), judge(True))
-    if kind.loose:
-        found = F.concat(found, F.transform(matches(text, kind.loose), judge(False)))
-    return F.when(text.rlike(kind.hint), found).otherwise(F.array().cast(SPANS))
+    def found(hint: str, pattern: str, exact: bool) -> Column:
+        has = F.contains(text, F.lit(hint)) if hint == "@" else text.rlike(hint)
+        return F.when(has, F.transform(matches(text, pattern), judge(exact))).otherwise(F.array().cast(SPANS))
+
+    exact = found(kind.hint, kind.exact, True)
+    return F.concat(exact, found(kind.loose_hint, kind.loose, False)) if kind.loose else exact
 
 
 def found_in(text: Column) -> Column:
@@ -191,7 +199,11 @@ def reliabilities(found: DataFrame) -> DataFrame:
 
 
 def accept(found: Column, model: list[Row]) -> Column:
-    """The settled spans and those the classifier accepts, by kind and start; additions never overlap settled spans."""
+    """The settled spans and accepted additions, by kind and start.
+
+    An addition needs two labelers' votes and the classifier's approval, and never
+    overlaps a settled span.
+    """
     weights = {i: [-1.0] + [0.0] * 2 * FEATURES for i in range(len(KINDS))}
     for row in model:
         own = [log(row["prior"] / (1 - row["prior"]))]
@@ -204,7 +216,8 @@ def accept(found: Column, model: list[Row]) -> Column:
         own = table[span["kind"]]
         score = reduce(lambda total, j: total + own[span["votes"][j] + (1 + 2 * j)], range(FEATURES), own[0])
         clash = F.exists(found, lambda other: other["base"] & (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return span["base"] | ((score > 0) & ~clash)
+        votes = sum((span["votes"][j] for j in range(1, LABELERS)), span["votes"][0])
+        return span["base"] | ((score > 0) & (votes >= 2) & ~clash)
 
     plain = F.transform(F.filter(found, keep), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["base"].alias("base")))
     return F.array_sort(plain)
@@ -229,7 +242,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = written(docs.select(F.col("doc_id").cast("long"), found_in(F.col("text")).alias("found")), "personal-data")
     model = reliabilities(found).collect()  # a row per kind
     base = F.filter("spans", lambda s: s["base"])
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["base"] & (s["kind"] == i))).cast("long").alias(f"n_{kind.name}") for i, kind in enumerate(KINDS)]
+
+    def count(number: int) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind.name}") for i, kind in enumerate(KINDS)]
     spans = found.select("doc_id", accept(F.col("found"), model).alias("spans"))
     return spans.select("doc_id", *counts, F.sha2(label(base).cast("binary"), 256).alias("base_sha256"), label(F.col("spans")).alias("spans"))
 
@@ -251,5 +268,4 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    changed = F.when(text.rlike("|".join(kind.hint for kind in KINDS)), F.aggregate(by_start, start, add, end)).otherwise(text)
-    return docs.withColumn("text", changed)
+    return docs.withColumn("text", F.when(F.size(by_start) > 0, F.aggregate(by_start, start, add, end)).otherwise(text))
