@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +34,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stores, checkpoints and written intermediate tables live below it, never in
-    a machine-local temporary folder. The setting must come from the session.
+    a machine-local temporary folder. A session on this machine alone may leave
+    the setting out and gets a new folder; on a cluster that is an error.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = current.get() if current.isDefined() else None
     if not path:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for stores and checkpoints")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for stores and checkpoints")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickscore-"))
+        path = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return path.rstrip("/")
 
 
