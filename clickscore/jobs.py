@@ -210,7 +210,7 @@ def embedding_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in token vectors pooled per spine user, checking the pooling exactly."""
     inp = _inputs(spark, data_dir)
     vectors = embedding.stand_in_vectors(inp.events)
-    pooled = embedding.pooled_vectors(inp.counts, inp.events, vectors, inp.spine, 2)
+    pooled = embedding.pooled_vectors(inp.counts, vectors, inp.spine, 2)
     return pooled.select(KEY, "avg_vec_0", "avg_vec_1")
 
 

@@ -207,7 +207,7 @@ def gap_stats(
     return _on_spine(spine, act.select(KEY, *GAP_COLUMNS), {c: 0.0 for c in GAP_COLUMNS})
 
 
-def approx_distinct_events(events: DataFrame, spine: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_events(events: DataFrame, spine: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null labels per spine user (0 without labels)."""
     est = (
         events.where(F.col("EVT_LBL").isNotNull())

@@ -2,20 +2,19 @@
 
 Each event is one sentence: its label's tokens in order (equal text at
 different levels is one word; repeated events are repeated sentences).
-Skip-gram Word2Vec with window 1 and minimum count 1 learns a short vector
-per word. An event's vector is the sum of its tokens' vectors; a user's
+Skip-gram with window 1 and minimum count 1 learns a short vector per word:
+only neighbouring tokens matter then, so their pairs are counted in one
+distributed pass and the vectors are fitted to the counts, in a fixed order. An event's vector is the sum of its tokens' vectors; a user's
 feature is the mean of event vectors over the user's events with a label.
 
 The pooled mean is computed from token counts, not per event:
 sum over tokens of (count x vector) / labelled events, which needs no
-per-event vectors at all. The word table is the fitted model (held by the
-driver), so joining it by broadcast has a proven size.
+per-event vectors at all.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,34 +25,63 @@ VECTOR_SIZE = 5
 PLAIN_NUMBER = r"^[0-9]+$"
 
 
-def sentences(events: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
-    return events.where(F.col("EVT_LBL").isNotNull()).select(label_tokens(F.col("EVT_LBL"), separator).alias("tokens"))
+def neighbour_counts(events: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
+    """(word, other, n): how often ``other`` stands next to ``word`` in an event; a null ``other`` counts the word itself."""
+    tokens = label_tokens(F.col("EVT_LBL"), separator)
+    alone = F.transform(tokens, lambda t: F.struct(t.alias("word"), F.lit(None).cast("string").alias("other")))
+    after = F.slice(tokens, F.lit(2), F.greatest(F.size(tokens), F.lit(1)))
+    pairs = F.filter(F.zip_with(tokens, after, lambda a, b: F.struct(a.alias("word"), b.alias("other"))), lambda p: p["other"].isNotNull())
+    back = F.transform(pairs, lambda p: F.struct(p["other"].alias("word"), p["word"].alias("other")))
+    rows = events.where(F.col("EVT_LBL").isNotNull()).groupBy("EVT_LBL").agg(F.count("*").alias("copies"))
+    rows = rows.select(F.explode(F.concat(alone, pairs, back)).alias("pair"), "copies")
+    return rows.groupBy("pair.word", "pair.other").agg(F.sum("copies").alias("n"))
+
+
+def skip_gram(pairs: np.ndarray, counts: np.ndarray, words: int, size: int, negatives: int, rounds: int, seed: int) -> np.ndarray:
+    """Vectors that predict each word's neighbours against ``negatives`` chance neighbours, by full gradient steps.
+
+    ``pairs`` holds (word, neighbour) positions. The chance neighbours enter by
+    their expected number, so nothing is drawn at random but the start.
+    """
+    random = np.random.default_rng(seed)
+    vectors, contexts = random.normal(0, 0.1, (2, words, size))
+    past = np.full((2, words, size), 1e-8)
+    total = max(1.0, counts.sum())
+    as_word = np.bincount(pairs[:, 0], counts, words) / total
+    as_context = np.bincount(pairs[:, 1], counts, words) / total
+    for _ in range(rounds):
+        push = np.zeros((2, words, size))
+        seen = 1 / (1 + np.exp((vectors[pairs[:, 0]] * contexts[pairs[:, 1]]).sum(axis=1))) * counts / total
+        np.add.at(push[0], pairs[:, 0], seen[:, None] * contexts[pairs[:, 1]])
+        np.add.at(push[1], pairs[:, 1], seen[:, None] * vectors[pairs[:, 0]])
+        for start in range(0, words, 1024):  # blocks bound the memory of words times words
+            block = slice(start, start + 1024)
+            chance = negatives * as_word[block, None] * as_context / (1 + np.exp(-vectors[block] @ contexts.T))
+            push[0, block] -= chance @ contexts
+            push[1] -= chance.T @ vectors[block]
+        past += push**2
+        vectors += 0.1 * push[0] / np.sqrt(past[0])
+        contexts += 0.1 * push[1] / np.sqrt(past[1])
+    return vectors
 
 
 def fit_token_vectors(
-    events: DataFrame,
-    vector_size: int = VECTOR_SIZE,
-    window: int = 1,
-    min_count: int = 1,
-    max_iter: int = 5,
-    seed: int = 1,
-    num_partitions: int = 1,
-    separator: str = LABEL_SEPARATOR,
+    events: DataFrame, vector_size: int = VECTOR_SIZE, negatives: int = 5, rounds: int = 100, seed: int = 1, separator: str = LABEL_SEPARATOR
 ) -> DataFrame:
-    """word and vector (array of ``vector_size`` doubles) for every token text."""
-    w2v = Word2Vec(
-        vectorSize=vector_size,
-        windowSize=window,
-        minCount=min_count,
-        maxIter=max_iter,
-        seed=seed,
-        numPartitions=num_partitions,
-        maxSentenceLength=1_000_000,
-        inputCol="tokens",
-        outputCol="_v",
-    )
-    model = w2v.fit(sentences(events, separator))
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    """word and vector (array of ``vector_size`` doubles) for every token text.
+
+    The fit sees only the vocabulary and its neighbour counts, whatever the size
+    of the log and however it is partitioned. Words without neighbours keep the
+    small vector they start with.
+    """
+    found = neighbour_counts(events, separator).collect()  # as many rows as there are different pairs of tokens
+    words = sorted({r["word"] for r in found})
+    place = {w: i for i, w in enumerate(words)}
+    pairs = sorted((place[r["word"]], place[r["other"]], r["n"]) for r in found if r["other"] is not None)
+    table = np.array(pairs, float).reshape(-1, 3)
+    vectors = skip_gram(table[:, :2].astype(int), table[:, 2], len(words), vector_size, negatives, rounds, seed)
+    rows = [(w, v.tolist()) for w, v in zip(words, vectors, strict=True)]
+    return events.sparkSession.createDataFrame(rows, "word string, vector array<double>")
 
 
 def stand_in_vectors(events: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
@@ -83,19 +111,19 @@ def event_vectors_stand_in(events: DataFrame, separator: str = LABEL_SEPARATOR)
 
 
 def pooled_vectors(
-    counts: DataFrame, events: DataFrame, vectors: DataFrame, spine: DataFrame, size: int, prefix: str = "avg_vec_"
+    counts: DataFrame, vectors: DataFrame, spine: DataFrame, size: int, prefix: str = "avg_vec_"
 ) -> DataFrame:
     """Mean of summed token vectors over each spine user's labelled events; 0 without any.
 
     ``counts`` is token_counts (USRID, level, token, n); ``vectors`` maps word to vector.
     """
     per_word = counts.groupBy(KEY, F.col("token").alias("word")).agg(F.sum("n").alias("n"))
-    # The word table is the fitted model held by the driver: bounded, so broadcast.
-    weighted = per_word.join(F.broadcast(vectors), "word")
+    weighted = per_word.join(vectors, "word")
     sums = weighted.groupBy(KEY).agg(
         *[F.sum(F.col("n") * F.col("vector")[i]).alias(f"_s{i}") for i in range(size)]
     )
-    labelled = events.where(F.col("EVT_LBL").isNotNull()).groupBy(KEY).agg(F.count("*").alias("_events"))
+    # Every labelled event has one token at level 0.
+    labelled = counts.where("level = 0").groupBy(KEY).agg(F.sum("n").alias("_events"))
     per_user = labelled.join(sums, KEY, "left").select(
         KEY, *[(F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / F.col("_events")).alias(f"{prefix}{i}") for i in range(size)]
     )

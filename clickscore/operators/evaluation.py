@@ -120,8 +120,10 @@ def grouped_auc(
 
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "FLAG", positive: int = 1) -> DataFrame:
-    """One row: positives, negatives, auc."""
-    return grouped_auc(scored, score, label, None, positive)
+    """One row: positives, negatives, auc; without labelled rows the counts are 0 and the auc is null."""
+    found = grouped_auc(scored, score, label, None, positive)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("positives", "negatives")]
+    return found.agg(*counts, F.max("auc").alias("auc"))
 
 
 def binned_auc(

@@ -1,11 +1,9 @@
 """The purchase model: gradient-boosted trees with logistic loss.
 
-Settings follow the job's defaults: 800 rounds, learning rate 0.02, depth 4,
-70% of rows and 70% of columns sampled, minimum child weight 9. Spark's
-GBTClassifier counts rows rather than summed hessians per leaf; since a
-logistic hessian p(1 - p) is at most 1/4, a minimum child weight w is mapped
-to at least 4w rows per node, the loosest equivalent. Columns are sampled per
-split rather than per tree.
+Settings follow the job's defaults: 800 rounds, learning rate 0.02, depth 4, 70% of
+rows and 70% of columns sampled per tree, minimum child weight 9. A fit runs in one
+Spark task over at most ``max_rows`` labelled users, chosen by a hash of their key;
+fits of different folds and settings run side by side, and scoring is distributed.
 
 Features are every column of the feature table except USRID and FLAG: arrays
 are flattened in order, scalars taken as they are.
@@ -13,15 +11,18 @@ are flattened in order, scalars taken as they are.
 
 from __future__ import annotations
 
-import math
+import pickle
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickscore.operators.boosting import Trees, fit_trees
+
 KEY = "USRID"
 LABEL = "FLAG"
 
@@ -34,16 +35,13 @@ class BoostingParams:
     row_sample: float = 0.7
     col_sample: float = 0.7
     min_child_weight: float = 9.0
-    max_bins: int = 32
+    max_bins: int = 64
     seed: int = 0
+    max_rows: int = 100_000
 
     def as_dict(self) -> dict:
         return asdict(self)
 
-    @property
-    def min_rows_per_node(self) -> int:
-        return max(1, math.ceil(self.min_child_weight / 0.25))
-
 
 def feature_columns(table: DataFrame, exclude: tuple[str, ...] = (KEY, LABEL)) -> list[str]:
     return [c for c in table.columns if c not in exclude]
@@ -62,50 +60,88 @@ def feature_array(table: DataFrame, columns: list[str] | None = None) -> Column:
     return F.concat(*parts)
 
 
-def model_frame(table: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """USRID, FLAG, label (1.0 for FLAG 1) and the feature vector."""
-    return table.select(
-        KEY,
-        LABEL,
-        (F.col(LABEL) == 1).cast("double").alias("label"),
-        array_to_vector(feature_array(table, columns)).alias("features"),
-    )
+def feature_positions(table: DataFrame, columns: list[str]) -> np.ndarray:
+    """Where the values of ``columns`` stand in the array of all features."""
+    kept, at = [], 0
+    for name in feature_columns(table):
+        names = (table.schema[name].metadata or {}).get("names")
+        width = len(names) if names else 1
+        kept += range(at, at + width) if name in columns else []
+        at += width
+    return np.array(kept)
+
+
+def model_frame(table: DataFrame) -> DataFrame:
+    """USRID, FLAG and the array of all features."""
+    return table.select(KEY, LABEL, feature_array(table).alias("features"))
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long arrays as a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+@dataclass
+class TrainingRows:
+    """Labelled users for fitting, in key order; ``fold`` is -1 where no folds are set."""
 
+    x: np.ndarray
+    y: np.ndarray
+    fold: np.ndarray
 
-def classifier(params: BoostingParams) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        lossType="logistic",
-        maxIter=params.rounds,
-        stepSize=params.learning_rate,
-        maxDepth=params.max_depth,
-        subsamplingRate=params.row_sample,
-        featureSubsetStrategy=str(params.col_sample),
-        minInstancesPerNode=params.min_rows_per_node,
-        maxBins=params.max_bins,
-        seed=params.seed,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-    )
 
+def training_rows(frame: DataFrame, max_rows: int) -> TrainingRows:
+    """Up to about ``max_rows`` rows of ``frame`` (see ``model_frame``, with an optional fold)."""
+    share = min(1.0, max_rows / max(1, frame.count()))
+    chosen = frame.where(F.pmod(F.xxhash64(KEY), F.lit(1 << 30)) < share * (1 << 30))
+    fold = F.col("fold") if "fold" in frame.columns else F.lit(-1)
+    rows = chosen.select(KEY, (F.col(LABEL) == 1).cast("double"), fold.cast("int"), "features").toArrow().combine_chunks()
+    order = np.argsort(rows.column(0).to_numpy(), kind="stable")
+    x = matrix(rows.column(3).combine_chunks()) if len(order) else np.zeros((0, 1))
+    return TrainingRows(x[order], rows.column(1).to_numpy()[order], rows.column(2).to_numpy()[order])
 
-def fit(frame: DataFrame, params: BoostingParams) -> GBTClassificationModel:
-    return classifier(params).fit(frame)
 
+def fit_models(spark: SparkSession, rows: TrainingRows, fits: list[tuple[BoostingParams, int | None, np.ndarray | None]]) -> list[Trees]:
+    """One model per (settings, fold to leave out, feature positions to use), each fitted by a task of its own."""
+    shared = spark.sparkContext.broadcast(rows)
 
-def purchase_probability(model: GBTClassificationModel, frame: DataFrame, name: str = "score") -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in batch.column(0).to_pylist():
+                params, fold, columns = fits[i]
+                data = shared.value
+                used = data.fold != fold if fold is not None else slice(None)
+                trees = fit_trees(data.x[used], data.y[used], params, columns)
+                yield pa.RecordBatch.from_pydict({"fit": [i], "model": [pickle.dumps(trees)]})
+
+    done = spark.range(0, len(fits), 1, len(fits)).mapInArrow(run, "fit long, model binary").collect()
+    return [pickle.loads(r["model"]) for r in sorted(done, key=lambda r: r["fit"])]
+
+
+def fit(frame: DataFrame, params: BoostingParams) -> Trees:
+    """One model for all rows of ``frame``."""
+    return fit_models(frame.sparkSession, training_rows(frame, params.max_rows), [(params, None, None)])[0]
+
+
+def purchase_probability(model: Trees, frame: DataFrame, name: str = "score") -> DataFrame:
     """USRID, FLAG and the probability of FLAG 1."""
-    return model.transform(frame).select(KEY, LABEL, vector_to_array("probability")[1].alias(name))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = model.probability(matrix(batch.column(2))) if len(batch) else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)], names=[KEY, LABEL, name])
+
+    return frame.select(KEY, LABEL, "features").mapInArrow(score, f"{KEY} long, {LABEL} int, {name} double")
 
 
-def save(model: GBTClassificationModel, path: str, overwrite: bool = False) -> None:
-    """Save to ``path``; an existing path is an error unless ``overwrite``."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
+def save(spark: SparkSession, model: Trees, path: str, overwrite: bool = False) -> None:
+    """Save to ``path`` as a one-row table; an existing path is an error unless ``overwrite``."""
+    row = (model.feature.tolist(), model.threshold.tolist(), model.value.tolist())
+    table = spark.createDataFrame([row], "feature array<array<int>>, threshold array<array<double>>, value array<array<double>>")
+    table.coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
 
 
-def load(path: str) -> GBTClassificationModel:
-    return GBTClassificationModel.load(path)
+def load(spark: SparkSession, path: str) -> Trees:
+    """The model saved at ``path``."""
+    row = spark.read.parquet(path).first()
+    return Trees(np.array(row["feature"], np.int32), np.array(row["threshold"]), np.array(row["value"]))

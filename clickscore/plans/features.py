@@ -12,7 +12,6 @@ blocks reuse them instead of re-reading the log.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -48,12 +47,9 @@ class FeatureParams:
 
     components: int = reduction.COMPONENTS
     vector_size: int = embedding.VECTOR_SIZE
-    window: int = 1
-    min_count: int = 1
-    w2v_iterations: int = 5
-    w2v_seed: int = 1
-    w2v_partitions: int | None = None
-    w2v_tokens_per_partition: int = 20_000_000
+    negatives: int = 5
+    vector_rounds: int = 100
+    vector_seed: int = 1
     separator: str = "-"
     include_label_count: bool = False
 
@@ -188,39 +184,15 @@ def component_block(inputs: FeatureInputs, fit: reduction.PcaFit | None = None)
     return reduction.project(fit, spine_sparse(inputs), spine_active(inputs))
 
 
-def word2vec_partitions(inputs: FeatureInputs) -> int:
-    """Training partitions: as set, else one per ``w2v_tokens_per_partition`` tokens of the corpus.
-
-    One partition gives the same vectors for the same seed on every run. Spark's
-    trainer reshuffles sentences across several partitions in an order that
-    varies between runs, so larger corpora trade that repeatability for
-    parallel training.
-    """
-    p = inputs.params
-    if p.w2v_partitions:
-        return p.w2v_partitions
-    total = inputs.counts.agg(F.sum("n")).first()[0] or 0
-    return max(1, math.ceil(total / p.w2v_tokens_per_partition))
-
-
 def token_vectors(inputs: FeatureInputs) -> DataFrame:
     p = inputs.params
-    return embedding.fit_token_vectors(
-        inputs.events,
-        p.vector_size,
-        p.window,
-        p.min_count,
-        p.w2v_iterations,
-        p.w2v_seed,
-        word2vec_partitions(inputs),
-        p.separator,
-    )
+    return embedding.fit_token_vectors(inputs.events, p.vector_size, p.negatives, p.vector_rounds, p.vector_seed, p.separator)
 
 
 def embedding_block(inputs: FeatureInputs, vectors: DataFrame | None = None) -> DataFrame:
     """USRID and avg_vec_0.. for every spine user."""
     vectors = vectors if vectors is not None else token_vectors(inputs)
-    return embedding.pooled_vectors(inputs.counts, inputs.events, vectors, inputs.spine, inputs.params.vector_size)
+    return embedding.pooled_vectors(inputs.counts, vectors, inputs.spine, inputs.params.vector_size)
 
 
 def feature_names(attributes: list[str], params: FeatureParams) -> list[tuple[str, str]]:

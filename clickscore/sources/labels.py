@@ -36,8 +36,9 @@ def load_labels(spark: SparkSession, tables: TableSet) -> DataFrame:
         .when(F.col("_bad"), F.lit("has a null or out-of-range FLAG"))
     )
     message = F.concat(F.lit("spine USRID "), F.col("USRID").cast("string"), F.lit(" "), problem)
-    flag = F.when(problem.isNotNull(), F.raise_error(message)).otherwise(F.col("FLAG")).cast("int")
-    return g.select("USRID", flag.alias("FLAG"))
+    # The check sits in the key, which every job reads, whatever else it needs.
+    key = F.when(problem.isNotNull(), F.raise_error(message).cast("long")).otherwise(F.col("USRID"))
+    return g.select(key.alias("USRID"), F.col("FLAG").cast("int").alias("FLAG"))
 
 
 def spine_problems(spark: SparkSession, tables: TableSet) -> DataFrame:

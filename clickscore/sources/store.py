@@ -29,7 +29,7 @@ def file_listing(spark: SparkSession, paths: list[str]) -> list[tuple[str, int,
     out = []
     for p in paths:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(p)
-        rows = files.select("path", "length", F.col("modificationTime").cast("long").alias("mtime")).collect()
+        rows = files.select("path", "length", F.unix_millis("modificationTime").alias("mtime")).collect()
         out.extend((r["path"], int(r["length"]), int(r["mtime"])) for r in rows)
     return sorted(out)
 
@@ -47,12 +47,21 @@ def _read_manifests(spark: SparkSession, folder: str) -> list:
         return []
 
 
+def _complete(spark: SparkSession, path: str, rows: int) -> bool:
+    """True if the table at ``path`` still has the recorded number of rows."""
+    try:
+        return spark.read.parquet(path).count() == rows
+    except AnalysisException:
+        return False
+
+
 def latest_manifest(spark: SparkSession, store: str, key: str):
-    """The manifest row of the newest complete build for ``key``, or None."""
+    """The manifest row of the newest complete build for ``key``, or None; a build that lost files is passed over."""
     manifests = [m for m in _read_manifests(spark, f"{store}/{key}") if m["key"] == key]
-    if not manifests:
-        return None
-    return max(manifests, key=lambda m: (m["written_ms"], m["build"]))
+    for m in sorted(manifests, key=lambda m: (m["written_ms"], m["build"]), reverse=True):
+        if _complete(spark, f"{store}/{key}/{m['build']}/data", m["rows"]):
+            return m
+    return None
 
 
 def latest_build(spark: SparkSession, store: str, key: str) -> str | None:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickscore import jobs
-from clickscore.operators import evaluation, model
+from clickscore.operators import embedding, evaluation, model
 from clickscore.operators.model import BoostingParams
-from clickscore.plans import features, scoring
+from clickscore.plans import features, runs, scoring
 from clickscore.sources.tables import TableSet
 
 # Few rounds keep the test quick; the job defaults stay at 800.
@@ -79,3 +79,37 @@ def test_token_embeddings_repeat_for_a_fixed_seed(spark, sf0001):
     first = {r["word"]: r["vector"] for r in jobs.token_embeddings(spark, sf0001).collect()}
     second = {r["word"]: r["vector"] for r in jobs.token_embeddings(spark, sf0001).collect()}
     assert first == second
+
+
+def test_token_embeddings_do_not_depend_on_partitions(spark, sf0001):
+    events = features.FeatureInputs(spark, TableSet(sf0001)).events
+    one = {r["word"]: r["vector"] for r in embedding.fit_token_vectors(events.repartition(1)).collect()}
+    many = {r["word"]: r["vector"] for r in embedding.fit_token_vectors(events.repartition(7)).collect()}
+    assert one == many
+
+
+def test_settings_search_marks_one_best(spark, sf0001):
+    table = features.feature_store(spark, TableSet(sf0001))
+    rows = runs.settings_search(spark, table, BoostingParams(rounds=3)).collect()
+    assert len(rows) == 12 and sum(r["best"] for r in rows) == 1
+    left_out = {r["block"]: r["n_features"] for r in runs.block_ablation(spark, table, BoostingParams(rounds=3)).collect()}
+    assert left_out == {"none": 102, "profile": 72, "distinct_labels": 101, "gaps": 98, "first_touch": 101, "clicks": 101, "embedding": 97, "components": 42}
+
+
+def test_an_unfinished_prediction_text_is_written_again(spark, sf0001):
+    table = features.feature_store(spark, TableSet(sf0001))
+    params = BoostingParams(rounds=2)
+    preds, path = scoring.export_predictions(spark, table, params, "export-test")
+    again, same = scoring.export_predictions(spark, table, params, "export-test")
+    assert path == same and sorted(preds.collect()) == sorted(again.collect())
+    assert spark.read.option("sep", "\t").csv(path, header=True).count() == preds.count()
+
+
+def test_a_repeated_spine_user_stops_jobs_that_read_only_keys(spark, tmp_path, sf0001):
+    tables = TableSet(sf0001)
+    for name in ("submit_sample", "train_log", "test_log"):
+        spark.read.parquet(tables.path(name)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    flags = spark.read.parquet(tables.path("train_flg"))
+    flags.union(flags.limit(1)).write.parquet(str(tmp_path / "train_flg.parquet"))
+    with pytest.raises(Exception, match="listed more than once"):
+        jobs.click_count(spark, str(tmp_path)).collect()
