@@ -124,24 +124,32 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int
 
     At most about ``rows`` documents of each label are used, chosen by a hash of
     their id, with texts of up to ``chars`` characters; importance weights restore
-    the labels' true shares. Without both labels every score is the same: the
-    share of toxic rows, or 0 without any labels.
+    the labels' true shares. The sample is chosen before any text is read, and one
+    task fits the model. Without both labels every score is the same: about 1 if
+    all are toxic, else about 0.
     """
-    known = labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
-    texts = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= chars)
-    labelled = texts.join(known, texts["doc_id"] == known["label_id"]).select("doc_id", "text", "toxic")
-    count = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if len(count) < 2:
-        return Model(np.zeros(BUCKETS), 50.0 if 1 in count else -50.0)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    chosen = labelled.where(place < F.when(F.col("toxic") == 1, rows / count[1]).otherwise(rows / count[0])).select("text", "toxic", "doc_id").toArrow()
-    order = np.argsort(chosen.column("doc_id").to_numpy(), kind="stable")  # the same model whatever the partitions
-    toxic = chosen.column("toxic").to_numpy()[order]
-    have = np.bincount(toxic, minlength=2)
-    if not have.all():
-        return Model(np.zeros(BUCKETS), 50.0 if have[1] else -50.0)
-    importance = np.where(toxic == 1, count[1] / have[1], count[0] / have[0])
-    return train(chosen.column("text").take(pa.array(order)).to_pylist(), toxic, importance)
+    known = labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    known = known.where(~held_out(F.col("label_id"))).distinct()
+    found = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    count = [found.get(0, 0), found.get(1, 0)]
+    place = F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) / 1_000_000
+    share = F.when(F.col("toxic") == 1, rows / max(1, count[1])).otherwise(rows / max(1, count[0]))
+    texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where(F.coalesce(F.length("text"), F.lit(0)) <= chars)
+    chosen = texts.join(F.broadcast(known.where(place < share)), F.col("doc_id") == F.col("label_id")).select("doc_id", "toxic", "text")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = sorted((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)), key=lambda r: r[:2])
+        toxic = np.array([r[1] for r in sample], np.int64)
+        have = np.bincount(toxic, minlength=2)
+        if have.all():
+            importance = np.where(toxic == 1, count[1] / have[1], count[0] / have[0])
+            model = train([r[2] for r in sample], toxic, importance)
+        else:
+            model = Model(np.zeros(BUCKETS), 50.0 if have[1] else -50.0)
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    fitted = chosen.repartition(1).mapInArrow(learn, "weights binary, bias double").collect()
+    return Model(np.frombuffer(fitted[0]["weights"]), fitted[0]["bias"]) if fitted else Model(np.zeros(BUCKETS), -50.0)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
