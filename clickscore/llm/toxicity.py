@@ -22,7 +22,9 @@ GRAMS = (3, 4, 5)
 EDGES = re.compile(r"^\W+|\W+$")
 #: Bounds of the fitted sample: rows of each label, and characters of a text.
 SAMPLE_ROWS, SAMPLE_CHARS = 3000, 10_000
-ROUNDS, SOFT_ROUNDS, RATE, DECAY = 120, 40, 0.2, 1e-5
+#: Rounds in all, those that use every window, and those between two choices of the highest window.
+ROUNDS, SOFT_ROUNDS, CHOICE_ROUNDS = 120, 40, 5
+RATE, DECAY = 0.2, 1e-5
 #: Words whose weight a task remembers.
 CACHE_WORDS = 400_000
 
@@ -47,27 +49,70 @@ class Model:
     bias: float
 
 
-def train(texts: list[str | None], labels: np.ndarray, importance: np.ndarray, seed: int = 7) -> Model:
-    """Fit n-gram vectors and softmax weights on whole texts by gradient descent (Adagrad).
+def starts_of(sizes: np.ndarray) -> np.ndarray:
+    """Where each run begins when runs of these sizes follow one another."""
+    return np.cumsum(sizes) - sizes
 
-    The softmax of two classes needs only the difference of their weights. The
-    first rounds spread a text's gradient over its windows by their scores, the
-    later ones give it to the highest window.
+
+@dataclass
+class Windows:
+    """Short runs of words from a sample's texts, in text order.
+
+    ``words`` numbers the words of all windows, ``sizes`` counts each window's words
+    and ``doc`` names its text; ``grams`` and ``gram_counts`` list every numbered
+    word's n-gram buckets.
     """
+
+    words: np.ndarray
+    sizes: np.ndarray
+    doc: np.ndarray
+    grams: np.ndarray
+    gram_counts: np.ndarray
+
+    def values(self, weights: np.ndarray) -> np.ndarray:
+        """Each window's mean over its words' mean n-gram weights."""
+        word = np.add.reduceat(weights[self.grams], starts_of(self.gram_counts)) / self.gram_counts
+        return np.add.reduceat(word[self.words], starts_of(self.sizes)) / self.sizes
+
+    def by_gram(self, error: np.ndarray) -> np.ndarray:
+        """The windows' errors spread over the n-gram buckets that ``values`` averages."""
+        word = np.bincount(self.words, np.repeat(error / self.sizes, self.sizes), len(self.gram_counts))
+        return np.bincount(self.grams, np.repeat(word / self.gram_counts, self.gram_counts), BUCKETS)
+
+    def highest(self, weights: np.ndarray) -> Windows:
+        """Only the highest window of every text (the first of equals)."""
+        order = np.lexsort((-self.values(weights), self.doc))
+        chosen = np.zeros(len(self.doc), bool)
+        chosen[order[np.unique(self.doc, return_index=True)[1]]] = True
+        used, words = np.unique(self.words[np.repeat(chosen, self.sizes)], return_inverse=True)
+        kept = np.zeros(len(self.gram_counts), bool)
+        kept[used] = True
+        return Windows(words, self.sizes[chosen], self.doc[chosen], self.grams[np.repeat(kept, self.gram_counts)], self.gram_counts[used])
+
+
+def windows_of(texts: list[str | None]) -> Windows:
+    """All windows of the texts; the last of a text may be shorter."""
     number: dict[str, int] = {}
     docs = [np.array([number.setdefault(w, len(number)) for w in words_of(t)], np.int32) for t in texts]
-    ids = np.concatenate(docs)
-    sizes = np.array([len(d) for d in docs])
-    per_doc = -(-sizes // WINDOW)
-    first = np.cumsum(per_doc) - per_doc
-    step = np.arange(per_doc.sum()) - np.repeat(first, per_doc)
-    starts = np.repeat(np.cumsum(sizes) - sizes, per_doc) + step * WINDOW
-    lengths = np.diff(np.append(starts, len(ids)))
-    doc_of = np.repeat(np.arange(len(docs)), per_doc)
+    sizes = [np.diff(np.append(np.arange(0, len(d), WINDOW), len(d))) for d in docs]
     parts = [grams(w) for w in number]
-    gram_count = np.array([len(p) for p in parts])
-    gram_start, gram_ids = np.cumsum(gram_count) - gram_count, np.array([g for p in parts for g in p], np.int32)
+    return Windows(
+        np.concatenate(docs),
+        np.concatenate(sizes),
+        np.repeat(np.arange(len(docs)), [len(s) for s in sizes]),
+        np.array([g for p in parts for g in p], np.int32),
+        np.array([len(p) for p in parts]),
+    )
 
+
+def train(texts: list[str | None], labels: np.ndarray, importance: np.ndarray, seed: int = 7) -> Model:
+    """Fit n-gram vectors and softmax weights on whole texts by gradient descent (Adagrad).
+
+    The softmax of two classes needs only the difference of their weights. The
+    first rounds spread a text's gradient over its windows by their scores, the
+    later ones give it to the highest window, chosen anew every few rounds.
+    """
+    whole = now = windows_of(texts)
     random = np.random.default_rng(seed)
     vectors, weights = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)), random.normal(0, 0.1, DIMENSIONS)
     rate = np.clip((importance * labels).sum() / importance.sum(), 1e-3, 1 - 1e-3)
@@ -75,18 +120,16 @@ def train(texts: list[str | None], labels: np.ndarray, importance: np.ndarray, s
     past_vectors, past_weights, past_bias = np.full(BUCKETS, 1e-8), np.full(DIMENSIONS, 1e-8), 1e-8
     share = importance / importance.sum()
     for at in range(ROUNDS):
-        word = np.add.reduceat((vectors @ weights)[gram_ids], gram_start) / gram_count
-        window = np.add.reduceat(word[ids], starts) / lengths
-        top = np.maximum.reduceat(window, first)
-        if at < SOFT_ROUNDS:
-            pull = np.exp(window - top[doc_of])
-        else:
-            pull = (window == top[doc_of]).astype(float)
-        pull /= np.add.reduceat(pull, first)[doc_of]
+        flat = vectors @ weights
+        if at >= SOFT_ROUNDS and (at - SOFT_ROUNDS) % CHOICE_ROUNDS == 0:
+            now = whole.highest(flat)
+        window = now.values(flat)
+        first = np.unique(now.doc, return_index=True)[1]
+        pull = np.exp(window - np.maximum.reduceat(window, first)[now.doc])
+        pull /= np.add.reduceat(pull, first)[now.doc]
         logit = np.add.reduceat(pull * window, first) + bias
         error = share * (1 / (1 + np.exp(-np.clip(logit, -50, 50))) - labels)
-        by_word = np.bincount(ids, np.repeat(error[doc_of] * pull / lengths, lengths), len(number))
-        by_gram = np.bincount(gram_ids, np.repeat(by_word / gram_count, gram_count), BUCKETS)
+        by_gram = now.by_gram(error[now.doc] * pull)
         slope = vectors.T @ by_gram + DECAY * weights
         past_vectors += by_gram**2 * (weights @ weights) / DIMENSIONS
         past_weights += slope**2
