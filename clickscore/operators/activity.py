@@ -14,11 +14,11 @@ the spine are ignored; users without rows get zeros.
 
 Each block aggregates the whole log per user first and joins the small
 per-user result to the spine, so the log itself is never shuffled for a join.
-The gap statistics are computed per (user, time bucket) with one window and
-one aggregate, then merged with the gaps across bucket boundaries using the
-parallel mean/variance combination, so a hot user is spread over many tasks.
-First touch and clicks ride in the same aggregate. Distinct labels are a
-separate, map-side de-duplicated count reading two columns.
+For gaps, rows are first counted per user and second, which Spark combines
+before the shuffle; the seconds of one day are then put in order. A day has at
+most 86,400 of them, so no user, however active, weighs on one task. Days are
+joined up through their first and last second. Sums of gaps are whole numbers,
+so the results do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickscore.operators.skew import MAX_HOT_KEYS, ROWS_PER_BUCKET, with_time_bucket
-from clickscore.session import materialize
-
 KEY = "USRID"
 ACTIVITY_COLUMNS = (
     "EVT_LBL_set_len",
@@ -39,6 +36,8 @@ ACTIVITY_COLUMNS = (
     "TCH_TYP",
     "user_click_times",
 )
+#: Seconds whose events are put in order together.
+DAY = 86_400
 GAP_COLUMNS = ("next_time_mean", "next_time_std", "next_time_min", "next_time_max")
 
 
@@ -46,103 +45,73 @@ def _seconds(events: DataFrame) -> DataFrame:
     return events.withColumn("_t", F.unix_seconds(F.col("OCC_TIM")))
 
 
-def event_gaps(
-    events: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, max_hot_keys: int = MAX_HOT_KEYS
-) -> DataFrame:
-    """Every valid event with ``next_gap``: seconds to the user's next event in time order.
-
-    Null for the user's last event, 0 for equal times. Hot users are split into
-    time buckets; the last event of a bucket takes the next bucket's first time.
-    """
-    b = with_time_bucket(_seconds(events), KEY, "_t", rows_per_bucket, max_hot_keys)
-    w = Window.partitionBy(KEY, "_bucket").orderBy("_t", "seq")
-    g = b.withColumn("_next", F.lead("_t").over(w))
-    starts = b.groupBy(KEY, "_bucket").agg(F.min("_t").alias("_start"))
-    wb = Window.partitionBy(KEY).orderBy("_bucket")
-    following = starts.select(KEY, "_bucket", F.lead("_start").over(wb).alias("_next_start"))
-    out = g.join(following, [KEY, "_bucket"], "left")
-    gap = (F.coalesce(F.col("_next"), F.col("_next_start")) - F.col("_t")).cast("long")
-    return out.select(KEY, "EVT_LBL", "OCC_TIM", "TCH_TYP", gap.alias("next_gap"))
+def _per_second(events: DataFrame, span: int) -> DataFrame:
+    """One row per user and second with events, and ``_next``: the user's next such second in the same span."""
+    day = F.floor(F.col("_t") / span).alias("_day")
+    seconds = _seconds(events).groupBy(KEY, day, "_t").agg(
+        F.count("*").alias("_rows"),
+        F.min("seq").alias("_touch_seq"),
+        F.min_by("TCH_TYP", "seq").alias("_touch"),
+        F.max("seq").alias("_last_seq"),
+    )
+    return seconds.withColumn("_next", F.lead("_t").over(Window.partitionBy(KEY, "_day").orderBy("_t")))
 
 
-def user_label_stats(events: DataFrame) -> DataFrame:
-    """Per user: rows (_n), time range (_t0, _t1) and distinct non-null labels.
+def event_gaps(events: DataFrame, span: int = DAY) -> DataFrame:
+    """Every valid event with ``next_gap``: seconds to the user's next event in time order.
 
-    Aggregating by (user, label) first collapses a hot user's rows map-side to
-    about one row per label, so one pass yields both the hot-user table and the
-    distinct-label count.
+    Null for the user's last event, 0 for equal times: of the events in one
+    second, only the last to arrive has a gap to the next second.
     """
-    per_label = _seconds(events).groupBy(KEY, "EVT_LBL").agg(
-        F.count("*").alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1")
-    )
-    return per_label.groupBy(KEY).agg(
-        F.sum("_n").alias("_n"),
-        F.min("_t0").alias("_t0"),
-        F.max("_t1").alias("_t1"),
-        F.count("EVT_LBL").alias("EVT_LBL_set_len"),
+    seconds = _per_second(events, span)
+    starts = seconds.groupBy(KEY, "_day").agg(F.min("_t").alias("_start"))
+    following = starts.select(KEY, "_day", F.lead("_start").over(Window.partitionBy(KEY).orderBy("_day")).alias("_start"))
+    after = seconds.join(following, [KEY, "_day"], "left").select(
+        KEY, "_t", "_last_seq", F.coalesce("_next", "_start").alias("_next")
     )
+    gap = F.when(F.col("seq") < F.col("_last_seq"), 0).otherwise(F.col("_next") - F.col("_t")).cast("long")
+    out = _seconds(events).join(after, [KEY, "_t"], "left")
+    return out.select(KEY, "EVT_LBL", "OCC_TIM", "TCH_TYP", gap.alias("next_gap"))
 
 
-def _bucket_summaries(
-    events: DataFrame, rows_per_bucket: int, max_hot_keys: int, stats: DataFrame | None = None
-) -> DataFrame:
-    """One row per (user, bucket): rows, time range, gap moments and first row by arrival."""
-    b = with_time_bucket(_seconds(events), KEY, "_t", rows_per_bucket, max_hot_keys, stats=stats)
-    w = Window.partitionBy(KEY, "_bucket").orderBy("_t", "seq")
-    g = b.withColumn("_gap", (F.lead("_t").over(w) - F.col("_t")).cast("double"))
-    return g.groupBy(KEY, "_bucket").agg(
-        F.count("*").alias("_rows"),
+def per_user_activity(events: DataFrame, span: int = DAY) -> DataFrame:
+    """Gap statistics, first touch and clicks for every user with valid rows (no spine)."""
+    gap = F.col("_next") - F.col("_t")
+    repeated = F.when(F.col("_rows") > 1, F.lit(0).cast("long"))
+    days = _per_second(events, span).groupBy(KEY, "_day").agg(
+        F.sum("_rows").alias("_rows"),
         F.min("_t").alias("_first"),
         F.max("_t").alias("_last"),
-        F.count("_gap").alias("_gn"),
-        F.avg("_gap").alias("_gmean"),
-        (F.coalesce(F.var_pop("_gap"), F.lit(0.0)) * F.count("_gap")).alias("_gm2"),
-        F.min("_gap").alias("_gmin"),
-        F.max("_gap").alias("_gmax"),
-        F.min("seq").alias("_touch_seq"),
-        F.min_by("TCH_TYP", "seq").alias("_touch"),
-    )
-
-
-def per_user_activity(
-    events: DataFrame,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    stats: DataFrame | None = None,
-) -> DataFrame:
-    """Gap statistics, first touch and clicks for every user with valid rows (no spine)."""
-    s = _bucket_summaries(events, rows_per_bucket, max_hot_keys, stats)
-    wb = Window.partitionBy(KEY).orderBy("_bucket")
-    s = s.withColumn("_bgap", (F.lead("_first").over(wb) - F.col("_last")).cast("double"))
-    # Each bucket row carries its inner gaps plus at most one boundary gap.
-    n = F.col("_gn") + F.when(F.col("_bgap").isNotNull(), 1).otherwise(0)
-    total = F.coalesce(F.col("_gmean") * F.col("_gn"), F.lit(0.0)) + F.coalesce(F.col("_bgap"), F.lit(0.0))
-    wk = Window.partitionBy(KEY)
-    s = s.withColumn("_mean", F.try_divide(F.sum(total).over(wk), F.sum(n).over(wk)))
-    m2 = (
-        F.col("_gm2")
-        + F.coalesce(F.col("_gn") * F.pow(F.col("_gmean") - F.col("_mean"), 2), F.lit(0.0))
-        + F.coalesce(F.pow(F.col("_bgap") - F.col("_mean"), 2), F.lit(0.0))
+        F.sum(gap * gap).alias("_squares"),
+        F.min(F.least(gap, repeated)).alias("_min"),
+        F.max(F.greatest(gap, repeated)).alias("_max"),
+        F.min("_touch_seq").alias("_touch_seq"),
+        F.min_by("_touch", "_touch_seq").alias("_touch"),
     )
-    agg = s.groupBy(KEY).agg(
-        F.sum(n).alias("_n"),
-        F.first("_mean").alias("_mean"),
-        F.sum(m2).alias("_m2"),
-        F.least(F.min("_gmin"), F.min("_bgap")).alias("_min"),
-        F.greatest(F.max("_gmax"), F.max("_bgap")).alias("_max"),
+    across = F.lead("_first").over(Window.partitionBy(KEY).orderBy("_day")) - F.col("_last")
+    exact = "decimal(20,0)"
+    none = F.lit(0).cast(exact)
+    users = days.withColumn("_across", across).groupBy(KEY).agg(
+        (F.sum("_rows") - 1).alias("_n"),
+        (F.max("_last") - F.min("_first")).cast(exact).alias("_sum"),
+        (
+            F.coalesce(F.sum(F.col("_squares").cast(exact)), none)
+            + F.coalesce(F.sum(F.col("_across").cast("decimal(10,0)") * F.col("_across").cast("decimal(10,0)")), none)
+        ).alias("_squares"),
+        F.least(F.min("_min"), F.min("_across")).alias("_min"),
+        F.greatest(F.max("_max"), F.max("_across")).alias("_max"),
         F.min_by("_touch", "_touch_seq").alias("_touch"),
-        F.sum("_rows").alias("user_click_times"),
     )
-    std = F.when(F.col("_n") >= 2, F.sqrt(F.col("_m2") / (F.col("_n") - 1))).otherwise(F.lit(0.0))
-    has_gaps = F.col("_n") >= 1
-    return agg.select(
+    n = F.col("_n").cast("double")
+    spread = (F.col("_n").cast("decimal(18,0)") * F.col("_squares") - F.col("_sum") * F.col("_sum")).cast("double")
+    return users.select(
         KEY,
-        F.when(has_gaps, F.col("_mean")).otherwise(0.0).alias("next_time_mean"),
-        F.when(has_gaps, std).otherwise(0.0).alias("next_time_std"),
-        F.when(has_gaps, F.col("_min")).otherwise(0.0).alias("next_time_min"),
-        F.when(has_gaps, F.col("_max")).otherwise(0.0).alias("next_time_max"),
+        F.when(n >= 1, F.col("_sum").cast("double") / n).otherwise(0.0).alias("next_time_mean"),
+        F.when(n >= 2, F.sqrt(spread / (n * (n - 1)))).otherwise(0.0).alias("next_time_std"),
+        F.coalesce(F.col("_min").cast("double"), F.lit(0.0)).alias("next_time_min"),
+        F.coalesce(F.col("_max").cast("double"), F.lit(0.0)).alias("next_time_max"),
         F.coalesce(F.col("_touch"), F.lit(0)).alias("TCH_TYP"),
-        "user_click_times",
+        (F.col("_n") + 1).alias("user_click_times"),
     )
 
 
@@ -156,19 +125,10 @@ def _on_spine(spine: DataFrame, block: DataFrame, fill: dict) -> DataFrame:
     return spine.select(KEY).join(block, KEY, "left").fillna(fill)
 
 
-def user_activity(
-    events: DataFrame,
-    spine: DataFrame,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
+def user_activity(events: DataFrame, spine: DataFrame, span: int = DAY) -> DataFrame:
     """The seven activity columns for every spine user."""
-    users = spine.select(KEY)
     # Aggregate first, then join: per-user rows are small and never skewed.
-    # Read by the hot-user table and by the join: computed once.
-    stats = materialize(user_label_stats(events))
-    act = per_user_activity(events, rows_per_bucket, max_hot_keys, stats)
-    out = users.join(stats.select(KEY, "EVT_LBL_set_len"), KEY, "left").join(act, KEY, "left")
+    out = spine.select(KEY).join(distinct_label_counts(events), KEY, "left").join(per_user_activity(events, span), KEY, "left")
     out = out.fillna(0, subset=["EVT_LBL_set_len", "TCH_TYP", "user_click_times"]).fillna(0.0, subset=list(GAP_COLUMNS))
     return out.select(KEY, *ACTIVITY_COLUMNS)
 
@@ -200,11 +160,8 @@ def first_touch(events: DataFrame, spine: DataFrame) -> DataFrame:
     return _on_spine(spine, first, {"TCH_TYP": 0})
 
 
-def gap_stats(
-    events: DataFrame, spine: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, max_hot_keys: int = MAX_HOT_KEYS
-) -> DataFrame:
-    act = per_user_activity(events, rows_per_bucket, max_hot_keys)
-    return _on_spine(spine, act.select(KEY, *GAP_COLUMNS), {c: 0.0 for c in GAP_COLUMNS})
+def gap_stats(events: DataFrame, spine: DataFrame, span: int = DAY) -> DataFrame:
+    return _on_spine(spine, per_user_activity(events, span).select(KEY, *GAP_COLUMNS), {c: 0.0 for c in GAP_COLUMNS})
 
 
 def approx_distinct_events(events: DataFrame, spine: DataFrame, rsd: float = 0.02) -> DataFrame:
