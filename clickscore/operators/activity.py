@@ -23,7 +23,9 @@ so the results do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "USRID"
@@ -74,8 +76,8 @@ def event_gaps(events: DataFrame, span: int = DAY) -> DataFrame:
     return out.select(KEY, "EVT_LBL", "OCC_TIM", "TCH_TYP", gap.alias("next_gap"))
 
 
-def per_user_activity(events: DataFrame, span: int = DAY) -> DataFrame:
-    """Gap statistics, first touch and clicks for every user with valid rows (no spine)."""
+def _per_day(events: DataFrame, span: int) -> DataFrame:
+    """One row per user and day with events; ``_across`` is the gap from the user's day before."""
     gap = F.col("_next") - F.col("_t")
     repeated = F.when(F.col("_rows") > 1, F.lit(0).cast("long"))
     days = _per_second(events, span).groupBy(KEY, "_day").agg(
@@ -88,31 +90,57 @@ def per_user_activity(events: DataFrame, span: int = DAY) -> DataFrame:
         F.min("_touch_seq").alias("_touch_seq"),
         F.min_by("_touch", "_touch_seq").alias("_touch"),
     )
-    across = F.lead("_first").over(Window.partitionBy(KEY).orderBy("_day")) - F.col("_last")
+    before = F.lag("_last").over(Window.partitionBy(KEY).orderBy("_day"))
+    return days.withColumn("_across", F.col("_first") - before)
+
+
+def _day_totals(over: Callable[[Column], Column] = lambda total: total) -> list[Column]:
+    """Totals of a user's days, as aggregates or, with ``over``, up to each day."""
     exact = "decimal(20,0)"
     none = F.lit(0).cast(exact)
-    users = days.withColumn("_across", across).groupBy(KEY).agg(
-        (F.sum("_rows") - 1).alias("_n"),
-        (F.max("_last") - F.min("_first")).cast(exact).alias("_sum"),
-        (
-            F.coalesce(F.sum(F.col("_squares").cast(exact)), none)
-            + F.coalesce(F.sum(F.col("_across").cast("decimal(10,0)") * F.col("_across").cast("decimal(10,0)")), none)
-        ).alias("_squares"),
-        F.least(F.min("_min"), F.min("_across")).alias("_min"),
-        F.greatest(F.max("_max"), F.max("_across")).alias("_max"),
-        F.min_by("_touch", "_touch_seq").alias("_touch"),
-    )
+    across = F.col("_across").cast("decimal(10,0)")
+    return [
+        (over(F.sum("_rows")) - 1).alias("_n"),
+        (over(F.max("_last")) - over(F.min("_first"))).cast(exact).alias("_sum"),
+        (F.coalesce(over(F.sum(F.col("_squares").cast(exact))), none) + F.coalesce(over(F.sum(across * across)), none)).alias("_squares"),
+        F.least(over(F.min("_min")), over(F.min("_across"))).alias("_min"),
+        F.greatest(over(F.max("_max")), over(F.max("_across"))).alias("_max"),
+        over(F.min_by("_touch", "_touch_seq")).alias("_touch"),
+    ]
+
+
+def _statistics() -> list[Column]:
+    """Gap statistics, first touch and clicks from the totals of ``_day_totals``."""
     n = F.col("_n").cast("double")
     spread = (F.col("_n").cast("decimal(18,0)") * F.col("_squares") - F.col("_sum") * F.col("_sum")).cast("double")
-    return users.select(
-        KEY,
+    return [
         F.when(n >= 1, F.col("_sum").cast("double") / n).otherwise(0.0).alias("next_time_mean"),
         F.when(n >= 2, F.sqrt(spread / (n * (n - 1)))).otherwise(0.0).alias("next_time_std"),
         F.coalesce(F.col("_min").cast("double"), F.lit(0.0)).alias("next_time_min"),
         F.coalesce(F.col("_max").cast("double"), F.lit(0.0)).alias("next_time_max"),
         F.coalesce(F.col("_touch"), F.lit(0)).alias("TCH_TYP"),
         (F.col("_n") + 1).alias("user_click_times"),
-    )
+    ]
+
+
+def per_user_activity(events: DataFrame, span: int = DAY) -> DataFrame:
+    """Gap statistics, first touch and clicks for every user with valid rows (no spine)."""
+    return _per_day(events, span).groupBy(KEY).agg(*_day_totals()).select(KEY, *_statistics())
+
+
+def activity_history(events: DataFrame, spine: DataFrame) -> DataFrame:
+    """The activity columns as they stood at the end of each UTC day on which a spine user was active.
+
+    An event counts from the date of its own time, however late it arrived.
+    """
+    first_seen = events.where(F.col("EVT_LBL").isNotNull()).groupBy(KEY, "EVT_LBL").agg(F.min("OCC_TIM").alias("OCC_TIM"))
+    day = F.floor(F.col("_t") / DAY).alias("_day")
+    new_labels = _seconds(first_seen).groupBy(KEY, day).agg(F.count("*").alias("_labels"))
+    until = Window.partitionBy(KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = _per_day(events, DAY).join(new_labels, [KEY, "_day"], "left").join(spine.select(KEY), KEY)
+    labels = F.coalesce(F.sum("_labels").over(until), F.lit(0)).alias("EVT_LBL_set_len")
+    totals = days.select(KEY, "_day", labels, *_day_totals(lambda total: total.over(until)))
+    return totals.select(KEY, F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), "EVT_LBL_set_len", *_statistics())
 
 
 def distinct_label_counts(events: DataFrame) -> DataFrame:
