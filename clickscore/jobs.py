@@ -22,7 +22,7 @@ from clickscore.streaming import token_counts as stream_counts
 from clickscore.sources import labels as spine_source
 from clickscore.sources import log as log_source
 from clickscore.sources import profiles as profile_source
-from clickscore.sources.tables import LOG_SCHEMA, LOG_TABLES, TableSet
+from clickscore.sources.tables import LOG_TABLES, TableSet
 
 KEY = "USRID"
 
@@ -109,6 +109,11 @@ def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.event_gaps(_events(spark, data_dir))
 
 
+def activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity columns at the end of each active day, to train models for earlier cut-off dates."""
+    return activity.activity_history(_events(spark, data_dir), _spine(spark, data_dir))
+
+
 def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_distinct_events(_events(spark, data_dir), _spine(spark, data_dir))
 
@@ -279,7 +284,7 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log rows stored more than once, with their number of copies."""
-    return quality.repeated_rows(log_source.raw_log(spark, _tables(data_dir)))
+    return quality.repeated_rows(log_source.raw_log(spark, _tables(data_dir)).drop("source", "seq"))
 
 
 def orphan_log_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,8 +324,7 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """position, name and kind (continuous or discrete) of every feature column."""
-    attrs = profile_source.attribute_columns(profile_source.load_profiles(spark, _tables(data_dir)))
-    named = features.feature_names(attrs, features.FeatureParams())
+    named = features.feature_names(_inputs(spark, data_dir))
     rows = [(i + 1, n, k) for i, (n, k) in enumerate(named)]
     return spark.createDataFrame(rows, "position int, name string, kind string")
 
@@ -343,7 +347,8 @@ def feature_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """train_log round-tripped through tab-separated text with a reordered header."""
-    return text_export.tsv_round_trip(spark, _tables(data_dir).read(spark, "train_log", LOG_SCHEMA), fresh_path(spark, "tsv"))
+    rows = log_source.raw_log(spark, _tables(data_dir), ("train_log",)).drop("source")
+    return text_export.tsv_round_trip(spark, rows, "seq", fresh_path(spark, "tsv"))
 
 
 # -- the model --------------------------------------------------------------
@@ -377,6 +382,21 @@ def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out purchase probabilities against observed purchase rates, in ten bins by score."""
+    return evaluation.calibration(out_of_fold_scores(spark, data_dir))
+
+
+def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered every exported purchase probability."""
+    return scoring.prediction_reasons(features.feature_store(spark, _tables(data_dir)), BoostingParams())
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's values differ between labelled users and users to score."""
+    return scoring.feature_drift(features.feature_store(spark, _tables(data_dir)))
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every user to score before saving the model and after loading it back."""
     table = features.feature_store(spark, _tables(data_dir))

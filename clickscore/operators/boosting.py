@@ -34,6 +34,41 @@ class Trees:
             margin += value[node - inner]
         return 1 / (1 + np.exp(-margin))
 
+    def leaf_counts(self, x: np.ndarray) -> np.ndarray:
+        """How many rows of ``x`` reach each leaf of each tree."""
+        inner, rows = self.feature.shape[1], np.arange(len(x))
+        counts = np.zeros(self.value.shape, np.int64)
+        for tree, (feature, threshold) in enumerate(zip(self.feature, self.threshold, strict=True)):
+            node = np.zeros(len(x), np.int64)
+            while node.size and node[0] < inner:
+                node = 2 * node + 1 + (x[rows, feature[node]] > threshold[node])
+            counts[tree] = np.bincount(node - inner, minlength=inner + 1)
+        return counts
+
+    def node_values(self, counts: np.ndarray) -> np.ndarray:
+        """Every node's mean leaf value over the rows behind ``counts`` (see ``leaf_counts``), the root first."""
+        inner = self.feature.shape[1]
+        value = np.concatenate([np.zeros(self.feature.shape), self.value], axis=1)
+        rows = np.concatenate([np.zeros(self.feature.shape, np.int64), counts], axis=1)
+        for node in range(inner - 1, -1, -1):
+            left, right = 2 * node + 1, 2 * node + 2
+            rows[:, node] = rows[:, left] + rows[:, right]
+            share = rows[:, right] / np.maximum(rows[:, node], 1)
+            value[:, node] = np.where(share == 1, value[:, right], value[:, left] + share * (value[:, right] - value[:, left]))
+        return value
+
+    def contributions(self, x: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Per row and feature, the changes in node value along the row's paths that the feature decides."""
+        inner, rows, out = self.feature.shape[1], np.arange(len(x)), np.zeros(x.shape)
+        for feature, threshold, value in zip(self.feature, self.threshold, values, strict=True):
+            node = np.zeros(len(x), np.int64)
+            while node.size and node[0] < inner:
+                used = feature[node]
+                child = 2 * node + 1 + (x[rows, used] > threshold[node])
+                out[rows, used] += value[child] - value[node]
+                node = child
+        return out
+
 
 def cut_points(x: np.ndarray, bins: int) -> list[np.ndarray]:
     """Per column, up to ``bins`` - 1 values that part its rows into bins of similar size."""

@@ -2,19 +2,20 @@
 
 Exact AUC needs, for every distinct score, the number of negatives scoring
 lower: a running total in score order. One global window would put every
-distinct score in one task, so scores are first cut into quantile buckets
-(per group), totals per bucket give each bucket's offset, and the running
-total is a window per (group, bucket) plus that offset. The same idea ranks
-users inside each class for stratified folds, where the shuffled order comes
-from a seeded 64-bit hash and its top bits are the buckets.
+distinct score in one task, so scores are first sorted into ranges, one per
+shuffle partition; totals per range give each range's offset, and the running
+total is a window per (group, range) plus that offset. The same idea ranks
+users for calibration bins and, inside each class, for stratified folds, where
+the shuffled order comes from a seeded 64-bit hash whose top bits are the ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORE_BUCKETS = 64
+from clickscore.session import materialize
+
 BINNED_AUC_BINS = 1000
 FOLD_HASH_BITS = 10
 
@@ -25,6 +26,14 @@ def _group(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn("_g", F.lit(0)), ["_g"]
 
 
+def in_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` with ``_b``: the number of its range among consecutive ranges of similar size in ``order``.
+
+    The rows are stored, since ranges drawn anew could differ between two uses.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("_b", F.spark_partition_id()))
+
+
 def class_counts(scored: DataFrame, score: str, label: str, group_cols: list[str], positive: int = 1) -> DataFrame:
     """Positives and negatives per (group, distinct score)."""
     is_pos = (F.col(label) == positive).cast("long")
@@ -34,25 +43,14 @@ def class_counts(scored: DataFrame, score: str, label: str, group_cols: list[str
 
 
 def descending_totals(
-    per_score: DataFrame, group_cols: list[str], score: str, values: list[str], buckets: int = SCORE_BUCKETS
+    per_score: DataFrame, group_cols: list[str], score: str, values: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Running totals of ``values`` over scores >= each score, within each group.
 
     ``per_score`` has one row per (group, distinct score). Returns the rows with
     ``cum_<v>`` columns, and the per-group totals (group, ``tot_<v>``).
     """
-    fractions = [i / buckets for i in range(1, buckets)]
-    if group_cols == ["_g"]:
-        # One group: its at most ``buckets`` bounds travel as a literal array.
-        found = per_score.agg(F.percentile_approx(score, fractions, 10_000)).first()[0] or []
-        bounds = F.array(*[F.lit(float(x)) for x in found]) if found else F.array().cast("array<double>")
-        b = per_score.withColumn("_b", F.size(F.filter(bounds, lambda x: x < F.col(score))))
-    else:
-        bounds = per_score.groupBy(*group_cols).agg(F.percentile_approx(score, fractions, 10_000).alias("_bounds"))
-        # One row per group; groups are few (folds, features), so the bounds are broadcast.
-        b = per_score.join(F.broadcast(bounds), group_cols).withColumn(
-            "_b", F.size(F.filter("_bounds", lambda x: x < F.col(score)))
-        ).drop("_bounds")
+    b = in_ranges(per_score, *group_cols, score)
     per_bucket = b.groupBy(*group_cols, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.partitionBy(*group_cols).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group_cols)
@@ -63,7 +61,7 @@ def descending_totals(
         *[F.sum(f"_t_{v}").over(whole).alias(f"tot_{v}") for v in values],
     )
     totals = per_bucket.groupBy(*group_cols).agg(*[F.sum(f"_t_{v}").alias(f"tot_{v}") for v in values])
-    # At most groups x buckets rows, each with its offset and the group totals.
+    # At most a row per group and range, each with its offset and the group totals.
     b = b.join(F.broadcast(offsets), [*group_cols, "_b"])
     running = Window.partitionBy(*group_cols, "_b").orderBy(F.desc(score)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -161,6 +159,66 @@ def binned_auc(
     )
 
 
+def calibration(scored: DataFrame, bins: int = 10, score: str = "score", label: str = "FLAG", key: str = "USRID") -> DataFrame:
+    """Predicted against observed rate in ``bins`` bins of consecutive users by score (ties by key).
+
+    Bin sizes differ by at most one, larger bins first; bins without users are absent.
+    Returns bin (from 1), users, buyers, min_score, max_score, mean_score, observed_rate.
+    """
+    ranged = in_ranges(scored.select(key, label, score), score, key)
+    sizes = ranged.groupBy("_b").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    place = F.col("_off") + F.row_number().over(Window.partitionBy("_b").orderBy(score, key)) - 1
+    ranked = ranged.join(F.broadcast(offsets), "_b").withColumn("_place", place)
+    small, larger = F.floor(F.col("_all") / bins), F.col("_all") % bins
+    in_larger = larger * (small + 1)
+    after = larger + F.floor((F.col("_place") - in_larger) / small)
+    number = F.when(F.col("_place") < in_larger, F.floor(F.col("_place") / (small + 1))).otherwise(after) + 1
+    buyers = F.sum((F.col(label) == 1).cast("long"))
+    return ranked.groupBy(number.cast("int").alias("bin")).agg(
+        F.count("*").alias("users"),
+        buyers.alias("buyers"),
+        F.min(score).alias("min_score"),
+        F.max(score).alias("max_score"),
+        F.avg(score).alias("mean_score"),
+        (buyers / F.count("*")).alias("observed_rate"),
+    )
+
+
+def drift(values: DataFrame, kinds: list[tuple[str, str]]) -> DataFrame:
+    """How far each feature's values differ between two groups of rows.
+
+    ``values`` holds a row's ``features`` array and ``first`` (true for the first
+    group); ``kinds`` names the features. A continuous feature's drift is the largest
+    gap between the groups' cumulative shares, a discrete one's half the sum of
+    the gaps between their shares of each code; NaN counts as the largest value.
+
+    Returns feature, kind, first_mean, second_mean and drift, null where a group is empty.
+    """
+    each = values.select("first", F.posexplode("features").alias("at", "value"))
+    one, two = F.col("first").cast("long"), (~F.col("first")).cast("long")
+    counts = each.groupBy("at", "value").agg(F.sum(one).alias("one"), F.sum(two).alias("two"))
+    totals, _ = descending_totals(counts, ["at"], "value", ["one", "two"])
+
+    def share(name: str) -> Column:
+        return F.col(name) / F.nullif(F.col(f"tot_{name.removeprefix('cum_')}"), F.lit(0))
+
+    def mean(name: str) -> Column:
+        return F.sum(F.when(F.col(name) > 0, F.col("value") * F.col(name))) / F.nullif(F.max(f"tot_{name}"), F.lit(0))
+
+    found = totals.groupBy("at").agg(
+        mean("one").alias("first_mean"),
+        mean("two").alias("second_mean"),
+        F.max(F.abs(share("cum_one") - share("cum_two"))).alias("continuous"),
+        (F.sum(F.abs(share("one") - share("two"))) / 2).alias("discrete"),
+    )
+    named = values.sparkSession.createDataFrame([(i, *pair) for i, pair in enumerate(kinds)], "at int, feature string, kind string")
+    drifted = F.when(F.col("kind") == "discrete", F.col("discrete")).otherwise(F.col("continuous"))
+    return named.join(found, "at", "left").select("feature", "kind", "first_mean", "second_mean", drifted.alias("drift"))
+
+
 def stratified_folds(
     labelled: DataFrame, folds: int = 5, seed: int = 3, key: str = "USRID", label: str = "FLAG"
 ) -> DataFrame:

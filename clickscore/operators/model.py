@@ -134,6 +134,43 @@ def purchase_probability(model: Trees, frame: DataFrame, name: str = "score") ->
     return frame.select(KEY, LABEL, "features").mapInArrow(score, f"{KEY} long, {LABEL} int, {name} double")
 
 
+def explain(model: Trees, fitted_on: DataFrame, frame: DataFrame) -> DataFrame:
+    """Each user's purchase probability split into what every feature adds to it, on the log-odds scale.
+
+    ``base`` is the mean log-odds over the users of ``fitted_on``; base and
+    contributions (one per feature, in column order) add up to the user's own log-odds.
+
+    Returns USRID, score, base and contributions.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(model.value.shape, np.int64)
+        for batch in batches:
+            if len(batch):
+                counts += model.leaf_counts(matrix(batch.column(0)))
+        place = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(counts.ravel()[place])], names=["leaf", "users"])
+
+    # As many rows as the model has leaves.
+    found = fitted_on.select("features").mapInArrow(count, "leaf long, users long").groupBy("leaf").agg(F.sum("users").alias("users")).collect()
+    counts = np.zeros(model.value.size, np.int64)
+    for row in found:
+        counts[row["leaf"]] = row["users"]
+    values = model.node_values(counts.reshape(model.value.shape))
+    base = float(values[:, 0].sum())
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            x = matrix(batch.column(1))
+            parts = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], model.contributions(x, values).ravel())
+            columns = [batch.column(0), pa.array(model.probability(x)), pa.array(np.full(len(x), base)), parts]
+            yield pa.RecordBatch.from_arrays(columns, names=[KEY, "score", "base", "contributions"])
+
+    return frame.select(KEY, "features").mapInArrow(split, f"{KEY} long, score double, base double, contributions array<double>")
+
+
 def save(spark: SparkSession, model: Trees, path: str, overwrite: bool = False) -> None:
     """Save to ``path`` as a one-row table; an existing path is an error unless ``overwrite``."""
     row = (model.feature.tolist(), model.threshold.tolist(), model.value.tolist())

@@ -1,10 +1,11 @@
-"""The feature table: one row per spine user.
+"""The feature table: one row per spine user, put together from a list of blocks.
 
 Columns: USRID, FLAG, ``profile`` (the user's profile attributes, 0 where
 missing), the seven activity columns, ``avg_vec`` (pooled token embeddings)
 and ``pca`` (the leading components of the token count matrix). Array
 elements are individual features named V1..Vn, avg_vec_0.., pca_0..; each
 feature's kind (continuous or discrete) is kept in the column metadata.
+``BLOCKS`` is the standard list; callers may pass another one.
 
 ``FeatureInputs`` holds the shared intermediate tables of one build so that
 blocks reuse them instead of re-reading the log.
@@ -24,21 +25,11 @@ from clickscore.sources import log as log_source
 from clickscore.sources import profiles as profile_source
 from clickscore.sources import store as stores
 from clickscore.sources.tables import LABEL_TABLE, LOG_TABLES, PROFILE_TABLES, SAMPLE_TABLE, TableSet
-from clickscore.plans import counts_store
+from clickscore.plans import counts_store, parsed_log
+from clickscore.plans.blocks import Block, Kinds, assemble
 from clickscore.session import ensure_checkpoint_dir, materialize, work_path
 
 KEY = "USRID"
-ACTIVITY_KINDS = {
-    "EVT_LBL_set_len": "continuous",
-    "next_time_mean": "continuous",
-    "next_time_std": "continuous",
-    "next_time_min": "continuous",
-    "next_time_max": "continuous",
-    "TCH_TYP": "discrete",
-    "user_click_times": "continuous",
-}
-# Feature blocks in table order, with the columns each one contributes.
-BLOCKS = ("profile", "distinct_labels", "gaps", "first_touch", "clicks", "embedding", "components")
 
 
 @dataclass(frozen=True)
@@ -51,7 +42,6 @@ class FeatureParams:
     vector_rounds: int = 100
     vector_seed: int = 1
     separator: str = "-"
-    include_label_count: bool = False
 
     def as_dict(self) -> dict:
         return dict(self.__dict__)
@@ -59,30 +49,26 @@ class FeatureParams:
 
 @dataclass
 class FeatureInputs:
-    """Shared intermediates of one feature build over a TableSet."""
+    """Shared intermediates of one feature build over a TableSet.
+
+    With ``store_log`` the log is parsed and stored once, quarantined rows included,
+    and every step reads it from there.
+    """
 
     spark: SparkSession
     tables: TableSet
     params: FeatureParams = field(default_factory=FeatureParams)
-    persist: bool = False
-
-    def release(self) -> None:
-        """Drop persisted intermediates once the build's output is written."""
-        for name in ("active",):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+    store_log: bool = False
 
     @cached_property
     def spine(self) -> DataFrame:
         return spine_source.load_labels(self.spark, self.tables)
 
-    @cached_property
-    def log(self) -> DataFrame:
-        return log_source.read_log(self.spark, self.tables)
-
     @cached_property
     def events(self) -> DataFrame:
-        return log_source.valid_events(self.log)
+        if self.store_log:
+            return parsed_log.stored_events(self.spark, self.tables)
+        return log_source.load_log(self.spark, self.tables)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -99,7 +85,7 @@ class FeatureInputs:
         Vocabulary, fits, projection and pooling all read them, so they come from
         a stored Parquet table instead of re-parsing the log for every pass.
         """
-        return counts_store.cached_token_counts(self.spark, self.tables, self.params.separator)
+        return counts_store.cached_token_counts(self.spark, self.tables, self.params.separator, events=self.events)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -114,6 +100,11 @@ class FeatureInputs:
         """Users with at least one valid log row (one row per user), computed once."""
         return materialize(activity.click_counts(self.events).select(KEY))
 
+    @cached_property
+    def user_activity(self) -> DataFrame:
+        """The activity columns of every spine user, computed once for the blocks that share them."""
+        return materialize(activity.user_activity(self.events, self.spine))
+
     def input_paths(self) -> list[str]:
         names = [*PROFILE_TABLES, *LOG_TABLES, LABEL_TABLE, SAMPLE_TABLE]
         return [self.tables.path(n) for n in names]
@@ -129,13 +120,7 @@ def spine_activity(inputs: FeatureInputs) -> DataFrame:
     """USRID, FLAG, profile attributes and activity columns (the exact part of the table)."""
     prof = profile_block(inputs)
     act = activity.user_activity(inputs.events, inputs.spine)
-    cols = [KEY, "FLAG", *inputs.attributes, *activity.ACTIVITY_COLUMNS]
-    if inputs.params.include_label_count:
-        lab = activity.event_label_count(inputs.events, inputs.spine)
-        out = inputs.spine.join(prof, KEY).join(lab, KEY).join(act, KEY)
-        cols = [KEY, "FLAG", *inputs.attributes, "EVT_LBL_len", *activity.ACTIVITY_COLUMNS]
-        return out.select(*cols)
-    return inputs.spine.join(prof, KEY).join(act, KEY).select(*cols)
+    return inputs.spine.join(prof, KEY).join(act, KEY).select(KEY, "FLAG", *inputs.attributes, *activity.ACTIVITY_COLUMNS)
 
 
 def spine_active(inputs: FeatureInputs) -> DataFrame:
@@ -195,74 +180,53 @@ def embedding_block(inputs: FeatureInputs, vectors: DataFrame | None = None) ->
     return embedding.pooled_vectors(inputs.counts, vectors, inputs.spine, inputs.params.vector_size)
 
 
-def feature_names(attributes: list[str], params: FeatureParams) -> list[tuple[str, str]]:
+def _profile_array(inputs: FeatureInputs) -> DataFrame:
+    return profile_block(inputs).select(KEY, F.array(*inputs.attributes).alias("profile"))
+
+
+def _profile_kinds(inputs: FeatureInputs) -> Kinds:
+    return {"profile": list(zip(inputs.attributes, profile_source.attribute_kinds(inputs.attributes), strict=True))}
+
+
+def _embedding_array(inputs: FeatureInputs) -> DataFrame:
+    names = [f"avg_vec_{i}" for i in range(inputs.params.vector_size)]
+    return embedding_block(inputs).select(KEY, F.array(*names).alias("avg_vec"))
+
+
+def _activity(inputs: FeatureInputs) -> DataFrame:
+    return inputs.user_activity
+
+
+#: The standard blocks in table order.
+BLOCKS = (
+    Block("profile", _profile_array, _profile_kinds),
+    Block("distinct_labels", _activity, {"EVT_LBL_set_len": "continuous"}),
+    Block("gaps", _activity, {name: "continuous" for name in activity.GAP_COLUMNS}),
+    Block("first_touch", _activity, {"TCH_TYP": "discrete"}),
+    Block("clicks", _activity, {"user_click_times": "continuous"}),
+    Block("embedding", _embedding_array, lambda inputs: {"avg_vec": [(f"avg_vec_{i}", "continuous") for i in range(inputs.params.vector_size)]}),
+    Block("components", component_block, lambda inputs: {"pca": [(f"pca_{i}", "continuous") for i in range(inputs.params.components)]}),
+)
+#: Log rows per user, null labels included: equal to the clicks, so not among the standard blocks.
+LABEL_COUNT = Block("label_count", lambda inputs: activity.event_label_count(inputs.events, inputs.spine), {"EVT_LBL_len": "continuous"})
+
+
+def feature_names(inputs: FeatureInputs, blocks: tuple[Block, ...] = BLOCKS) -> list[tuple[str, str]]:
     """(name, kind) of every feature, in table order."""
-    kinds = profile_source.attribute_kinds(attributes)
-    out = list(zip(attributes, kinds))
-    if params.include_label_count:
-        out.append(("EVT_LBL_len", "continuous"))
-    out += list(ACTIVITY_KINDS.items())
-    out += [(f"avg_vec_{i}", "continuous") for i in range(params.vector_size)]
-    out += [(f"pca_{i}", "continuous") for i in range(params.components)]
-    return out
-
-
-def with_kinds(df: DataFrame, attributes: list[str], params: FeatureParams) -> DataFrame:
-    """Record each feature's name and kind in the column metadata (applied last)."""
-    kinds = profile_source.attribute_kinds(attributes)
-    meta = {
-        "profile": {"names": attributes, "kinds": kinds},
-        "avg_vec": {"names": [f"avg_vec_{i}" for i in range(params.vector_size)], "kinds": ["continuous"] * params.vector_size},
-        "pca": {"names": [f"pca_{i}" for i in range(params.components)], "kinds": ["continuous"] * params.components},
-    }
-    meta.update({c: {"names": [c], "kinds": [k]} for c, k in ACTIVITY_KINDS.items()})
-    if params.include_label_count:
-        meta["EVT_LBL_len"] = {"names": ["EVT_LBL_len"], "kinds": ["continuous"]}
-    return df.select(*[F.col(c).alias(c, metadata=meta[c]) if c in meta else F.col(c) for c in df.columns])
-
-
-def kinds_from_schema(df: DataFrame) -> list[tuple[str, str]]:
-    """(name, kind) of every feature from a feature table's column metadata, in order."""
-    out = []
-    for f in df.schema.fields:
-        m = f.metadata or {}
-        if "names" in m:
-            out += list(zip(m["names"], m["kinds"]))
-    return out
-
-
-def build_features(inputs: FeatureInputs) -> DataFrame:
-    """Assemble the feature table (lazy apart from the embedding and component fits)."""
-    exact = spine_activity(inputs)
-    pca = component_block(inputs)
-    emb = embedding_block(inputs)
-    p = inputs.params
-    prof_cols = inputs.attributes
-    act_cols = list(activity.ACTIVITY_COLUMNS)
-    if p.include_label_count:
-        act_cols = ["EVT_LBL_len", *act_cols]
-    table = exact.join(emb, KEY).join(pca, KEY).select(
-        KEY,
-        "FLAG",
-        F.array(*[F.col(c).cast("double") for c in prof_cols]).alias("profile"),
-        *act_cols,
-        F.array(*[F.col(f"avg_vec_{i}") for i in range(p.vector_size)]).alias("avg_vec"),
-        "pca",
-    )
-    return with_kinds(table, prof_cols, p)
+    return [pair for block in blocks for named in block.features(inputs).values() for pair in named]
 
 
 def feature_store(
-    spark: SparkSession, tables: TableSet, params: FeatureParams | None = None, rebuild: bool = False
+    spark: SparkSession,
+    tables: TableSet,
+    params: FeatureParams | None = None,
+    rebuild: bool = False,
+    blocks: tuple[Block, ...] = BLOCKS,
 ) -> DataFrame:
     """The stored feature table when complete and current, otherwise built, stored and read back."""
     params = params or FeatureParams()
     ensure_checkpoint_dir(spark)
-    inputs = FeatureInputs(spark, tables, params, persist=True)
-    key = stores.fingerprint(spark, inputs.input_paths(), {"table": "features", **params.as_dict()})
-    try:
-        return stores.reuse_or_build(
-            spark, work_path(spark, "feature-store"), key, lambda: build_features(inputs), rebuild
-        )
-    finally:
-        inputs.release()
+    inputs = FeatureInputs(spark, tables, params, store_log=True)
+    parts = [(block.name, block.features(inputs)) for block in blocks]
+    key = stores.fingerprint(spark, inputs.input_paths(), {"table": "features", "blocks": parts, **params.as_dict()})
+    return stores.reuse_or_build(spark, work_path(spark, "feature-store"), key, lambda: assemble(blocks, inputs), rebuild)

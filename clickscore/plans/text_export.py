@@ -29,21 +29,22 @@ def export_and_read(spark: SparkSession, table: DataFrame, path: str, overwrite:
     )
 
 
-def tsv_round_trip(spark: SparkSession, table: DataFrame, path: str, files: int = 4) -> DataFrame:
+def tsv_round_trip(spark: SparkSession, table: DataFrame, order: str, path: str) -> DataFrame:
     """Write ``table`` twice as tab-separated text (declared and reversed column order), read both back.
 
-    Both copies are split over ``files`` files and read under the table's
-    schema, binding columns by header name. Returns the rows of the reordered
-    copy after checking that both copies read back identically.
+    The rows are written in the order of column ``order``, which is left out, over
+    as many files as the session has shuffle partitions. Both copies are read under
+    the table's schema, binding columns by header name. Returns the rows of the
+    reordered copy after checking that both copies read back identically.
     """
-    schema = table.schema
-    names = [f.name for f in schema.fields]
-    ordered = table.repartition(files)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = table.repartitionByRange(files, order).sortWithinPartitions(order).drop(order)
+    names = ordered.columns
     write_tsv(ordered, f"{path}/declared")
     write_tsv(ordered.select(*reversed(names)), f"{path}/reordered")
-    a = read_tsv(spark, f"{path}/declared", schema)
-    b = read_tsv(spark, f"{path}/reordered", schema)
-    differ = a.exceptAll(b).limit(1).count() + b.exceptAll(a).limit(1).count()
-    if differ:
+    declared = read_tsv(spark, f"{path}/declared", ordered.schema)
+    reordered = read_tsv(spark, f"{path}/reordered", ordered.schema).select(*names)
+    both = declared.withColumn("_copies", F.lit(1)).unionByName(reordered.withColumn("_copies", F.lit(-1)))
+    if not both.groupBy(*names).agg(F.sum("_copies").alias("_copies")).where("_copies <> 0").isEmpty():
         raise ValueError("the two text copies do not read back identically")
-    return b.select(*[F.col(n) for n in names])
+    return reordered

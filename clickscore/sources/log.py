@@ -99,11 +99,8 @@ def _tsv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     return out.withColumn("_row", F.col("_mono") + F.col("_shift")).drop("_block", "_mono", "_shift")
 
 
-def read_log(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = LOG_TABLES) -> DataFrame:
-    """All rows of the log tables with ``source``, ``seq`` and the parsed time ``ts``.
-
-    Columns: USRID, EVT_LBL, OCC_TIM (text as stored), TCH_TYP, source, seq, ts.
-    """
+def raw_log(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = LOG_TABLES) -> DataFrame:
+    """All rows of the log tables as stored, with ``source`` and ``seq``; times are not parsed."""
     parts = []
     for rank, name in enumerate(names):
         path = tables.path(name)
@@ -120,8 +117,15 @@ def read_log(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = LOG
                 seq.alias("seq"),
             )
         )
-    log = reduce(lambda a, b: a.unionByName(b), parts)
-    return with_parsed_time(log)
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def read_log(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = LOG_TABLES) -> DataFrame:
+    """All rows of the log tables with ``source``, ``seq`` and the parsed time ``ts``.
+
+    Columns: USRID, EVT_LBL, OCC_TIM (text as stored), TCH_TYP, source, seq, ts.
+    """
+    return with_parsed_time(raw_log(spark, tables, names))
 
 
 def valid_events(log: DataFrame) -> DataFrame:
@@ -144,11 +148,6 @@ def load_log(spark: SparkSession, tables: TableSet) -> DataFrame:
     return valid_events(read_log(spark, tables))
 
 
-def raw_log(spark: SparkSession, tables: TableSet) -> DataFrame:
-    """Both click logs as stored, before any time parsing."""
-    return read_log(spark, tables).select("USRID", "EVT_LBL", "OCC_TIM", "TCH_TYP")
-
-
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("USRID", T.LongType()),

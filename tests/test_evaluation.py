@@ -78,3 +78,30 @@ def test_stratified_folds_balanced_and_stable(spark):
     assert (merged.fold_x == merged.fold_y).all()
     # Shuffled: not simply USRID ranges.
     assert a.sort_values("USRID").fold.head(20).nunique() > 1
+
+
+@pytest.mark.parametrize("users", [0, 7, 10, 1003])
+def test_calibration_bins_hold_consecutive_users(spark, users):
+    rng = np.random.default_rng(users)
+    rows = [(i, int(rng.random() < 0.3), float(rng.integers(0, 5)) / 5) for i in range(users)]
+    got = sorted(evaluation.calibration(spark.createDataFrame(rows, "USRID long, FLAG int, score double")).collect())
+    want = [part for part in np.array_split(sorted((s, u, f) for u, f, s in rows), 10) if len(part)]
+    assert [r["bin"] for r in got] == list(range(1, len(want) + 1))
+    for r, part in zip(got, want, strict=True):
+        assert (r["users"], r["buyers"]) == (len(part), part[:, 2].sum())
+        assert (r["min_score"], r["max_score"]) == (part[0][0], part[-1][0])
+        assert r["mean_score"] == pytest.approx(part[:, 0].mean()) and r["observed_rate"] == pytest.approx(part[:, 2].mean())
+
+
+def test_drift_between_two_groups(spark):
+    nan = float("nan")
+    one = [[1.0, 0.0, 5.0], [2.0, 0.0, 5.0], [3.0, 1.0, 5.0], [4.0, 2.0, nan]]
+    two = [[3.0, 0.0, 5.0], [4.0, 3.0, 5.0]]
+    rows = [(True, x) for x in one] + [(False, x) for x in two]
+    kinds = [("a", "continuous"), ("b", "discrete"), ("c", "continuous")]
+    values = spark.createDataFrame(rows, "first boolean, features array<double>")
+    got = {r["feature"]: r for r in evaluation.drift(values, kinds).collect()}
+    assert (got["a"]["first_mean"], got["a"]["second_mean"], got["a"]["drift"]) == (2.5, 3.5, 0.5)
+    assert got["b"]["drift"] == 0.5 and got["c"]["drift"] == 0.25
+    alone = evaluation.drift(values.where("first"), kinds).collect()
+    assert all(r["drift"] is None and r["second_mean"] is None for r in alone) and len(alone) == 3

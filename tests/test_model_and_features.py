@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clickscore import jobs
 from clickscore.operators import embedding, evaluation, model
+from clickscore.operators.boosting import Trees
 from clickscore.operators.model import BoostingParams
-from clickscore.plans import features, runs, scoring
+from clickscore.plans import blocks, features, parsed_log, runs, scoring
+from clickscore.sources import log as log_source
 from clickscore.sources.tables import TableSet
+from examples.active_days import features_with_active_days
 
 # Few rounds keep the test quick; the job defaults stay at 800.
 QUICK = BoostingParams(rounds=10, min_child_weight=2.0)
@@ -35,11 +39,65 @@ def test_feature_table_layout_and_store(spark, sf0001):
     assert len(rows) == jobs.load_labels(spark, sf0001).count()
     assert all(len(r["profile"]) == 30 and len(r["avg_vec"]) == 5 and len(r["pca"]) == 60 for r in rows)
     assert all(v is not None and math.isfinite(v) for r in rows for v in r["pca"] + r["avg_vec"])
-    assert len(features.kinds_from_schema(table)) == 102
+    assert len(blocks.kinds_from_schema(table)) == 102
     again = features.feature_store(spark, TableSet(sf0001))
     assert again.inputFiles() == table.inputFiles()
 
 
+def test_a_block_of_ones_own_joins_the_table(spark, sf0001):
+    table = features_with_active_days(spark, sf0001)
+    assert blocks.kinds_from_schema(table)[-1] == ("active_days", "continuous")
+    assert table.where("active_days > user_click_times or (active_days = 0) <> (user_click_times = 0)").isEmpty()
+    standard = features.feature_store(spark, TableSet(sf0001))
+    same = ["USRID", "FLAG", "profile", "EVT_LBL_set_len", "next_time_mean", "avg_vec"]
+    assert sorted(table.select(same).collect()) == sorted(standard.select(same).collect())
+
+
+def test_a_faulty_block_is_named(spark, sf0001):
+    inputs = features.FeatureInputs(spark, TableSet(sf0001))
+    kinds = {"extra": "continuous"}
+    rows = inputs.spine.select("USRID", F.lit(1).alias("extra"))
+    missing = blocks.Block("few", lambda _: rows.where("USRID % 2 = 0"), kinds)
+    with pytest.raises(Exception, match="few misses user"):
+        blocks.assemble((missing,), inputs).collect()
+    repeated = blocks.Block("twice", lambda _: rows.union(rows), kinds)
+    with pytest.raises(Exception, match="twice repeats user"):
+        blocks.assemble((repeated,), inputs).collect()
+    whole = blocks.Block("whole", lambda _: rows, kinds)
+    with pytest.raises(ValueError, match="again uses column names a second time"):
+        blocks.assemble((whole, blocks.Block("again", lambda _: rows, kinds)), inputs)
+
+
+def test_quarantined_rows_are_stored_beside_the_events(spark, sf0001):
+    stored = parsed_log.stored_log(spark, TableSet(sf0001))
+    got = log_source.quarantine(stored.where("valid = 'false'")).collect()
+    assert sorted(map(str, got)) == sorted(map(str, jobs.event_time_quarantine(spark, sf0001).collect()))
+    assert parsed_log.stored_events(spark, TableSet(sf0001)).count() == jobs.load_log(spark, sf0001).count()
+
+
+def test_reasons_of_one_split(spark):
+    trees = Trees(np.array([[0]], np.int32), np.array([[0.5]]), np.array([[-0.2, 0.6]]))
+    frame = spark.createDataFrame([(i, 0, [float(i == 3), 7.0]) for i in range(4)], "USRID long, FLAG int, features array<double>")
+    got = {r["USRID"]: r for r in model.explain(trees, frame, frame).collect()}
+    assert got[0]["base"] == pytest.approx(0)
+    assert got[0]["contributions"] == pytest.approx([-0.2, 0]) and got[3]["contributions"] == pytest.approx([0.6, 0])
+
+
+def test_reasons_add_up_to_the_prediction(spark, sf0001):
+    table = features.feature_store(spark, TableSet(sf0001))
+    rows = scoring.prediction_reasons(table, QUICK).collect()
+    assert len(rows) == table.where("FLAG = -1").count()
+    for r in rows:
+        assert math.log(r["RST"] / (1 - r["RST"])) == pytest.approx(r["base"] + sum(r["contributions"]), abs=1e-9)
+
+
+def test_feature_drift_covers_every_feature(spark, sf0001):
+    table = features.feature_store(spark, TableSet(sf0001))
+    rows = scoring.feature_drift(table).collect()
+    assert [(r["feature"], r["kind"]) for r in rows] == blocks.kinds_from_schema(table)
+    assert all(0 <= r["drift"] <= 1 for r in rows)
+
+
 def test_token_embeddings_cover_every_token(spark, sf0001):
     vecs = jobs.token_embeddings(spark, sf0001).collect()
     words = {r["word"] for r in vecs}

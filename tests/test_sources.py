@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickscore import jobs
 from clickscore.functions.time import parse_event_time
+from clickscore.plans import text_export
 from clickscore.sources.tables import LOG_SCHEMA, read_tsv, write_tsv
 from tests.fixtures import LABELS, LOG_TRAIN, _log_table, write_golden
 
@@ -107,3 +108,13 @@ def test_bad_flag_is_reported(spark, tmp_path):
 def test_profile_duplicates_on_odd_rows(spark, odd):
     dups = jobs.profile_duplicate_check(spark, odd).collect()
     assert dups and all(r["copies"] >= 2 and r["conflicting"] is False for r in dups)
+
+
+def test_text_copies_keep_row_order(spark, tmp_path):
+    rows = [(f"row {i}", i) for i in range(500)]
+    table = spark.createDataFrame(rows[::-1], "name string, seq long").repartition(5)
+    got = text_export.tsv_round_trip(spark, table, "seq", str(tmp_path / "text"))
+    assert sorted(r["name"] for r in got.collect()) == sorted(name for name, _ in rows)
+    files = sorted((tmp_path / "text" / "reordered").glob("part-*"))
+    assert len(files) > 1
+    assert [line for f in files for line in f.read_text().splitlines()[1:]] == [name for name, _ in rows]
