@@ -431,7 +431,7 @@ def _state_key(spark: SparkSession, data_dir: str, kind: str) -> str:
 
 def activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity stored from train_log, then test_log merged in by USRID as a later batch."""
-    root = work_path(spark, "activity-upsert", _state_key(spark, data_dir, "activity-upsert"))
+    root = work_path(spark, "activity-upsert", _state_key(spark, data_dir, "activity-parts"))
     return upsert.activity_upsert(spark, _tables(data_dir), root)
 
 
@@ -443,5 +443,5 @@ def streaming_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user activity features maintained over the log read as a stream."""
-    state = work_path(spark, "streams", _state_key(spark, data_dir, "activity"))
+    state = work_path(spark, "streams", _state_key(spark, data_dir, "activity-parts"))
     return stream_activity.maintain_activity(spark, _tables(data_dir), _spine(spark, data_dir), state)

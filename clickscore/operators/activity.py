@@ -47,15 +47,32 @@ def _seconds(events: DataFrame) -> DataFrame:
     return events.withColumn("_t", F.unix_seconds(F.col("OCC_TIM")))
 
 
-def _per_second(events: DataFrame, span: int) -> DataFrame:
-    """One row per user and second with events, and ``_next``: the user's next such second in the same span."""
-    day = F.floor(F.col("_t") / span).alias("_day")
-    seconds = _seconds(events).groupBy(KEY, day, "_t").agg(
+def per_second(events: DataFrame) -> DataFrame:
+    """One row per user and second with events: their number, first and last arrival and first touch type.
+
+    Such rows of separate parts of a log can be kept and merged (``merge_seconds``).
+    """
+    return _seconds(events).groupBy(KEY, "_t").agg(
         F.count("*").alias("_rows"),
         F.min("seq").alias("_touch_seq"),
         F.min_by("TCH_TYP", "seq").alias("_touch"),
         F.max("seq").alias("_last_seq"),
     )
+
+
+def merge_seconds(parts: DataFrame) -> DataFrame:
+    """``per_second`` of a whole log from the rows of its parts."""
+    return parts.groupBy(KEY, "_t").agg(
+        F.sum("_rows").alias("_rows"),
+        F.min("_touch_seq").alias("_touch_seq"),
+        F.min_by("_touch", "_touch_seq").alias("_touch"),
+        F.max("_last_seq").alias("_last_seq"),
+    )
+
+
+def _with_next(seconds: DataFrame, span: int) -> DataFrame:
+    """``seconds`` with their ``_day`` and ``_next``: the user's next second with events in the same span."""
+    seconds = seconds.withColumn("_day", F.floor(F.col("_t") / span))
     return seconds.withColumn("_next", F.lead("_t").over(Window.partitionBy(KEY, "_day").orderBy("_t")))
 
 
@@ -65,7 +82,7 @@ def event_gaps(events: DataFrame, span: int = DAY) -> DataFrame:
     Null for the user's last event, 0 for equal times: of the events in one
     second, only the last to arrive has a gap to the next second.
     """
-    seconds = _per_second(events, span)
+    seconds = _with_next(per_second(events), span)
     starts = seconds.groupBy(KEY, "_day").agg(F.min("_t").alias("_start"))
     following = starts.select(KEY, "_day", F.lead("_start").over(Window.partitionBy(KEY).orderBy("_day")).alias("_start"))
     after = seconds.join(following, [KEY, "_day"], "left").select(
@@ -76,11 +93,11 @@ def event_gaps(events: DataFrame, span: int = DAY) -> DataFrame:
     return out.select(KEY, "EVT_LBL", "OCC_TIM", "TCH_TYP", gap.alias("next_gap"))
 
 
-def _per_day(events: DataFrame, span: int) -> DataFrame:
+def _per_day(seconds: DataFrame, span: int) -> DataFrame:
     """One row per user and day with events; ``_across`` is the gap from the user's day before."""
     gap = F.col("_next") - F.col("_t")
     repeated = F.when(F.col("_rows") > 1, F.lit(0).cast("long"))
-    days = _per_second(events, span).groupBy(KEY, "_day").agg(
+    days = _with_next(seconds, span).groupBy(KEY, "_day").agg(
         F.sum("_rows").alias("_rows"),
         F.min("_t").alias("_first"),
         F.max("_t").alias("_last"),
@@ -125,7 +142,7 @@ def _statistics() -> list[Column]:
 
 def per_user_activity(events: DataFrame, span: int = DAY) -> DataFrame:
     """Gap statistics, first touch and clicks for every user with valid rows (no spine)."""
-    return _per_day(events, span).groupBy(KEY).agg(*_day_totals()).select(KEY, *_statistics())
+    return _per_day(per_second(events), span).groupBy(KEY).agg(*_day_totals()).select(KEY, *_statistics())
 
 
 def activity_history(events: DataFrame, spine: DataFrame) -> DataFrame:
@@ -137,16 +154,20 @@ def activity_history(events: DataFrame, spine: DataFrame) -> DataFrame:
     day = F.floor(F.col("_t") / DAY).alias("_day")
     new_labels = _seconds(first_seen).groupBy(KEY, day).agg(F.count("*").alias("_labels"))
     until = Window.partitionBy(KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = _per_day(events, DAY).join(new_labels, [KEY, "_day"], "left").join(spine.select(KEY), KEY)
+    days = _per_day(per_second(events), DAY).join(new_labels, [KEY, "_day"], "left").join(spine.select(KEY), KEY)
     labels = F.coalesce(F.sum("_labels").over(until), F.lit(0)).alias("EVT_LBL_set_len")
     totals = days.select(KEY, "_day", labels, *_day_totals(lambda total: total.over(until)))
     return totals.select(KEY, F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), "EVT_LBL_set_len", *_statistics())
 
 
+def user_labels(events: DataFrame) -> DataFrame:
+    """Every user's distinct non-null labels."""
+    return events.where(F.col("EVT_LBL").isNotNull()).select(KEY, "EVT_LBL").distinct()
+
+
 def distinct_label_counts(events: DataFrame) -> DataFrame:
     """USRID and EVT_LBL_set_len for users with at least one non-null label."""
-    labels = events.where(F.col("EVT_LBL").isNotNull()).select(KEY, "EVT_LBL").distinct()
-    return labels.groupBy(KEY).agg(F.count("*").alias("EVT_LBL_set_len"))
+    return user_labels(events).groupBy(KEY).agg(F.count("*").alias("EVT_LBL_set_len"))
 
 
 def _on_spine(spine: DataFrame, block: DataFrame, fill: dict) -> DataFrame:
@@ -155,8 +176,15 @@ def _on_spine(spine: DataFrame, block: DataFrame, fill: dict) -> DataFrame:
 
 def user_activity(events: DataFrame, spine: DataFrame, span: int = DAY) -> DataFrame:
     """The seven activity columns for every spine user."""
+    return activity_of(per_second(events), user_labels(events), spine, span)
+
+
+def activity_of(seconds: DataFrame, labels: DataFrame, spine: DataFrame, span: int = DAY) -> DataFrame:
+    """``user_activity`` from a log's ``per_second`` rows and ``user_labels``."""
     # Aggregate first, then join: per-user rows are small and never skewed.
-    out = spine.select(KEY).join(distinct_label_counts(events), KEY, "left").join(per_user_activity(events, span), KEY, "left")
+    kinds = labels.groupBy(KEY).agg(F.count("*").alias("EVT_LBL_set_len"))
+    users = _per_day(seconds, span).groupBy(KEY).agg(*_day_totals()).select(KEY, *_statistics())
+    out = spine.select(KEY).join(kinds, KEY, "left").join(users, KEY, "left")
     out = out.fillna(0, subset=["EVT_LBL_set_len", "TCH_TYP", "user_click_times"]).fillna(0.0, subset=list(GAP_COLUMNS))
     return out.select(KEY, *ACTIVITY_COLUMNS)
 

@@ -1,12 +1,12 @@
 """Keeping a stored per-user activity table current as log batches arrive.
 
-The store keeps the activity table and the event history it was computed
-from. Merging a new batch recomputes only the users with rows in it, from
-their whole history plus the batch (so gaps across the batch boundary and
-late rows are placed by time, and first touch stays the first row by
-arrival), and replaces exactly those users' rows. The list of applied batches
-(by input fingerprint) is part of each stored version, so applying a batch a
-second time changes nothing.
+The store keeps the activity table and, per batch, its rows counted per user and
+second and its users' labels: at most a row per second for even the most active
+user. Merging a new batch recomputes only the users with rows in it from those
+parts, so gaps across the batch boundary and late rows are placed by time and
+first touch stays the first row by arrival, and replaces exactly those users'
+rows. The list of applied batches (by input fingerprint) is part of each stored
+version, so applying a batch a second time changes nothing.
 """
 
 from __future__ import annotations
@@ -39,19 +39,22 @@ def apply_batch(
     applied = json.loads(manifest["applied"]) if manifest is not None else []
     if batch_key in applied:
         return spark.read.parquet(f"{root}/{TABLE}/{manifest['build']}/data")
-    events_path = f"{root}/events/batch={batch_key}"
-    batch.write.mode("overwrite").parquet(events_path)
-    new = spark.read.parquet(events_path)
-    touched = new.select(KEY).distinct()
-    history_paths = [f"{root}/events/batch={k}" for k in applied] + [events_path]
-    history = spark.read.parquet(*history_paths).join(touched, KEY, "left_semi")
-    refreshed = activity.user_activity(history, spine.join(touched, KEY, "left_semi"))
+    activity.per_second(batch).write.mode("overwrite").parquet(f"{root}/seconds/batch={batch_key}")
+    activity.user_labels(batch).write.mode("overwrite").parquet(f"{root}/labels/batch={batch_key}")
+
+    def parts(kind: str, *keys: str) -> DataFrame:
+        return spark.read.parquet(*(f"{root}/{kind}/batch={key}" for key in keys))
+
+    touched = parts("seconds", batch_key).select(KEY).distinct()
+    seconds = activity.merge_seconds(parts("seconds", *applied, batch_key).join(touched, KEY, "left_semi"))
+    labels = parts("labels", *applied, batch_key).join(touched, KEY, "left_semi").distinct()
+    refreshed = activity.activity_of(seconds, labels, spine.join(touched, KEY, "left_semi"))
     if manifest is not None:
         stored = spark.read.parquet(f"{root}/{TABLE}/{manifest['build']}/data")
         merged = stored.join(touched, KEY, "left_anti").unionByName(refreshed)
     else:
         idle = spine.select(KEY).join(touched, KEY, "left_anti")
-        zeros = activity.user_activity(history.limit(0), idle)
+        zeros = activity.activity_of(seconds.where("false"), labels.where("false"), idle)
         merged = zeros.unionByName(refreshed)
     path = stores.write_build(spark, merged, root, TABLE, extra={"applied": json.dumps(applied + [batch_key])})
     return spark.read.parquet(path)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
 from clickscore import jobs
 from clickscore.sources import store as stores
 from clickscore.sources.tables import TableSet
 from clickscore.streaming import activity as stream_activity
+from clickscore.streaming import log_stream
 from clickscore.streaming import token_counts as stream_counts
 from tests.conftest import assert_same_rows
-from tests.fixtures import write_golden
+from tests.fixtures import LOG_TRAIN, _log_table, write_golden
 
 
 def test_incomplete_build_is_never_accepted(spark, tmp_path):
@@ -50,3 +56,32 @@ def test_streams_match_batch_and_survive_restart(spark, tmp_path):
     act = stream_activity.maintain_activity(spark, tables, spine, f"{state}/activity")
     want = [tuple(r) for r in jobs.user_activity(spark, folder).collect()]
     assert_same_rows([tuple(r) for r in act.collect()], want, act.columns)
+
+
+def test_stream_takes_late_files_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    folder = write_golden(str(tmp_path / "in"))
+    log = tmp_path / "in" / "train_log.parquet"
+    log.rename(tmp_path / "whole.parquet")
+    log.mkdir()
+    # The later rows arrive first: arrival order is that of the file names.
+    pq.write_table(_log_table(LOG_TRAIN[5:]), log / "c.parquet")
+    pq.write_table(_log_table(LOG_TRAIN[2:5]), log / "b.parquet")
+    os.utime(log / "c.parquet", (1_000_000_000, 1_000_000_000))
+    state, spine, tables = str(tmp_path / "state"), jobs.load_labels(spark, folder), TableSet(folder)
+    write = log_stream.write_batch
+
+    def stop_in_second_batch(df, root, batch_id):
+        if batch_id == 1 and root.endswith("labels"):
+            raise RuntimeError("stopped for the test")
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(log_stream, "write_batch", stop_in_second_batch)
+    with pytest.raises(Exception, match="stopped for the test"):
+        stream_activity.maintain_activity(spark, tables, spine, state)
+    monkeypatch.setattr(log_stream, "write_batch", write)
+    for late in (False, True):
+        if late:
+            pq.write_table(_log_table(LOG_TRAIN[:2]), log / "a.parquet")
+        got = stream_activity.maintain_activity(spark, tables, spine, state)
+        want = [tuple(r) for r in jobs.user_activity(spark, folder).collect()]
+        assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
