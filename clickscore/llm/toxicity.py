@@ -140,21 +140,28 @@ def train(texts: list[str | None], labels: np.ndarray, importance: np.ndarray, s
     return Model(vectors @ weights, bias)
 
 
-def score_text(text: str | None, model: Model, known: dict[str, float]) -> float:
+class WordWeights(dict):
+    """Mean n-gram weight by word, worked out when a word is first met; forgets all words once it holds too many."""
+
+    def __init__(self, model: Model):
+        super().__init__()
+        self.weights, self.bias = model.weights.tolist(), model.bias
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        found = grams(word)
+        value = self[word] = sum(map(self.weights.__getitem__, found)) / len(found)
+        return value
+
+
+def score_text(text: str | None, known: WordWeights) -> float:
     """Probability that a text is toxic, by its highest window."""
-    weights = model.weights
     words = words_of(text)
-    values = np.empty(len(words))
-    for i, word in enumerate(words):
-        value = known.get(word)
-        if value is None:
-            if len(known) >= CACHE_WORDS:
-                known.clear()
-            value = known[word] = float(weights[grams(word)].mean())
-        values[i] = value
+    values = np.fromiter(map(known.__getitem__, words), float, len(words))
     starts = np.arange(0, len(words), WINDOW)
     window = np.add.reduceat(values, starts) / np.diff(np.append(starts, len(words)))
-    return float(1 / (1 + np.exp(-np.clip(window.max() + model.bias, -50, 50))))
+    return float(1 / (1 + np.exp(-np.clip(window.max() + known.bias, -50, 50))))
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -199,9 +206,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1 from 0.5) for every document; a null text counts as empty."""
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        known = WordWeights(model)
         for batch in batches:
-            scores = pa.array([score_text(text.as_py(), model, known) for text in batch.column(2)], pa.float64())
+            scores = pa.array([score_text(text.as_py(), known) for text in batch.column(2)], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), scores], names=["doc_id", "held_out", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long"), held_out(F.col("doc_id")).alias("held_out"), F.col("text").cast("string"))
@@ -213,9 +220,9 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs`` whose text scores below 0.5, unchanged."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        known = WordWeights(model)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            yield batch.filter(pa.array([score_text(text.as_py(), model, known) < 0.5 for text in texts], pa.bool_()))
+            yield batch.filter(pa.array([score_text(text.as_py(), known) < 0.5 for text in texts], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
