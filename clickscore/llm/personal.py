@@ -79,7 +79,7 @@ KINDS = (
         r"\+[0-9][ ().0-9-]+[0-9]",
         "[0-9]{3}[ -][0-9]{3}",
         r"(?<![0-9+.-])(?:\([0-9]{2,5}\) ?|0[0-9]{2,4}[ /-])[0-9]{3,4}[ -][0-9]{3,5}(?![0-9.-])",
-        r"^\+?(?:1|7|[2-6][0-9]|8[1246]|9[0-58])|^\(?0",
+        r"^\+?(?:1|7|[2-6][0-9]|8[1246]|9[0-58])|^0|^\(",
         r"(?i)phone|tel|call|fax|mobile|telefon|llam|appel",
     ),
 )
@@ -113,29 +113,36 @@ def valid(kind: str, value: Column) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Array of (start, end, value, before) for a pattern's matches; positions are code points, ``before`` is what precedes."""
+    """Array of (start, end, value, before) for a pattern's matches; positions are code points, ``before`` is the text that precedes, earlier matches included."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
+    def last(*parts: Column) -> Column:
+        return F.substring(F.concat(*parts), -CONTEXT_CHARS, CONTEXT_CHARS)
+
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        before = F.substring(pair["gap"], -CONTEXT_CHARS, CONTEXT_CHARS)
+        before = last(state["tail"], pair["gap"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        tail = last(state["tail"], pair["gap"], pair["value"])
+        return F.struct(end.alias("at"), tail.alias("tail"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("spans")), add, lambda state: state["spans"])
 
 
 def candidates(text: Column, number: int, kind: Kind) -> Column:
-    """Candidate spans of a kind with their features; ``base`` marks those that the exact pattern settles."""
+    """Candidate spans of a kind with their features; ``base`` marks those that the exact pattern settles.
+
+    The pattern labeler votes for what either pattern finds, unless an exact find is not valid.
+    """
 
     def judge(exact: bool):
         def span(x: Column) -> Column:
             settled = valid(kind.name, x["value"]) if exact else F.lit(False)
             form = [F.length(digits(x["value"])).between(8, 19), x["value"].rlike("[ ().-]")]
-            features = [settled, x["value"].rlike(kind.known), x["before"].rlike(kind.context), *form]
+            features = [settled if exact else F.lit(True), x["value"].rlike(kind.known), x["before"].rlike(kind.context), *form]
             votes = F.array(*(f.cast("int") for f in features))
             return F.struct(F.lit(number).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), settled.alias("base"), votes.alias("votes"))
 
@@ -170,15 +177,22 @@ def reliabilities(found: DataFrame) -> DataFrame:
     """Per kind, the fitted classifier (prior, yes, no): how often each feature holds for real and for false spans.
 
     The candidates are first counted by their votes, of which there are at most
-    32 combinations a kind. The rounds use the labelers' votes only; the last
-    step fits all features to the probabilities found.
+    48 combinations a kind, settled or not. Where the answer is known the fit holds
+    to it: settled spans are examples of real ones, and candidates that most
+    labelers reject are examples of false ones. The rounds use the labelers' votes
+    only; the last step fits all features to the probabilities found.
     """
-    spans = found.select(F.explode("found").alias("span")).select("span.kind", "span.votes")
-    counts = spans.groupBy("kind", "votes").agg(F.count("*").cast("double").alias("n"))
-    patterns = counts.groupBy("kind").agg(F.array_sort(F.collect_list(F.struct("votes", "n"))).alias("patterns"))
+    spans = found.select(F.explode("found").alias("span")).select("span.kind", "span.base", "span.votes")
+    counts = spans.groupBy("kind", "base", "votes").agg(F.count("*").cast("double").alias("n"))
+    patterns = counts.groupBy("kind").agg(F.array_sort(F.collect_list(F.struct("base", "votes", "n"))).alias("patterns"))
 
     def fit(model: Column, features: int) -> Column:
-        weighed = F.transform("patterns", lambda p: F.struct(p["votes"].alias("votes"), (p["n"] * chance(p, model, LABELERS)).alias("yes"), p["n"].alias("n")))
+        def weigh(p: Column) -> Column:
+            votes = sum((p["votes"][j] for j in range(1, LABELERS)), p["votes"][0])
+            real = F.when(p["base"], 1.0).when(votes < 2, 0.0).otherwise(chance(p, model, LABELERS))
+            return F.struct(p["votes"].alias("votes"), (p["n"] * real).alias("yes"), p["n"].alias("n"))
+
+        weighed = F.transform("patterns", weigh)
 
         def total(value) -> Column:
             return F.aggregate(weighed, F.lit(0.0), lambda s, p: s + value(p))
@@ -201,8 +215,7 @@ def reliabilities(found: DataFrame) -> DataFrame:
 def accept(found: Column, model: list[Row]) -> Column:
     """The settled spans and accepted additions, by kind and start.
 
-    An addition needs two labelers' votes and the classifier's approval, and never
-    overlaps a settled span.
+    An addition needs the classifier's approval and never overlaps a settled span.
     """
     weights = {i: [-1.0] + [0.0] * 2 * FEATURES for i in range(len(KINDS))}
     for row in model:
@@ -216,8 +229,7 @@ def accept(found: Column, model: list[Row]) -> Column:
         own = table[span["kind"]]
         score = reduce(lambda total, j: total + own[span["votes"][j] + (1 + 2 * j)], range(FEATURES), own[0])
         clash = F.exists(found, lambda other: other["base"] & (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        votes = sum((span["votes"][j] for j in range(1, LABELERS)), span["votes"][0])
-        return span["base"] | ((score > 0) & (votes >= 2) & ~clash)
+        return span["base"] | ((score > 0) & ~clash)
 
     plain = F.transform(F.filter(found, keep), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["base"].alias("base")))
     return F.array_sort(plain)

@@ -140,6 +140,12 @@ def test_personal_data_and_redaction(spark):
     assert clean[2]["text"] is None and clean[1]["kind"] == "x"
 
 
+def test_phone_numbers_without_country_code(spark):
+    texts = ["call (555) 123-4567", "Tel. 030 123-4567 or 030 765-4321", "lot (212) 555-0188", "rows 12 345 and 4111 1111 1111 1112"]
+    clean = [r["text"] for r in sorted(personal.redact(docs(spark, list(enumerate(texts)))).collect())]
+    assert clean == ["call [PHONE]", "Tel. [PHONE] or [PHONE]", "lot [PHONE]", texts[3]]
+
+
 def test_license_phrases_and_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any (edited) person obtaining a copy of this software"
     rows = docs(spark, [(1, "CC-BY x All rights reserved; cc by"), (2, notice), (3, None), (4, "general public. license"), (5, "rights reserved")])
