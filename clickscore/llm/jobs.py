@@ -51,9 +51,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's weight and keeping probability in a mix that is more even than the corpus."""
+    """Every document's weight, keeping probability and copies in a mix that is more even than the corpus."""
     mixed = mixing.mix(read_table(spark, folder, "documents"))
-    return mixed.select("doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "weight", "probability", "sampled")
+    return mixed.select("doc.doc_id", "doc.source", "doc.lang", "topic", "tokens", "weight", "probability", "sampled", "copies")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

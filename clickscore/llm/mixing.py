@@ -50,14 +50,16 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, eve
     """Weigh and sample documents so that the mix comes close to its targets (see ``rake``).
 
     Documents are counted in tokens of four bytes per cell of source, language and
-    topic (the form of the text). A cell's documents are kept with probability
-    ``rate`` times its target share over its present share, at most 1, so cells
-    that would have to grow are kept whole. The choice depends on the doc_id alone
-    and repeats. Null sources and languages are values of their own; a null text
-    counts as empty, and every document has at least one token.
+    topic (the form of the text). A cell's documents are wanted ``rate`` times its
+    target share over its present share: where that is below 1 it is the probability
+    of keeping a document; where it is above, documents repeat, as often as its whole
+    part says and once more with the rest as probability. The choice depends on the
+    doc_id alone and repeats. Null sources and languages are values of their own; a
+    null text counts as empty, and every document has at least one token.
 
     Returns ``doc`` (the row as it was), topic, tokens, weight (its cell's share of
-    the mix), probability and sampled.
+    the mix), probability (of being in the sample), sampled, and copies: how often
+    the sample holds the document.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     tokens = F.greatest(F.ceil(F.octet_length(text) / 4), F.lit(1)).cast("long")
@@ -66,8 +68,17 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, eve
     cells = written(rake(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), targets, evenness), "mix-cells")
     total = cells.agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight")).first()
     share = (F.col("weight") / F.lit(float(total["weight"] or 1))).alias("weight")
-    kept = F.least(F.lit(1.0), rate * share / (F.col("tokens") / F.lit(float(total["tokens"] or 1)))).alias("probability")
-    cells = cells.select(*(F.col(d).alias(f"cell_{d}") for d in DIMENSIONS), share, kept)
+    wanted = (rate * share / (F.col("tokens") / F.lit(float(total["tokens"] or 1)))).alias("wanted")
+    cells = cells.select(*(F.col(d).alias(f"cell_{d}") for d in DIMENSIONS), share, wanted)
     same = reduce(lambda a, b: a & b, (F.col(d).eqNullSafe(F.col(f"cell_{d}")) for d in DIMENSIONS))
     place = F.pmod(F.xxhash64(F.col("doc.doc_id"), F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    return rows.join(cells, same).select("doc", "topic", "tokens", "weight", "probability", (place < F.col("probability")).alias("sampled"))
+    whole = F.floor("wanted")
+    copies = whole + (place < F.col("wanted") - whole).cast("long")
+    probability = F.least(F.lit(1.0), F.col("wanted")).alias("probability")
+    return rows.join(cells, same).select("doc", "topic", "tokens", "weight", probability, (copies > 0).alias("sampled"), copies.alias("copies"))
+
+
+def sample(mixed: DataFrame) -> DataFrame:
+    """The documents of a mix as they were, each as often as its ``copies`` say."""
+    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+    return mixed.where("sampled").select("doc", times.alias("copy")).select("doc.*")

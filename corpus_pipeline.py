@@ -33,8 +33,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents so that no source, language or form of text dominates."""
-    return mixing.mix(docs).where("sampled").select("doc.*")
+    """Sample documents so that no source, language or form of text dominates; those of rare ones can repeat."""
+    return mixing.sample(mixing.mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -164,6 +164,13 @@ def test_mix_meets_given_targets(spark):
     assert mixing.mix(rows.limit(0)).count() == 0
 
 
+def test_sampled_documents_meet_targets_that_need_growth(spark):
+    rows = spark.createDataFrame([(i, "word " * 20, "en", "s1" if i % 10 == 0 else "s0", "x", 0.5) for i in range(3000)], DOCS)
+    mixed = mixing.mix(rows, {"source": {"s0": 0.5, "s1": 0.5}}, evenness=0)
+    sources = [r["source"] for r in mixing.sample(mixed).collect()]
+    assert sources.count("s1") / len(sources) == pytest.approx(0.5, abs=0.03) and len(sources) == pytest.approx(3000, rel=0.05)
+
+
 def test_toxicity_on_held_out_misspellings(spark):
     random = np.random.default_rng(5)
     words = ["lamp", "river", "stone", "green", "cloud", "paper", "table", "window"]
