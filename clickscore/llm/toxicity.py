@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 BUCKETS, DIMENSIONS, WINDOW = 1 << 17, 16, 8
 GRAMS = (3, 4, 5)
 EDGES = re.compile(r"^\W+|\W+$")
-#: Bounds of the fitted sample: rows of each label, and characters of a text.
-SAMPLE_ROWS, SAMPLE_CHARS = 3000, 10_000
+#: Bounds of the fitted sample: rows of each label, and characters of all texts together.
+SAMPLE_ROWS, SAMPLE_CHARS = 3000, 60_000_000
 #: Rounds in all, those that use every window, and those between two choices of the highest window.
 ROUNDS, SOFT_ROUNDS, CHOICE_ROUNDS = 120, 40, 5
 RATE, DECAY = 0.2, 1e-5
@@ -169,13 +169,27 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
+def first_rows(batches: Iterator[pa.RecordBatch], chars: int) -> list[tuple]:
+    """Rows (doc_id, toxic, text) in the order given, until their texts have ``chars`` characters and both labels are met."""
+    rows, size, met = [], 0, set()
+    for batch in batches:
+        for row in zip(*batch.columns, strict=True):
+            if size >= chars and len(met) == 2:
+                break
+            rows.append(tuple(value.as_py() for value in row))
+            size += len(rows[-1][2] or "")
+            met.add(rows[-1][1])
+    return rows
+
+
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> Model:
     """Fit on labelled documents that are not held out.
 
-    At most about ``rows`` documents of each label are used, chosen by a hash of
-    their id, with texts of up to ``chars`` characters; importance weights restore
-    the labels' true shares. The sample is chosen before any text is read, and one
-    task fits the model. Without both labels every score is the same: about 1 if
+    At most about ``rows`` documents of each label are used, of every length and
+    chosen by a hash of their id; importance weights restore the labels' true
+    shares. The sample is chosen before any text is read, and one task fits the
+    model. Where the texts have more than ``chars`` characters together, that task
+    uses fewer documents, the same share of each label, rather than shorter ones. Without both labels every score is the same: about 1 if
     all are toxic, else about 0.
     """
     known = labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
@@ -184,11 +198,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int
     count = [found.get(0, 0), found.get(1, 0)]
     place = F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("toxic") == 1, rows / max(1, count[1])).otherwise(rows / max(1, count[0]))
-    texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).where(F.coalesce(F.length("text"), F.lit(0)) <= chars)
-    chosen = texts.join(F.broadcast(known.where(place < share)), F.col("doc_id") == F.col("label_id")).select("doc_id", "toxic", "text")
+    known = known.withColumn("place", place / share).where("place < 1")
+    texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text"))
+    chosen = texts.join(F.broadcast(known), F.col("doc_id") == F.col("label_id")).select("doc_id", "toxic", "text", "place")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = sorted((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)), key=lambda r: r[:2])
+        sample = sorted(first_rows(batches, chars), key=lambda r: r[:2])
         toxic = np.array([r[1] for r in sample], np.int64)
         have = np.bincount(toxic, minlength=2)
         if have.all():
@@ -198,7 +213,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int
             model = Model(np.zeros(BUCKETS), 50.0 if have[1] else -50.0)
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
-    fitted = chosen.repartition(1).mapInArrow(learn, "weights binary, bias double").collect()
+    fitted = chosen.repartition(1).sortWithinPartitions("place", "doc_id").drop("place").mapInArrow(learn, "weights binary, bias double").collect()
     return Model(np.frombuffer(fitted[0]["weights"]), fitted[0]["bias"]) if fitted else Model(np.zeros(BUCKETS), -50.0)
 
 

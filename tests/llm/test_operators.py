@@ -188,3 +188,13 @@ def test_toxicity_on_held_out_misspellings(spark):
     assert np.mean([got[i]["predicted"] == (i % 4 == 0) for i in held]) > 0.97
     assert toxicity.without_toxic(rows, model).count() == sum(r["predicted"] == 0 for r in got.values())
     assert all(r["predicted"] == 0 for r in toxicity.score(rows, toxicity.fit(rows, known.limit(0))).collect())
+
+
+@pytest.mark.parametrize("chars", [toxicity.SAMPLE_CHARS, 400_000])
+def test_toxicity_learns_from_long_texts(spark, chars):
+    random = np.random.default_rng(6)
+    words = ["lamp", "river", "stone", "green", "cloud", "paper", "table", "window"]
+    texts = [(i, " ".join(["blockhead"] * (i % 2) + random.choice(words, 30 if i % 2 else 2500).tolist())) for i in range(120)]
+    rows, known = docs(spark, texts), spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, toxic int")
+    got = toxicity.score(rows, toxicity.fit(rows, known, chars=chars)).collect()
+    assert np.mean([r["predicted"] == r["doc_id"] % 2 for r in got]) > 0.95
