@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -37,23 +38,47 @@ ASIDE_WORDS = frozenset(
 )
 #: The same for what stands outside an article only: an article's own header holds its title.
 HEADER_TAGS, HEADER_WORDS = frozenset(("header",)), frozenset("header masthead banner".split())
+#: Words that may stand beside those in a name, as in site-footer or related-posts; no-sidebar and category-social mean something else.
+PLACE_WORDS = frozenset(
+    "site page main global top bottom left right primary secondary area bar list box container wrapper wrap section block widget "
+    "inner outer link links button buttons icons form post posts entry body".split()
+)
+#: Elements whose names never make them asides, and names of what can be longer than the article it belongs to.
+CONTENT_TAGS = frozenset("html body main article".split())
+COMMENT_WORDS = frozenset("comment comments respond replies disqus".split())
+
+
+@lru_cache(1 << 16)
+def words_of(name: str) -> frozenset[str]:
+    """The words of a class, id or role, if all of them are known; else none."""
+    words = frozenset(w for w in re.split(r"[^a-z0-9]+", name) if w and not w.isdigit())
+    return words if words <= ASIDE_WORDS | HEADER_WORDS | PLACE_WORDS else frozenset()
 
 
 class Element:
     """An element with its texts and child elements in order."""
 
-    __slots__ = ("tag", "parts", "aside", "holds_article", "in_article", "key")
+    __slots__ = ("tag", "parts", "aside", "holds_article", "in_article", "key", "comments", "size", "paragraphs")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parts, self.holds_article, self.key = tag, [], False, 0
         self.in_article = parent is not None and (parent.in_article or parent.tag in ARTICLES)
-        names = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", m[1].lower())} if attributes else ()
+        self.size, self.paragraphs = 0, tag == "p"
+        named = attributes and tag not in CONTENT_TAGS
+        names = {w for m in NAMES.finditer(attributes) for name in m[1].strip("\"'").lower().split() for w in words_of(name)} if named else ()
+        self.comments = not COMMENT_WORDS.isdisjoint(names)
         self.aside = tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(names)
         if not self.in_article:
             self.aside = self.aside or tag in HEADER_TAGS or not HEADER_WORDS.isdisjoint(names)
 
     def close(self) -> None:
-        """Hash the finished subtree from its tag, texts and children's hashes."""
+        """Hash the finished subtree from its tag, texts and children's hashes; measure its text outside links."""
+        for part in self.parts:
+            if isinstance(part, Element):
+                self.size += part.size
+                self.paragraphs = self.paragraphs or part.paragraphs
+            elif self.tag != "a" and not part.isspace():
+                self.size += len(part)
         text = "\0".join(p if isinstance(p, str) else str(p.key) for p in self.parts)
         self.key = xxhash.xxh64_intdigest(f"{self.tag}\0{text}".encode("utf-8", "surrogatepass")) >> 1 or 1
 
@@ -61,7 +86,7 @@ class Element:
 def parse(html: str) -> Element:
     """The element tree of a page; unclosed and stray tags are accepted as browsers accept them."""
     root = Element("html", "", None)
-    stack, at = [root], 0
+    stack, at, wrappers = [root], 0, []
 
     def close_to(depth: int) -> None:
         while len(stack) > depth:
@@ -95,7 +120,9 @@ def parse(html: str) -> Element:
                     break
         element = Element(tag, found[4], stack[-1])
         stack[-1].parts.append(element)
-        if tag in ARTICLES and not element.aside:
+        if element.aside and not element.comments and (tag == "form" or tag not in ASIDE_TAGS | HEADER_TAGS):
+            wrappers.append(element)
+        if tag in ARTICLES and not any(above.comments for above in stack):
             for above in stack:
                 above.holds_article = True
         if tag not in VOID:
@@ -103,6 +130,9 @@ def parse(html: str) -> Element:
     if at < len(html):
         stack[-1].parts.append(unescape(html[at:]))
     close_to(0)
+    for element in wrappers:  # what holds most of the page's text and paragraphs is no aside
+        if element.paragraphs and 2 * element.size > root.size:
+            element.aside = False
     return root
 
 

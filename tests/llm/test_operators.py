@@ -87,6 +87,23 @@ def test_page_text_without_templates_and_asides(spark):
     assert got[104]["text"] == "Own text 4" and got[200]["text"] == got[201]["text"] == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post category-social tag-newsletter">{}</article>',
+        '<body class="no-sidebar">{}</body>',
+        '<body class="sidebar">{}</body>',
+        "<form id=aspnetForm>{}</form>",
+        '<div class="sidebar-right">{}</div>',
+        '<article>{}</article><ol class="comment-list"><li><article class="comment-body"><p>no</article></ol>',
+        '<div class="site-footer"><p>no</div>{}',
+    ],
+)
+def test_names_and_wrappers_do_not_hide_the_main_text(page):
+    text = "<p>The first paragraph of the text.<p>The second one."
+    assert templates.main_text(templates.parse(page.format(text)), set()) == "The first paragraph of the text.\nThe second one."
+
+
 def test_archives_give_back_every_page(spark):
     rows = [(1, "u", "same"), (2, "u\n", "same"), (3, None, None), (4, "", "ü" * 5), (None, "u", "same"), (6, "u", "WARC/1.1\r\n\r\n" * 9)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
