@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.llm import licenses, mixing, packing, personal, simhash, templates, threshold, toxicity, vantage, warc
+from clickscore.llm import licenses, merkle, mixing, packing, personal, resampling, simhash, templates, threshold, token_files, toxicity, vantage, warc
 from clickscore.llm.storage import read_table
 
 
@@ -64,3 +64,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the quarter of the longer ones drawn by it."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=25, seed=7)
+
+
+def token_files_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as ids of the 49k word vocabulary and read back from the files by doc_id."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.store_and_read(read_table(spark, folder, "documents"), tokenizer, end_id=2, by_word=True)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash tree over all documents, checked against a copy of which every other document has lost its line breaks."""
+    even = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
+    copy = F.when(even, F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle.dataset_manifest(read_table(spark, folder, "documents"), {"text": copy})
