@@ -2,8 +2,9 @@
 
 Every 23-bit word lies within 3 bits of exactly one of the 4,096 codewords. The
 keys of a word are the indices of the codewords that it, or the word with any one
-bit flipped, decodes to: one or six. Two words at most 2 bits apart have a word
-in between that both reach by one flip, so they share a key.
+bit flipped, decodes to: one or six, its own first. Two words at most 2 bits apart
+have a word in between that both reach by one flip, so they share a key; of two
+words one bit apart, each has the other's own key.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def _near(width: int) -> np.ndarray:
     for bit in range(width):
         flip = np.array([1 << bit])
         reached.append(errors[np.arange(size) ^ syndrome(flip)[0]] ^ flip)
-    rows = [np.unique(row) for row in np.stack(reached, axis=1)]
+    rows = [np.array(list(dict.fromkeys(row))) for row in np.stack(reached, axis=1).tolist()]
     near = np.full((size, max(map(len, rows))), -1, np.int64)
     for row, found in zip(near, rows, strict=True):
         row[: len(found)] = found

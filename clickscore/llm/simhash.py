@@ -52,19 +52,23 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(compute, "doc_id long, print long")
 
 
-def segment_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(key, row) pairs such that fingerprints up to 5 bits apart share a key.
+def segment_keys(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """(key, row) pairs such that fingerprints up to ``distance`` (at most 5) bits apart share a key.
 
-    Of three segments with 5 errors or fewer in all, two have at most 2 errors
-    each, and such a segment shares a codeword index. A key joins the indices of
-    two segments.
+    A key joins codeword indices of two of the three segments. With 4 differing bits
+    or fewer, some two segments have at most 2 of them together: one is equal, or each
+    differs in one bit. Then one side's own index with any of the other's is enough.
+    With 5, each of the two can have 2, and every index meets every other.
     """
     bits = prints.view(np.uint64)
     found = [golay.keys(((bits >> np.uint64(low)) & np.uint64((1 << width) - 1)).astype(np.int64), width) for low, width in SEGMENTS]
     keys, rows = [], []
     for pair, (one, two) in enumerate(((0, 1), (0, 2), (1, 2))):
         a, b = found[one][:, :, None], found[two][:, None, :]
-        row, i, j = np.nonzero((a >= 0) & (b >= 0))
+        used = (a >= 0) & (b >= 0)
+        if distance <= 4:
+            used[:, 1:, 1:] = False
+        row, i, j = np.nonzero(used)
         keys.append((pair << 24) + (found[one][row, i] << 12) + found[two][row, j])
         rows.append(row)
     return np.concatenate(keys), np.concatenate(rows)
@@ -149,7 +153,7 @@ def links_between(prints: DataFrame, distance: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(0).to_numpy()
-            keys, rows = segment_keys(values)
+            keys, rows = segment_keys(values, distance)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values[rows])], names=["key", "print"])
 
     keyed = prints.select("print").mapInArrow(emit, "key long, print long")
@@ -174,6 +178,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataF
     whole text, repeats included; a shorter text is one shingle, and a text
     without words (or null) has fingerprint zero, linked like any other. Equal
     fingerprints are collapsed before any comparison. Works for distances up to 5.
+    Rows that repeat a doc_id are documents of their own; a null doc_id never names
+    a group unless all its documents lack one. An empty table gives no rows.
 
     Returns one row per document: doc_id, fingerprint (16 hex digits) and
     component_id, the smallest doc_id of its group.

@@ -20,6 +20,7 @@ import io
 import json
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -37,38 +38,36 @@ from clickscore.session import fresh_path
 
 #: Bytes of ids after which a task starts its next shard.
 SHARD_BYTES = 256 << 20
-#: Words whose ids a worker remembers, and words it encodes at a time.
+#: Words whose ids a worker remembers, and the longest of them.
 KNOWN_WORDS = 1 << 20
+KNOWN_LENGTH = 64
 SHARD = "place long, path string, first long, last long, tokens long"
 #: Documents returned at a time, and bytes read ahead of a document, since most readers go on with the next one.
 READ_ROWS = 10_000
 READ_AHEAD = 1 << 20
 
-#: Per tokenizer definition, the ids of words met so far; workers keep it from task to task.
-_known: dict[str, dict[str, bytes]] = {}
 
+class WordIds(dict):
+    """The ids (as bytes) of every word asked for, each encoded once."""
 
-def word_encoder(definition: str, kind: np.dtype) -> Callable[[str], bytes]:
-    """Text to ids (as bytes of ``kind``) for tokenizers that drop white space, word by word.
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
 
-    Such a tokenizer gives a text the ids of its words one after another, so every
-    different word is encoded only once.
-    """
-    tokenizer = Tokenizer.from_str(definition)
-    known = _known.setdefault(definition, {})
-
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list({word for word in words if word not in known})
-        if new:
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((word, np.array(ids.ids, kind).tobytes()) for word, ids in zip(new, found, strict=True))
-        return b"".join([known[word] for word in words])
-
-    return encode
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        if len(word) <= KNOWN_LENGTH:
+            self[word] = ids
+        return ids
+
+
+@cache  # a worker keeps the words it knows from task to task
+def word_encoder(definition: str, kind: np.dtype) -> Callable[[str], bytes]:
+    """Text to ids (as bytes of ``kind``) for tokenizers that drop white space and so encode a text word by word."""
+    known = WordIds(text_encoder(definition, kind))
+    return lambda text: b"".join([known[word] for word in text.replace("\n", " ").split(" ")])
 
 
 def text_encoder(definition: str, kind: np.dtype) -> Callable[[str], bytes]:
