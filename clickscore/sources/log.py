@@ -42,7 +42,7 @@ def _short_form(path: str) -> str:
     return _EMPTY_AUTHORITY.sub(r"\1:/", path)
 
 
-def _rank_files(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+def rank_files(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     """(_file, _file_rank) for several files in name order; None for a single file."""
     if len(paths) > _MAX_FILES:
         raise ValueError(f"a log table has {len(paths)} files; at most {_MAX_FILES} are supported")
@@ -52,7 +52,7 @@ def _rank_files(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     return spark.createDataFrame(rows, "_file string, _file_rank long")
 
 
-def _with_file_rank(df: DataFrame, ranks: DataFrame | None) -> DataFrame:
+def with_file_rank(df: DataFrame, ranks: DataFrame | None) -> DataFrame:
     if ranks is None:
         return df.withColumn("_file_rank", F.lit(0).cast("long"))
     # One row per input file: the driver already holds this listing to plan the scan.
@@ -74,7 +74,7 @@ def _parquet_source(spark: SparkSession, path: str, name: str) -> DataFrame:
         keep=("_file", "_row"),
     )
     # The file listing comes from the driver's file index: no pass over the data.
-    return _with_file_rank(df, _rank_files(spark, base.inputFiles()))
+    return with_file_rank(df, rank_files(spark, base.inputFiles()))
 
 
 def _tsv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
