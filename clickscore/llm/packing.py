@@ -32,6 +32,11 @@ def encoder(definition: str) -> Callable[[str], np.ndarray]:
     times as fast with equal ids; any other model runs as defined.
     """
     spec = json.loads(definition)
+    tokenizer = Tokenizer.from_str(definition)
+
+    def as_defined(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     model, before = spec["model"], spec.get("pre_tokenizer") or {}
     vocab = model.get("vocab")
     plain = model.get("type") == "BPE" and before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
@@ -46,9 +51,15 @@ def encoder(definition: str) -> Callable[[str], np.ndarray]:
             special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
             ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in special}
             fast = tiktoken.Encoding("defined", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-            return lambda text: fast.encode_to_numpy(text, allowed_special="all")
-    slow = Tokenizer.from_str(definition)
-    return lambda text: np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+            def merged(text: str) -> np.ndarray:
+                try:
+                    return fast.encode_to_numpy(text, allowed_special="all")
+                except ValueError:  # the engine gives up on white space of some hundred thousand characters
+                    return as_defined(text)
+
+            return merged
+    return as_defined
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:

@@ -51,8 +51,9 @@ KINDS = (
         "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
         r"[\[(]\s?[aA][tT]\s?[\])]",
-        r"(?i)\b[a-z0-9._%+-]{1,64}\s?[\[(]\s?at\s?[\])]\s?[a-z0-9-]{1,63}(?:\s?(?:\.|[\[(]\s?dot\s?[\])])\s?[a-z0-9-]{2,63}){1,4}",
-        r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
+        r"(?i)\b[a-z0-9._%+-]{1,64}\s?[\[(]\s?at\s?[\])]\s?[a-z0-9-]{1,63}(?:\s?(?:\.|[\[(]\s?dot\s?[\])])\s?[a-z0-9-]{2,63})++",
+        # Endings of domain names: two letters name a country, the others are the common general ones.
+        r"(?i)(?<![a-z0-9-])(?:[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|mobi|jobs|app|dev|blog|cloud|online|shop|site|store|tech|xyz)$",
         r"(?i)mail|contact|write|reach|kontakt|correo|courriel",
     ),
     Kind(

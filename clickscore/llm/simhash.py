@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickscore.llm import golay
 from clickscore.llm.components import connected_components
+from clickscore.llm.row_filter import with_places, without_places
 from clickscore.llm.storage import written
 
 SEED = 42
@@ -195,3 +196,14 @@ def near_duplicates(docs: DataFrame, width: int = 4, distance: int = 4) -> DataF
     group_of = written(named.join(first, "component").select("print", "component_id"), "component-of-fingerprint")
     digits = F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint")
     return docs.join(group_of, "print").select("doc_id", digits, "component_id")
+
+
+def first_of_groups(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group (see ``near_duplicates``): the one stored first.
+
+    Documents are told apart by their place in the stored table, so null and repeated
+    doc_ids do no harm, and texts are read twice but never shuffled.
+    """
+    placed = with_places(docs)
+    groups = near_duplicates(placed.select(F.col("place").alias("doc_id"), "text"), width, distance)
+    return without_places(placed, groups.where("doc_id <> component_id").select(F.col("doc_id").alias("place")))

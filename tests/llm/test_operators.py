@@ -20,7 +20,7 @@ DOCS = "doc_id long, text string, lang string, source string, kind string, score
 
 def docs(spark, texts):
     """Documents with extra columns whose names operators also use."""
-    return spark.createDataFrame([(i, t, "en" if i % 3 else None, f"s{i % 2}", "x", 0.5) for i, t in texts], DOCS)
+    return spark.createDataFrame([(i, t, "en" if (i or 0) % 3 else None, f"s{(i or 0) % 2}", "x", 0.5) for i, t in texts], DOCS)
 
 
 @pytest.mark.parametrize("whole", [False, True])
@@ -75,6 +75,15 @@ def test_near_duplicate_documents(spark):
     assert simhash.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(300))
+    texts = [(5, text), (3, text.upper()), (3, "else entirely"), (None, "another text"), (None, text), (7, None), (8, ""), (8, None)]
+    kept = simhash.first_of_groups(docs(spark, texts)).collect()
+    assert sorted(str((r["doc_id"], r["text"])[:1]) for r in kept).count("(None,)") == 1 and len(kept) == 4
+    assert {(r["text"] or "").lower() for r in kept} == {text, "else entirely", "another text", ""}
+    assert all(r["kind"] == "x" for r in kept) and simhash.first_of_groups(docs(spark, []).limit(0)).count() == 0
+
+
 def test_page_text_without_templates_and_asides(spark):
     def page(i, url="http://a.example/x"):
         body = f"<article><h1>Title {i}</h1><p>One &amp; <b>two\n {i}<br>x<p>Last<div class=comments>no</div></article>"
@@ -133,6 +142,14 @@ def test_packing_keeps_every_token_once_and_needs_no_padding(spark):
     assert max(sizes) == 256 and all(n & (n - 1) == 0 for n in sizes)
 
 
+def test_ids_of_very_long_runs():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encode, tokenizer = packing.encoder(definition), Tokenizer.from_str(definition)
+    for text in (" " * 1_000_000, "\n" * 1_000_000, "a" * 1_000_000, "x" + " \n" * 500_000 + "y"):
+        assert np.array_equal(encode(text), tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_fullest_window_equals_brute_force():
     random = np.random.default_rng(4)
     for _ in range(50):
@@ -157,10 +174,10 @@ def test_personal_data_and_redaction(spark):
     assert clean[2]["text"] is None and clean[1]["kind"] == "x"
 
 
-def test_phone_numbers_without_country_code(spark):
-    texts = ["call (555) 123-4567", "Tel. 030 123-4567 or 030 765-4321", "lot (212) 555-0188", "rows 12 345 and 4111 1111 1111 1112"]
+def test_written_out_addresses_and_phone_numbers_without_country_code(spark):
+    texts = ["write to jo [at] mail.one.two.three.four.five.example.org now", "call (555) 123-4567", "Tel. 030 123-4567 or 030 765-4321", "lot (212) 555-0188", "rows 12 345 and 4111 1111 1111 1112"]
     clean = [r["text"] for r in sorted(personal.redact(docs(spark, list(enumerate(texts)))).collect())]
-    assert clean == ["call [PHONE]", "Tel. [PHONE] or [PHONE]", "lot [PHONE]", texts[3]]
+    assert clean == ["write to [EMAIL] now", "call [PHONE]", "Tel. [PHONE] or [PHONE]", "lot [PHONE]", texts[4]]
 
 
 def test_license_phrases_and_notices(spark):
