@@ -22,9 +22,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document (smallest doc_id) of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, width=4, distance=4)
-    return docs.join(written(groups.where("doc_id = component_id").select("doc_id"), "kept-documents"), "doc_id", "left_semi")
+    """Keep the document stored first of each near-duplicate group."""
+    return simhash.first_of_groups(docs, width=4, distance=4)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
