@@ -41,21 +41,25 @@ SHARD_BYTES = 256 << 20
 #: Words whose ids a worker remembers, and the longest of them.
 KNOWN_WORDS = 1 << 20
 KNOWN_LENGTH = 64
+CLOSING_MARKS = ".,;:!?"
 SHARD = "place long, path string, first long, last long, tokens long"
-#: Documents returned at a time, and bytes read ahead of a document, since most readers go on with the next one.
-READ_ROWS = 10_000
+#: Bytes read ahead of a document, since most readers go on with the next one.
 READ_AHEAD = 1 << 20
 
 
 class WordIds(dict):
-    """The ids (as bytes) of every word asked for, each encoded once."""
+    """The ids (as bytes) of every word asked for, put together from those of its letters and its closing marks."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        letters = word.rstrip(CLOSING_MARKS)
+        if letters.isascii() and letters.isalpha() and (word != letters or not word.islower()):
+            ids = self[letters.lower()] + self[word[len(letters) :]]
+        else:
+            ids = self.encode(word)
         if len(self) >= KNOWN_WORDS:
             self.clear()
         if len(word) <= KNOWN_LENGTH:
@@ -65,7 +69,11 @@ class WordIds(dict):
 
 @cache  # a worker keeps the words it knows from task to task
 def word_encoder(definition: str, kind: np.dtype) -> Callable[[str], bytes]:
-    """Text to ids (as bytes of ``kind``) for tokenizers that drop white space and so encode a text word by word."""
+    """Text to ids (as bytes of ``kind``) for tokenizers of uncased words.
+
+    Such a tokenizer drops white space and case and parts letters from punctuation, so
+    a text's ids are those of its words one after another.
+    """
     known = WordIds(text_encoder(definition, kind))
     return lambda text: b"".join([known[word] for word in text.replace("\n", " ").split(" ")])
 
@@ -118,15 +126,19 @@ class ShardReader:
         self.next = np.append(np.unique(self.document), len(self.starts) - 1)
         self.ids, self.held, self.held_from = system.open_input_file(f"{name}.ids"), b"", 0
 
-    def documents(self, doc_id: int | None) -> range:
-        """Numbers of the documents that have ``doc_id``; empty for one that the shard doesn't hold."""
-        if doc_id is None:
-            return range(self.unnamed)
-        key = np.array([doc_id], np.int64)
-        if not len(self.seeds) or self.fingerprint[slot := perfect_hash.slots(self.seeds, key)[0]] != perfect_hash.fingerprints(key)[0]:
-            return range(0)
-        first = int(self.document[slot])
-        return range(first, int(self.next[np.searchsorted(self.next, first, "right")]))
+    def find(self, doc_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(position in ``doc_ids``, number of a document that has this doc_id), ascending; none for those not in the shard."""
+        missing = doc_ids.is_null().to_numpy(zero_copy_only=False)
+        keys = doc_ids.fill_null(0).to_numpy()
+        first, end = np.zeros(len(keys), np.int64), np.where(missing, self.unnamed, 0)
+        if len(self.seeds):
+            slot = perfect_hash.slots(self.seeds, keys)
+            held = ~missing & (self.fingerprint[slot] == perfect_hash.fingerprints(keys))
+            first[held] = self.document[slot[held]]
+            end[held] = self.next[np.searchsorted(self.next, first[held], "right")]
+        count = end - first
+        asked = np.repeat(np.arange(len(keys)), count)
+        return asked, first[asked] + np.arange(len(asked)) - np.repeat(np.cumsum(count) - count, count)
 
     def read(self, document: int) -> np.ndarray:
         """The ids of a document."""
@@ -140,9 +152,9 @@ class ShardReader:
 def write_documents(docs: DataFrame, tokenizer: str, folder: str, end_id: int, by_word: bool = False) -> tuple[DataFrame, np.dtype]:
     """Write the ids of every document, ``end_id`` after each, to shards below ``folder`` in ascending doc_id order.
 
-    ``by_word`` says that the tokenizer drops white space and never joins what it
-    parts. Returns the table of shards (see ``SHARD``), whose ``place`` gives their
-    order, and the type of the ids.
+    ``by_word`` says that the tokenizer is one of uncased words (see ``word_encoder``).
+    Returns the table of shards (see ``SHARD``), whose ``place`` gives their order,
+    and the type of the ids.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
@@ -194,22 +206,21 @@ def read_documents(shards: DataFrame, kind: np.dtype, keys: DataFrame) -> DataFr
             yield pa.RecordBatch.from_arrays([pa.array(shard), batch.column(0).take(pa.array(row))], names=["shard", "doc_id"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, opened, reader, rows = ["doc_id", "start", "n_tokens", "ids_crc32"], None, None, []
+        opened = reader = None
         for batch in batches:
-            for shard, doc_id in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            shards, doc_ids = batch.column(0).to_numpy(), batch.column(1)
+            for shard in np.unique(shards).tolist():
                 if shard != opened:
                     opened, reader = shard, ShardReader(table[shard]["path"], kind)
-                for document in reader.documents(doc_id):
-                    ids = reader.read(document)
-                    rows.append((doc_id, table[shard]["start"] + int(reader.starts[document]), len(ids), crc32(ids.astype("<u4").tobytes())))
-                    if len(rows) >= READ_ROWS:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=names)
-                        rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=names)
+                begin, end = np.searchsorted(shards, [shard, shard + 1])
+                asked, documents = reader.find(doc_ids[begin:end])
+                sums = [crc32(reader.read(document).astype("<u4")) for document in documents.tolist()]
+                starts = reader.starts[documents]
+                columns = [doc_ids[begin:end].take(pa.array(asked)), table[shard]["start"] + starts, reader.starts[documents + 1] - starts, np.array(sums, np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     routed = keys.select(F.col("doc_id").cast("long")).distinct().mapInArrow(route, "shard long, doc_id long")
-    spread = routed.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    spread = routed.repartition(max(1, len(table)), "shard").sortWithinPartitions("shard", "doc_id")
     return spread.mapInArrow(look_up, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
