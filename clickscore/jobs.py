@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickscore.operators import activity, embedding, evaluation, model, quality, reduction, tokens
 from clickscore.operators.model import BoostingParams
-from clickscore.plans import counts_store, features, runs, scoring, text_export, upsert
+from clickscore.plans import counts_store, features, runs, scorer, scoring, text_export, upsert
 from clickscore.session import fresh_path, work_path
 from clickscore.sources import store
 from clickscore.streaming import activity as stream_activity
@@ -420,6 +420,24 @@ def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.block_ablation(spark, table)
 
 
+def fitted_scorer(spark: SparkSession, data_dir: str) -> str:
+    """Where the scorer fitted on the training side is saved; it is fitted anew only for other inputs or settings."""
+    tables = _tables(data_dir)
+    names = [*features.TRAINING.profiles, *features.TRAINING.logs, *features.TRAINING.spine]
+    settings = {"boosting": BoostingParams().as_dict(), "features": features.FeatureParams().as_dict()}
+    key, root = store.fingerprint(spark, [tables.path(n) for n in names], settings), work_path(spark, "scorers")
+    if (saved := store.latest_build(spark, root, key)) is None:
+        path = fresh_path(spark, "fitted-scorers")
+        scorer.fit_scorer(spark, tables, path)
+        saved = store.write_build(spark, spark.createDataFrame([(path,)], "path string"), root, key)
+    return spark.read.parquet(saved).first()["path"]
+
+
+def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase probability of the users to score, by features and model fitted and saved on the training side alone."""
+    return scorer.load_scorer(spark, fitted_scorer(spark, data_dir)).score(spark, _tables(data_dir))
+
+
 # -- maintained tables ------------------------------------------------------
 
 

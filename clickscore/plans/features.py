@@ -47,32 +47,57 @@ class FeatureParams:
         return dict(self.__dict__)
 
 
+@dataclass(frozen=True)
+class Side:
+    """The tables that a feature build reads: both sides of the inputs, or one."""
+
+    profiles: tuple[str, ...] = PROFILE_TABLES
+    logs: tuple[str, ...] = LOG_TABLES
+    spine: tuple[str, ...] = spine_source.SPINE_TABLES
+
+
+TRAINING = Side(PROFILE_TABLES[:1], LOG_TABLES[:1], (LABEL_TABLE,))
+TO_SCORE = Side(PROFILE_TABLES[1:], LOG_TABLES[1:], (SAMPLE_TABLE,))
+
+
+@dataclass(frozen=True)
+class FittedFeatures:
+    """What features learn from the users they are fitted on: token vectors, vocabulary and components."""
+
+    vectors: DataFrame
+    vocabulary: DataFrame
+    components: reduction.PcaFit
+
+
 @dataclass
 class FeatureInputs:
     """Shared intermediates of one feature build over a TableSet.
 
     With ``store_log`` the log is parsed and stored once, quarantined rows included,
-    and every step reads it from there.
+    and every step reads it from there. With ``fitted`` nothing is learnt from these
+    inputs: tokens unknown to it have a zero vector and count in no column.
     """
 
     spark: SparkSession
     tables: TableSet
     params: FeatureParams = field(default_factory=FeatureParams)
     store_log: bool = False
+    side: Side = field(default_factory=Side)
+    fitted: FittedFeatures | None = None
 
     @cached_property
     def spine(self) -> DataFrame:
-        return spine_source.load_labels(self.spark, self.tables)
+        return spine_source.load_labels(self.spark, self.tables, self.side.spine)
 
     @cached_property
     def events(self) -> DataFrame:
         if self.store_log:
-            return parsed_log.stored_events(self.spark, self.tables)
-        return log_source.load_log(self.spark, self.tables)
+            return parsed_log.stored_events(self.spark, self.tables, self.side.logs)
+        return log_source.load_log(self.spark, self.tables, self.side.logs)
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return profile_source.load_profiles(self.spark, self.tables)
+        return profile_source.load_profiles(self.spark, self.tables, self.side.profiles)
 
     @cached_property
     def attributes(self) -> list[str]:
@@ -85,11 +110,11 @@ class FeatureInputs:
         Vocabulary, fits, projection and pooling all read them, so they come from
         a stored Parquet table instead of re-parsing the log for every pass.
         """
-        return counts_store.cached_token_counts(self.spark, self.tables, self.params.separator, events=self.events)
+        return counts_store.cached_token_counts(self.spark, self.tables, self.params.separator, events=self.events, names=self.side.logs)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return tokens.vocabulary(self.counts)
+        return self.fitted.vocabulary if self.fitted else tokens.vocabulary(self.counts)
 
     @cached_property
     def names(self) -> list[str]:
@@ -106,14 +131,14 @@ class FeatureInputs:
         return materialize(activity.user_activity(self.events, self.spine))
 
     def input_paths(self) -> list[str]:
-        names = [*PROFILE_TABLES, *LOG_TABLES, LABEL_TABLE, SAMPLE_TABLE]
-        return [self.tables.path(n) for n in names]
+        return [self.tables.path(n) for n in (*self.side.profiles, *self.side.logs, *self.side.spine)]
 
 
 def profile_block(inputs: FeatureInputs) -> DataFrame:
-    """USRID and V1..Vn for every spine user; nulls and missing profiles become 0."""
+    """USRID and V1..Vn for every spine user; nulls and missing profiles become 0, NaN stays."""
     unique = profile_source.unique_profiles(inputs.profiles)
-    return inputs.spine.select(KEY).join(unique, KEY, "left").fillna(0.0, subset=inputs.attributes)
+    values = [F.coalesce(F.col(a), F.lit(0.0)).alias(a) for a in inputs.attributes]
+    return inputs.spine.select(KEY).join(unique, KEY, "left").select(KEY, *values)
 
 
 def spine_activity(inputs: FeatureInputs) -> DataFrame:
@@ -165,7 +190,7 @@ def fit_components_randomized(inputs: FeatureInputs, seed: int = 0) -> reduction
 
 def component_block(inputs: FeatureInputs, fit: reduction.PcaFit | None = None) -> DataFrame:
     """USRID and ``pca`` (array of components) for every spine user."""
-    fit = fit or fit_components(inputs)
+    fit = fit or (inputs.fitted.components if inputs.fitted else fit_components(inputs))
     return reduction.project(fit, spine_sparse(inputs), spine_active(inputs))
 
 
@@ -176,7 +201,8 @@ def token_vectors(inputs: FeatureInputs) -> DataFrame:
 
 def embedding_block(inputs: FeatureInputs, vectors: DataFrame | None = None) -> DataFrame:
     """USRID and avg_vec_0.. for every spine user."""
-    vectors = vectors if vectors is not None else token_vectors(inputs)
+    if vectors is None:
+        vectors = inputs.fitted.vectors if inputs.fitted else token_vectors(inputs)
     return embedding.pooled_vectors(inputs.counts, vectors, inputs.spine, inputs.params.vector_size)
 
 

@@ -12,7 +12,7 @@ from clickscore.sources import store as stores
 from clickscore.sources.tables import LOG_TABLES, TableSet
 
 
-def stored_log(spark: SparkSession, tables: TableSet) -> DataFrame:
+def stored_log(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = LOG_TABLES) -> DataFrame:
     """``read_log`` from the store when complete and current, else parsed and stored in one pass.
 
     Rows with a valid time and quarantined ones lie in folders of their own, so
@@ -20,16 +20,16 @@ def stored_log(spark: SparkSession, tables: TableSet) -> DataFrame:
     Only quarantined rows keep their time as text.
     """
     params = {"table": "parsed_log", "time_rule": EVENT_TIME_SHAPE, "fmt": tables.fmt}
-    key = stores.fingerprint(spark, [tables.path(n) for n in LOG_TABLES], params)
+    key = stores.fingerprint(spark, [tables.path(n) for n in names], params)
 
     def build() -> DataFrame:
         valid = F.col("ts").isNotNull()
-        log = log_source.read_log(spark, tables)
+        log = log_source.read_log(spark, tables, names)
         return log.withColumn("OCC_TIM", F.when(~valid, F.col("OCC_TIM"))).withColumn("valid", valid.cast("string"))
 
     return stores.reuse_or_build(spark, work_path(spark, "parsed-log"), key, build, partition_by="valid")
 
 
-def stored_events(spark: SparkSession, tables: TableSet) -> DataFrame:
+def stored_events(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = LOG_TABLES) -> DataFrame:
     """The stored log's rows with a valid time (see ``valid_events``)."""
-    return log_source.valid_events(stored_log(spark, tables).where("valid = 'true'"))
+    return log_source.valid_events(stored_log(spark, tables, names).where("valid = 'true'"))

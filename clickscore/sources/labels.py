@@ -14,21 +14,26 @@ from pyspark.sql import functions as F
 from clickscore.sources.tables import LABEL_SCHEMA, LABEL_TABLE, SAMPLE_SCHEMA, SAMPLE_TABLE, TableSet
 
 SCORE_FLAG = -1
+SPINE_TABLES = (LABEL_TABLE, SAMPLE_TABLE)
 
 
-def _stacked(spark: SparkSession, tables: TableSet) -> DataFrame:
+def _to_score(spark: SparkSession, tables: TableSet) -> DataFrame:
+    sample = tables.read(spark, SAMPLE_TABLE, SAMPLE_SCHEMA)
+    return sample.select("USRID", F.lit(SCORE_FLAG).alias("FLAG"), F.lit(False).alias("_bad"))
+
+
+def _stacked(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = SPINE_TABLES) -> DataFrame:
+    if names == (SAMPLE_TABLE,):
+        return _to_score(spark, tables)
     flg = tables.read(spark, LABEL_TABLE, LABEL_SCHEMA).select(
         "USRID", "FLAG", (F.col("FLAG").isNull() | ~F.col("FLAG").isin(0, 1)).alias("_bad")
     )
-    sample = tables.read(spark, SAMPLE_TABLE, SAMPLE_SCHEMA).select(
-        "USRID", F.lit(SCORE_FLAG).alias("FLAG"), F.lit(False).alias("_bad")
-    )
-    return flg.unionByName(sample)
+    return flg if names == (LABEL_TABLE,) else flg.unionByName(_to_score(spark, tables))
 
 
-def load_labels(spark: SparkSession, tables: TableSet) -> DataFrame:
+def load_labels(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = SPINE_TABLES) -> DataFrame:
     """USRID and FLAG (0, 1, or -1 to score), one row per spine user, checked lazily."""
-    g = _stacked(spark, tables).groupBy("USRID").agg(
+    g = _stacked(spark, tables, names).groupBy("USRID").agg(
         F.count("*").alias("_n"), F.max("_bad").alias("_bad"), F.first("FLAG", ignorenulls=True).alias("FLAG")
     )
     problem = (

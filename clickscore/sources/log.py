@@ -143,9 +143,9 @@ def quarantine(log: DataFrame) -> DataFrame:
     )
 
 
-def load_log(spark: SparkSession, tables: TableSet) -> DataFrame:
-    """Both click logs as one event table in arrival order, invalid times set aside."""
-    return valid_events(read_log(spark, tables))
+def load_log(spark: SparkSession, tables: TableSet, names: tuple[str, ...] = LOG_TABLES) -> DataFrame:
+    """The click logs as one event table in arrival order, invalid times set aside."""
+    return valid_events(read_log(spark, tables, names))
 
 
 EVENT_SCHEMA = T.StructType(
