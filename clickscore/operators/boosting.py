@@ -1,18 +1,26 @@
-"""Gradient-boosted trees with logistic loss over binned features, for one task.
+"""Gradient-boosted trees with logistic loss over binned features.
 
 Each round samples rows and columns, then grows one tree level by level: sums of
 gradients and curvatures per node and bin give the best split of every node at
 once. A tree is a complete binary tree stored in arrays, the root first.
+
+The rows may lie in one task or be spread over several that add up their sums.
+Gradients are rounded to a unit so small that their sums are exact, and rows are
+sampled by their key, so the trees are the same however the rows are spread.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 #: Curvature added to every leaf, which shrinks leaves of few rows.
 SHRINKAGE = 1.0
+#: Rows whose bins are summed at a time, and the cut number of a node that sends every row left.
+CHUNK = 1 << 15
+NO_CUT = 255
 
 
 @dataclass
@@ -76,46 +84,79 @@ def cut_points(x: np.ndarray, bins: int) -> list[np.ndarray]:
     return [np.unique(np.quantile(column, shares, method="lower")) for column in x.T]
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, params, columns: np.ndarray | None = None) -> Trees:
+def binned(x: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    """Each value's bin: how many of its column's cut points lie below it."""
+    codes = np.empty(x.shape, np.uint8)
+    for i, (cut, column) in enumerate(zip(cuts, x.T, strict=True)):
+        codes[:, i] = np.searchsorted(cut, column)
+    return codes
+
+
+def draws(keys: np.ndarray, seed: int) -> np.ndarray:
+    """A number in [0, 1) for each key, by key and seed alone."""
+    mixed = keys.astype(np.uint64) + np.array([seed + 1], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return (mixed >> np.uint64(11)) / 2.0**53
+
+
+def fit_trees(x: np.ndarray, y: np.ndarray, keys: np.ndarray, params, columns: np.ndarray | None = None) -> Trees:
     """Fit ``params.rounds`` trees to labels 0 and 1, using only ``columns`` where given."""
-    usable = np.arange(x.shape[1]) if columns is None else columns
-    n, depth, bins = len(x), params.max_depth, params.max_bins
-    cuts = cut_points(x, bins)
-    codes = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T, strict=True)], axis=1)
-    random = np.random.default_rng(params.seed)
-    inner = 2**depth - 1
+    cuts = cut_points(x, params.max_bins)
+    return grow(binned(x, cuts), cuts, y, keys, params, columns)
+
+
+def grow(
+    codes: np.ndarray,
+    cuts: list[np.ndarray],
+    y: np.ndarray,
+    keys: np.ndarray,
+    params,
+    columns: np.ndarray | None = None,
+    total: Callable[[np.ndarray], np.ndarray] = lambda sums: sums,
+) -> Trees:
+    """Fit trees to binned rows; ``total`` adds up an array over all tasks that hold a part of the rows."""
+    usable = np.arange(codes.shape[1]) if columns is None else columns
+    n, depth, bins = len(codes), params.max_depth, params.max_bins
+    everyone = int(total(np.array([float(n)]))[0])
+    random, inner, every = np.random.default_rng(params.seed), 2**depth - 1, np.arange(n)
     feature = np.zeros((params.rounds, inner), np.int32)
     threshold = np.full((params.rounds, inner), np.inf)
     value = np.zeros((params.rounds, inner + 1))
     margin = np.zeros(n)
-    take_rows, take_columns = max(1, round(params.row_sample * n)), max(1, round(params.col_sample * len(usable)))
-    for tree in range(params.rounds if n else 0):
+    unit = 2.0 ** (50 - everyone.bit_length())
+    for tree in range(params.rounds if everyone else 0):
         chance = 1 / (1 + np.exp(-margin))
-        gradient, curvature = chance - y, chance * (1 - chance)
-        rows = np.sort(random.permutation(n)[:take_rows])
-        picked = np.sort(random.permutation(usable)[:take_columns])
-        flat = codes[np.ix_(rows, picked)] + np.arange(len(picked)) * bins
-        g, h = np.repeat(gradient[rows], len(picked)), np.repeat(curvature[rows], len(picked))
-        node, all_nodes = np.zeros(len(rows), np.int64), np.zeros(n, np.int64)
+        slopes = np.rint(np.stack([chance - y, chance * (1 - chance)]) * unit) / unit
+        rows = np.flatnonzero(draws(keys, params.seed * params.rounds + tree) < params.row_sample)
+        picked = np.sort(random.permutation(usable)[: max(1, round(params.col_sample * len(usable)))])
+        node, cut = np.zeros(n, np.int64), np.full(inner, NO_CUT)
         for level in range(depth):
             first, width = 2**level - 1, 2**level
-            cell = ((node - first)[:, None] * (len(picked) * bins) + flat).ravel()
-            shape = (width, len(picked), bins)
-            left_g = np.bincount(cell, g, width * len(picked) * bins).reshape(shape).cumsum(axis=2)
-            left_h = np.bincount(cell, h, width * len(picked) * bins).reshape(shape).cumsum(axis=2)
+            cells = width * len(picked) * bins
+            sums = np.zeros((2, cells))
+            for at in range(0, len(rows), CHUNK):
+                part = rows[at : at + CHUNK]
+                block = (node[part] - first)[:, None] * len(picked) + np.arange(len(picked))
+                cell = (block * bins + codes[part[:, None], picked]).ravel()
+                for total_of, slope in zip(sums, slopes, strict=True):
+                    total_of += np.bincount(cell, np.repeat(slope[part], len(picked)), cells)
+            left_g, left_h = total(sums).reshape(2, width, len(picked), bins).cumsum(axis=3)
             sum_g, sum_h = left_g[:, :, -1:], left_h[:, :, -1:]
             gain = left_g**2 / (left_h + SHRINKAGE) + (sum_g - left_g) ** 2 / (sum_h - left_h + SHRINKAGE) - sum_g**2 / (sum_h + SHRINKAGE)
             gain[(left_h < params.min_child_weight) | (sum_h - left_h < params.min_child_weight)] = 0
             best = gain.reshape(width, -1).argmax(axis=1)
             for i, at in enumerate(best.tolist()):
-                column, cut = int(picked[at // bins]), at % bins
-                if gain[i].flat[at] > 1e-12 and cut < len(cuts[column]):
-                    feature[tree, first + i], threshold[tree, first + i] = column, cuts[column][cut]
-            node = 2 * node + 1 + (x[rows, feature[tree, node]] > threshold[tree, node])
-            all_nodes = 2 * all_nodes + 1 + (x[np.arange(n), feature[tree, all_nodes]] > threshold[tree, all_nodes])
-        leaf = node - inner
-        total_g = np.bincount(leaf, gradient[rows], inner + 1)
-        total_h = np.bincount(leaf, curvature[rows], inner + 1)
-        value[tree] = -params.learning_rate * total_g / (total_h + SHRINKAGE)
-        margin += value[tree, all_nodes - inner]
+                column, place = int(picked[at // bins]), at % bins
+                if gain[i].flat[at] > 1e-12 and place < len(cuts[column]):
+                    feature[tree, first + i], threshold[tree, first + i], cut[first + i] = column, cuts[column][place], place
+            node = 2 * node + 1 + (codes[every, feature[tree, node]] > cut[node])
+        # The last level's sums hold those of the leaves; a node without a cut sends every row left.
+        whole = cut[first:] == NO_CUT
+        leaf_g, leaf_h = (
+            np.stack([left := np.where(whole, every_row, part.reshape(width, -1)[np.arange(width), best]), every_row - left], axis=1).ravel()
+            for part, every_row in ((left_g, sum_g[:, 0, 0]), (left_h, sum_h[:, 0, 0]))
+        )
+        value[tree] = -params.learning_rate * leaf_g / (leaf_h + SHRINKAGE)
+        margin += value[tree, node - inner]
     return Trees(feature, threshold, value)

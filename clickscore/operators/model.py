@@ -1,9 +1,10 @@
 """The purchase model: gradient-boosted trees with logistic loss.
 
 Settings follow the job's defaults: 800 rounds, learning rate 0.02, depth 4, 70% of
-rows and 70% of columns sampled per tree, minimum child weight 9. A fit runs in one
-Spark task over at most ``max_rows`` labelled users, chosen by a hash of their key;
-fits of different folds and settings run side by side, and scoring is distributed.
+rows and 70% of columns sampled per tree, minimum child weight 9. A fit of up to
+``max_rows`` labelled users runs in one Spark task, so fits of different folds and
+settings run side by side. Larger ones spread the users over tasks that add up
+their sums after every level of a tree. Scoring is distributed.
 
 Features are every column of the feature table except USRID and FLAG: arrays
 are flattened in order, scalars taken as they are.
@@ -17,14 +18,19 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import BarrierTaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscore.operators.boosting import Trees, fit_trees
+from clickscore.operators.boosting import Trees, binned, fit_trees, grow
+from clickscore.operators.shared_sums import SharedSums
+from clickscore.session import work_path
 
 KEY = "USRID"
 LABEL = "FLAG"
+#: Users whose binned features one task holds in a fit spread over several.
+SPREAD_ROWS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,7 @@ class BoostingParams:
     min_child_weight: float = 9.0
     max_bins: int = 64
     seed: int = 0
-    max_rows: int = 100_000
+    max_rows: int = 250_000
 
     def as_dict(self) -> dict:
         return asdict(self)
@@ -77,8 +83,9 @@ def model_frame(table: DataFrame) -> DataFrame:
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    """An Arrow column of equally long arrays as a matrix; NaN counts as the largest value."""
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return np.where(np.isnan(values), np.inf, values).reshape(len(column), -1)
 
 
 @dataclass
@@ -88,17 +95,18 @@ class TrainingRows:
     x: np.ndarray
     y: np.ndarray
     fold: np.ndarray
+    keys: np.ndarray
 
 
 def training_rows(frame: DataFrame, max_rows: int) -> TrainingRows:
-    """Up to about ``max_rows`` rows of ``frame`` (see ``model_frame``, with an optional fold)."""
+    """The rows of ``frame`` (see ``model_frame``, with an optional fold), or a sample by key of about ``max_rows``."""
     share = min(1.0, max_rows / max(1, frame.count()))
     chosen = frame.where(F.pmod(F.xxhash64(KEY), F.lit(1 << 30)) < share * (1 << 30))
     fold = F.col("fold") if "fold" in frame.columns else F.lit(-1)
     rows = chosen.select(KEY, (F.col(LABEL) == 1).cast("double"), fold.cast("int"), "features").toArrow().combine_chunks()
     order = np.argsort(rows.column(0).to_numpy(), kind="stable")
     x = matrix(rows.column(3).combine_chunks()) if len(order) else np.zeros((0, 1))
-    return TrainingRows(x[order], rows.column(1).to_numpy()[order], rows.column(2).to_numpy()[order])
+    return TrainingRows(x[order], *(rows.column(i).to_numpy()[order] for i in (1, 2, 0)))
 
 
 def fit_models(spark: SparkSession, rows: TrainingRows, fits: list[tuple[BoostingParams, int | None, np.ndarray | None]]) -> list[Trees]:
@@ -111,15 +119,49 @@ def fit_models(spark: SparkSession, rows: TrainingRows, fits: list[tuple[Boostin
                 params, fold, columns = fits[i]
                 data = shared.value
                 used = data.fold != fold if fold is not None else slice(None)
-                trees = fit_trees(data.x[used], data.y[used], params, columns)
+                trees = fit_trees(data.x[used], data.y[used], data.keys[used], params, columns)
                 yield pa.RecordBatch.from_pydict({"fit": [i], "model": [pickle.dumps(trees)]})
 
     done = spark.range(0, len(fits), 1, len(fits)).mapInArrow(run, "fit long, model binary").collect()
     return [pickle.loads(r["model"]) for r in sorted(done, key=lambda r: r["fit"])]
 
 
+def shared_cuts(frame: DataFrame, bins: int) -> list[np.ndarray]:
+    """Per feature, up to ``bins`` - 1 cut points from quantile sketches that Spark merges over all rows."""
+    shares = [i / bins for i in range(1, bins)]
+    value = F.when(F.isnan("value"), F.lit(float("inf"))).otherwise(F.col("value"))
+    each = frame.select(F.posexplode("features").alias("at", "value")).groupBy("at")
+    found = each.agg(F.percentile_approx(value, shares, 20_000).alias("cuts")).orderBy("at").collect()  # a row per feature
+    return [np.unique(row["cuts"]) for row in found]
+
+
+def fit_spread(frame: DataFrame, params: BoostingParams, rows_per_task: int = SPREAD_ROWS) -> Trees:
+    """One model for all rows of ``frame``, however many, by tasks that run at the same time and share their sums.
+
+    The cluster needs a free core for each task at once. If one is lost, Spark starts
+    all of them again.
+    """
+    cuts, folder = shared_cuts(frame, params.max_bins), work_path(frame.sparkSession, "shared-sums")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = BarrierTaskContext.get()
+        parts = [(binned(matrix(b.column(2)), cuts), b.column(1).to_numpy(), b.column(0).to_numpy()) for b in batches if len(b)]
+        parts = parts or [(np.zeros((0, len(cuts)), np.uint8), np.zeros(0), np.zeros(0, np.int64))]
+        codes, y, keys = (np.concatenate(part) for part in zip(*parts, strict=True))
+        trees = grow(codes, cuts, y, keys, params, total=SharedSums(task, folder))
+        if task.partitionId() == 0:
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(trees)]})
+
+    tasks = -(-frame.count() // rows_per_task)
+    rows = frame.select(KEY, (F.col(LABEL) == 1).cast("double"), "features").repartition(tasks)
+    [fitted] = rows.mapInArrow(run, "model binary", barrier=True).collect()
+    return pickle.loads(fitted["model"])
+
+
 def fit(frame: DataFrame, params: BoostingParams) -> Trees:
     """One model for all rows of ``frame``."""
+    if frame.count() > params.max_rows:
+        return fit_spread(frame, params)
     return fit_models(frame.sparkSession, training_rows(frame, params.max_rows), [(params, None, None)])[0]
 
 
