@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from clickscore.operators import activity, embedding, evaluation, model, quality, reduction, tokens
 from clickscore.operators.model import BoostingParams
-from clickscore.plans import counts_store, features, runs, scorer, scoring, text_export, upsert
+from clickscore.plans import counts_store, features, parsed_log, runs, scorer, scoring, text_export, upsert
 from clickscore.session import fresh_path, work_path
 from clickscore.sources import store
 from clickscore.streaming import activity as stream_activity
+from clickscore.streaming import scores as stream_scores
 from clickscore.streaming import token_counts as stream_counts
 from clickscore.sources import labels as spine_source
 from clickscore.sources import log as log_source
@@ -48,8 +49,8 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows set aside for a null or unparseable event time, with the reason."""
-    return log_source.quarantine(log_source.read_log(spark, _tables(data_dir)))
+    """Log rows set aside for a null or unparseable event time, with the reason, from where they are stored."""
+    return log_source.quarantine(parsed_log.stored_log(spark, _tables(data_dir)).where("valid = 'false'"))
 
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,3 +464,10 @@ def streaming_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user activity features maintained over the log read as a stream."""
     state = work_path(spark, "streams", _state_key(spark, data_dir, "activity-parts"))
     return stream_activity.maintain_activity(spark, _tables(data_dir), _spine(spark, data_dir), state)
+
+
+def streaming_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase probability of every user to score, kept current over their clicks read as a stream."""
+    saved = fitted_scorer(spark, data_dir)
+    state = work_path(spark, "streams", _state_key(spark, data_dir, f"scores by {saved}"))
+    return stream_scores.maintain_scores(spark, _tables(data_dir), scorer.load_scorer(spark, saved), state)

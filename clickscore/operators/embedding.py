@@ -4,7 +4,10 @@ Each event is one sentence: its label's tokens in order (equal text at
 different levels is one word; repeated events are repeated sentences).
 Skip-gram with window 1 and minimum count 1 learns a short vector per word:
 only neighbouring tokens matter then, so their pairs are counted in one
-distributed pass and the vectors are fitted to the counts, in a fixed order. An event's vector is the sum of its tokens' vectors; a user's
+distributed pass. A word predicts its neighbour by hierarchical softmax: the words
+are the leaves of a Huffman tree, and the word's vector chooses left or right at
+each node on the way to the neighbour, so a prediction costs as many steps as the
+tree is deep. An event's vector is the sum of its tokens' vectors; a user's
 feature is the mean of event vectors over the user's events with a label.
 
 The pooled mean is computed from token counts, not per event:
@@ -14,15 +17,26 @@ per-event vectors at all.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.functions.labels import LABEL_SEPARATOR, label_tokens
+from clickscore.operators.boosting import draws
+from clickscore.operators.shared_sums import sums_over, task_number
+from clickscore.session import materialize, work_path
 
 KEY = "USRID"
 VECTOR_SIZE = 5
+#: Different choices (a word at a node of the tree) that one task holds.
+TASK_CHOICES = 4_000_000
+#: Gradients are rounded to this unit, so that their sums don't depend on the order.
+UNIT = 2.0**-42
 PLAIN_NUMBER = r"^[0-9]+$"
+ROWS = pa.schema([("word", pa.string()), *((name, pa.int64()) for name in ("place", "node", "rights", "n"))])
 
 
 def neighbour_counts(events: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
@@ -37,51 +51,100 @@ def neighbour_counts(events: DataFrame, separator: str = LABEL_SEPARATOR) -> Dat
     return rows.groupBy("pair.word", "pair.other").agg(F.sum("copies").alias("n"))
 
 
-def skip_gram(pairs: np.ndarray, counts: np.ndarray, words: int, size: int, negatives: int, rounds: int, seed: int) -> np.ndarray:
-    """Vectors that predict each word's neighbours against ``negatives`` chance neighbours, by full gradient steps.
+def huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The way from the root of a Huffman tree to each leaf of the given weight, as one list after another.
 
-    ``pairs`` holds (word, neighbour) positions. The chance neighbours enter by
-    their expected number, so nothing is drawn at random but the start.
+    Returns where each leaf's list starts (and the last one ends), the inner nodes
+    on the way (the root has the highest number) and whether the way goes right.
+    """
+    leaves = len(counts)
+    parent, right = np.zeros(2 * leaves - 1, np.int64), np.zeros(2 * leaves - 1, bool)
+    order, weight = np.argsort(counts, kind="stable").tolist(), [*np.asarray(counts, float).tolist(), *[0.0] * (leaves - 1)]
+    next_leaf, next_inner = 0, leaves
+    for made in range(leaves, 2 * leaves - 1):
+        for goes_right in (False, True):  # inner nodes are made in order of weight, so the lightest node heads one of two queues
+            if next_leaf < leaves and (next_inner == made or weight[order[next_leaf]] <= weight[next_inner]):
+                child, next_leaf = order[next_leaf], next_leaf + 1
+            else:
+                child, next_inner = next_inner, next_inner + 1
+            parent[child], right[child] = made, goes_right
+            weight[made] += weight[child]
+    leaf, at, steps = np.arange(leaves), np.arange(leaves), []
+    while (left := at < 2 * leaves - 2).any():
+        leaf, at = leaf[left], at[left]
+        steps.append((leaf, parent[at] - leaves, right[at]))
+        at = parent[at]
+    leaf, nodes, turns = (np.concatenate(part) for part in zip(*steps, strict=True)) if steps else (np.zeros(0, np.int64),) * 3
+    by_leaf = np.argsort(leaf, kind="stable")
+    return np.searchsorted(leaf[by_leaf], np.arange(leaves + 1)), nodes[by_leaf], turns[by_leaf].astype(bool)
+
+
+def word_choices(neighbours: DataFrame) -> tuple[DataFrame, int]:
+    """(word, place, node, rights, n): how often a word's neighbours lie below a tree node, and how often to its right.
+
+    Words have their place in the order of their text. One without neighbours has a
+    single row without a node. Also returns the number of words.
     """
-    random = np.random.default_rng(seed)
-    vectors, contexts = random.normal(0, 0.1, (2, words, size))
-    past = np.full((2, words, size), 1e-8)
-    total = max(1.0, counts.sum())
-    as_word = np.bincount(pairs[:, 0], counts, words) / total
-    as_context = np.bincount(pairs[:, 1], counts, words) / total
-    for _ in range(rounds):
-        push = np.zeros((2, words, size))
-        seen = 1 / (1 + np.exp((vectors[pairs[:, 0]] * contexts[pairs[:, 1]]).sum(axis=1))) * counts / total
-        np.add.at(push[0], pairs[:, 0], seen[:, None] * contexts[pairs[:, 1]])
-        np.add.at(push[1], pairs[:, 1], seen[:, None] * vectors[pairs[:, 0]])
-        for start in range(0, words, 1024):  # blocks bound the memory of words times words
-            block = slice(start, start + 1024)
-            chance = negatives * as_word[block, None] * as_context / (1 + np.exp(-vectors[block] @ contexts.T))
-            push[0, block] -= chance @ contexts
-            push[1] -= chance.T @ vectors[block]
-        past += push**2
-        vectors += 0.1 * push[0] / np.sqrt(past[0])
-        contexts += 0.1 * push[1] / np.sqrt(past[1])
-    return vectors
+    alone = neighbours.where("other is null").select("word", "n").toArrow().sort_by("word")  # a row per word
+    if not alone.num_rows:
+        return neighbours.select("word", *(F.lit(None).cast("long").alias(c) for c in ("place", "node", "rights", "n"))), 0
+    starts, nodes, turns = huffman_paths(alone["n"].to_numpy())
+    lists = [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values)) for values in (nodes, turns)]
+    tree = pa.table({"word": alone["word"], "place": np.arange(alone.num_rows), "nodes": lists[0], "turns": lists[1]})
+    tree = materialize(neighbours.sparkSession.createDataFrame(tree))
+    way = tree.select(F.col("word").alias("other"), F.explode(F.arrays_zip("nodes", "turns")).alias("step"))
+    met = neighbours.where("other is not null").join(way, "other").groupBy("word", F.col("step.nodes").alias("node"))
+    met = met.agg(F.sum(F.when(F.col("step.turns"), F.col("n")).otherwise(0)).alias("rights"), F.sum("n").alias("n"))
+    return tree.select("word", "place").join(met, "word", "left").select("word", "place", "node", "rights", "n"), alone.num_rows
 
 
 def fit_token_vectors(
-    events: DataFrame, vector_size: int = VECTOR_SIZE, negatives: int = 5, rounds: int = 100, seed: int = 1, separator: str = LABEL_SEPARATOR
+    events: DataFrame,
+    vector_size: int = VECTOR_SIZE,
+    rounds: int = 100,
+    seed: int = 1,
+    separator: str = LABEL_SEPARATOR,
+    task_choices: int = TASK_CHOICES,
 ) -> DataFrame:
     """word and vector (array of ``vector_size`` doubles) for every token text.
 
-    The fit sees only the vocabulary and its neighbour counts, whatever the size
-    of the log and however it is partitioned. Words without neighbours keep the
-    small vector they start with.
+    Each task holds the vectors of its own words and their neighbour counts; after
+    every gradient step the tasks add up what they found for the nodes of the tree.
+    The result doesn't depend on the size of the log, its partitions or the number
+    of tasks. Words without neighbours keep the small vector they start with.
     """
-    found = neighbour_counts(events, separator).collect()  # as many rows as there are different pairs of tokens
-    words = sorted({r["word"] for r in found})
-    place = {w: i for i, w in enumerate(words)}
-    pairs = sorted((place[r["word"]], place[r["other"]], r["n"]) for r in found if r["other"] is not None)
-    table = np.array(pairs, float).reshape(-1, 3)
-    vectors = skip_gram(table[:, :2].astype(int), table[:, 2], len(words), vector_size, negatives, rounds, seed)
-    rows = [(w, v.tolist()) for w, v in zip(words, vectors, strict=True)]
-    return events.sparkSession.createDataFrame(rows, "word string, vector array<double>")
+    choices, words = word_choices(materialize(neighbour_counts(events, separator)))
+    choices = materialize(choices)
+    size = choices.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(1))).first()
+    tasks, everything = task_number(events.sparkSession, size[0], task_choices), float(size[1])
+    folder = work_path(events.sparkSession, "shared-sums")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sums_over(tasks, folder)
+        rows = pa.Table.from_batches(batches, schema=ROWS).sort_by([("place", "ascending"), ("node", "ascending")])
+        places, first, word = np.unique(rows["place"].to_numpy(), return_index=True, return_inverse=True)
+        met = rows["node"].is_valid().to_numpy()
+        word, node = word[met], rows["node"].drop_null().to_numpy()
+        rights, n = (rows[name].drop_null().to_numpy() / everything for name in ("rights", "n"))
+        vectors = np.stack([0.2 * draws(places, seed * vector_size + d) - 0.1 for d in range(vector_size)], axis=1)
+        nodes = np.zeros((max(1, words - 1), vector_size))
+        past = [np.full(vectors.shape, 1e-8), np.full(nodes.shape, 1e-8)]
+
+        def summed(at: np.ndarray, terms: np.ndarray, like: np.ndarray) -> np.ndarray:
+            terms = np.rint(terms / UNIT) * UNIT
+            return np.stack([np.bincount(at, column, len(like)) for column in terms.T], axis=1)
+
+        for _ in range(rounds):
+            miss = rights - n / (1 + np.exp(-(vectors[word] * nodes[node]).sum(axis=1)))
+            steps = summed(word, miss[:, None] * nodes[node], vectors), total(summed(node, miss[:, None] * vectors[word], nodes))
+            for values, step, seen in zip((vectors, nodes), steps, past, strict=True):
+                seen += step**2
+                values += 0.1 * step / np.sqrt(seen)
+        found = pa.ListArray.from_arrays(np.arange(len(places) + 1, dtype=np.int32) * vector_size, vectors.ravel())
+        yield pa.RecordBatch.from_arrays([rows["word"].take(first).combine_chunks(), found], names=["word", "vector"])
+
+    rows = choices.select("word", *(F.col(c).cast("long") for c in ("place", "node", "rights", "n"))).repartition(tasks, "word")
+    return materialize(rows.mapInArrow(fit, "word string, vector array<double>", barrier=tasks > 1))
 
 
 def stand_in_vectors(events: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:

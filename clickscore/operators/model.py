@@ -18,13 +18,13 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import BarrierTaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscore.operators.boosting import Trees, binned, fit_trees, grow
-from clickscore.operators.shared_sums import SharedSums
+from clickscore.operators.shared_sums import sums_over, task_number
 from clickscore.session import work_path
 
 KEY = "USRID"
@@ -138,23 +138,21 @@ def shared_cuts(frame: DataFrame, bins: int) -> list[np.ndarray]:
 def fit_spread(frame: DataFrame, params: BoostingParams, rows_per_task: int = SPREAD_ROWS) -> Trees:
     """One model for all rows of ``frame``, however many, by tasks that run at the same time and share their sums.
 
-    The cluster needs a free core for each task at once. If one is lost, Spark starts
-    all of them again.
+    If a task is lost, Spark starts all of them again.
     """
     cuts, folder = shared_cuts(frame, params.max_bins), work_path(frame.sparkSession, "shared-sums")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = BarrierTaskContext.get()
         parts = [(binned(matrix(b.column(2)), cuts), b.column(1).to_numpy(), b.column(0).to_numpy()) for b in batches if len(b)]
         parts = parts or [(np.zeros((0, len(cuts)), np.uint8), np.zeros(0), np.zeros(0, np.int64))]
         codes, y, keys = (np.concatenate(part) for part in zip(*parts, strict=True))
-        trees = grow(codes, cuts, y, keys, params, total=SharedSums(task, folder))
-        if task.partitionId() == 0:
+        trees = grow(codes, cuts, y, keys, params, total=sums_over(tasks, folder))
+        if TaskContext.get().partitionId() == 0:
             yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(trees)]})
 
-    tasks = -(-frame.count() // rows_per_task)
+    tasks = task_number(frame.sparkSession, frame.count(), rows_per_task)
     rows = frame.select(KEY, (F.col(LABEL) == 1).cast("double"), "features").repartition(tasks)
-    [fitted] = rows.mapInArrow(run, "model binary", barrier=True).collect()
+    [fitted] = rows.mapInArrow(run, "model binary", barrier=tasks > 1).collect()
     return pickle.loads(fitted["model"])
 
 

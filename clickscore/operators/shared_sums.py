@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 from pyarrow import fs
 from pyspark import BarrierTaskContext
+from pyspark.sql import SparkSession
 
 #: Seconds between looks for the other tasks' files; the wait doubles up to the second number.
 WAIT = (0.002, 0.1)
 
 
+def task_number(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks to spread ``rows`` over: as many as can run at once at most, since each waits for all others."""
+    return max(1, min(-(-rows // rows_per_task), spark.sparkContext.defaultParallelism))
+
+
+def sums_over(tasks: int, root: str) -> Callable[[np.ndarray], np.ndarray]:
+    """What adds up arrays over ``tasks`` tasks; a single one needs no barrier stage and has the sum at hand."""
+    return SharedSums(root) if tasks > 1 else lambda values: values
+
+
 class SharedSums:
     """Gives every task of a barrier stage the sum of the arrays that all of them pass in, call by call.
 
@@ -22,7 +34,8 @@ class SharedSums:
     file as soon as every other task has read it.
     """
 
-    def __init__(self, task: BarrierTaskContext, root: str):
+    def __init__(self, root: str):
+        task = BarrierTaskContext.get()
         run = task.allGather(uuid.uuid4().hex)
         self.part, self.parts, self.step = task.partitionId(), len(run), 0
         self.system, folder = fs.FileSystem.from_uri(root)
@@ -34,8 +47,6 @@ class SharedSums:
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
         """The sum over all tasks; ``values`` must have the same shape in each."""
-        if self.parts == 1:
-            return values
         self.step += 1
         with self.system.open_output_stream(self.path(self.step, self.part), compression=None) as stream:
             stream.write(values.tobytes())

@@ -38,7 +38,6 @@ class FeatureParams:
 
     components: int = reduction.COMPONENTS
     vector_size: int = embedding.VECTOR_SIZE
-    negatives: int = 5
     vector_rounds: int = 100
     vector_seed: int = 1
     separator: str = "-"
@@ -196,7 +195,7 @@ def component_block(inputs: FeatureInputs, fit: reduction.PcaFit | None = None)
 
 def token_vectors(inputs: FeatureInputs) -> DataFrame:
     p = inputs.params
-    return embedding.fit_token_vectors(inputs.events, p.vector_size, p.negatives, p.vector_rounds, p.vector_seed, p.separator)
+    return embedding.fit_token_vectors(inputs.events, p.vector_size, p.vector_rounds, p.vector_seed, p.separator)
 
 
 def embedding_block(inputs: FeatureInputs, vectors: DataFrame | None = None) -> DataFrame:
