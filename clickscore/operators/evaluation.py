@@ -34,6 +34,17 @@ def in_ranges(df: DataFrame, *order: str) -> DataFrame:
     return materialize(df.repartitionByRange(*order).withColumn("_b", F.spark_partition_id()))
 
 
+def placed(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` with ``_place``, each row's place (from 0) in ``order``, and ``_all``, the number of rows; no task sorts them all."""
+    ranged = in_ranges(df, *order)
+    sizes = ranged.groupBy("_b").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    place = F.col("_off") + F.row_number().over(Window.partitionBy("_b").orderBy(*order)) - 1
+    return ranged.join(F.broadcast(offsets), "_b").withColumn("_place", place).drop("_b", "_off")
+
+
 def class_counts(scored: DataFrame, score: str, label: str, group_cols: list[str], positive: int = 1) -> DataFrame:
     """Positives and negatives per (group, distinct score)."""
     is_pos = (F.col(label) == positive).cast("long")
@@ -165,13 +176,7 @@ def calibration(scored: DataFrame, bins: int = 10, score: str = "score", label:
     Bin sizes differ by at most one, larger bins first; bins without users are absent.
     Returns bin (from 1), users, buyers, min_score, max_score, mean_score, observed_rate.
     """
-    ranged = in_ranges(scored.select(key, label, score), score, key)
-    sizes = ranged.groupBy("_b").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range.
-    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), F.sum("_n").over(Window.partitionBy()).alias("_all"))
-    place = F.col("_off") + F.row_number().over(Window.partitionBy("_b").orderBy(score, key)) - 1
-    ranked = ranged.join(F.broadcast(offsets), "_b").withColumn("_place", place)
+    ranked = placed(scored.select(key, label, score), score, key)
     small, larger = F.floor(F.col("_all") / bins), F.col("_all") % bins
     in_larger = larger * (small + 1)
     after = larger + F.floor((F.col("_place") - in_larger) / small)

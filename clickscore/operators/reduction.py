@@ -8,9 +8,8 @@ signed so that its largest-magnitude entry is positive.
 
 Scale: most spine users can be inactive, and their rows are dense (-1
 everywhere). They are never materialised. The covariance of the active rows
-comes from a Gram matrix accumulated per task over sparse rows and summed
-across tasks by row; the c identical inactive rows v = -1 are then added in
-closed form:
+comes from the tokens that occur together, summed per pair; the c identical
+inactive rows v = -1 are then added in closed form:
 
     M2 = (a - 1) C_a + (a c / m) (mu_a - v)(mu_a - v)^T,   cov = M2 / (m - 1)
 
@@ -75,49 +74,27 @@ def covariance_with_inactive(
     return mean, m2 / (m - 1) if m > 1 else np.zeros((d, d))
 
 
-def gram_and_sum(sparse: DataFrame, d: int, rows_per_block: int = 2048) -> tuple[np.ndarray, np.ndarray, int]:
+def gram_and_sum(sparse: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray, int]:
     """X^T X, column sums and row count of the sparse rows (USRID, idx, val) of a d-column matrix.
 
-    Each task accumulates its partial Gram matrix in NumPy and emits it as d
-    rows; rows are then summed by row index across tasks, so no single task
-    merges every partial. Only the d x d result reaches the driver.
+    Only columns that occur together in a row add to a cell, so each row's pairs of
+    entries are summed by cell, as any other aggregate: Spark combines them before
+    the shuffle and spills where they are many, and no task holds a matrix. Counts
+    are whole numbers, so the sums are exact in any order. Only the cells that are
+    not zero reach the driver.
     """
-
-    def partial(batches):
-        import numpy as np
-        import pandas as pd
-
-        def dense_block(idx_col, val_col):
-            block = np.zeros((len(idx_col), d))
-            for i, (idx, val) in enumerate(zip(idx_col, val_col)):
-                if idx is not None and len(idx):
-                    block[i, np.asarray(idx, dtype=int)] = np.asarray(val, dtype=float)
-            return block
-
-        g = np.zeros((d, d))
-        s = np.zeros(d)
-        n = 0
-        for pdf in batches:
-            for start in range(0, len(pdf), rows_per_block):
-                part = pdf.iloc[start : start + rows_per_block]
-                x = dense_block(part["idx"], part["val"])
-                g += x.T @ x
-                s += x.sum(axis=0)
-                n += len(part)
-        if n:
-            rows = [(i, g[i].tolist()) for i in range(d)] + [(d, s.tolist()), (d + 1, [float(n)] + [0.0] * (d - 1))]
-            yield pd.DataFrame(rows, columns=["row", "values"])
-
-    schema = T.StructType([T.StructField("row", T.IntegerType()), T.StructField("values", T.ArrayType(T.DoubleType()))])
-    parts = sparse.select("idx", "val").mapInPandas(partial, schema)
-    summed = parts.groupBy("row").agg(
-        Summarizer.sum(array_to_vector(F.col("values"))).alias("total")
-    ).collect()
-    if not summed:
-        return np.zeros((d, d)), np.zeros(d), 0
-    full = {r["row"]: np.asarray(r["total"].toArray()) for r in summed}
-    gram = np.vstack([full[i] for i in range(d)])
-    return gram, full[d], int(round(full[d + 1][0]))
+    entries = F.arrays_zip("idx", "val")
+    pairs = sparse.select(F.explode(entries).alias("one"), "idx", "val").select(
+        "one", F.explode(F.filter(entries, lambda other: other["idx"] >= F.col("one.idx"))).alias("other")
+    )
+    cells = pairs.groupBy(F.col("one.idx").alias("i"), F.col("other.idx").alias("j"))
+    found = cells.agg(F.sum(F.col("one.val") * F.col("other.val")).alias("total")).toArrow()
+    i, j, total = (found[name].to_numpy() for name in ("i", "j", "total"))
+    gram, sums = np.zeros((d, d)), np.zeros(d)
+    gram[i, j] = gram[j, i] = total
+    columns = sparse.select(F.explode(entries).alias("one")).groupBy("one.idx").agg(F.sum("one.val").alias("total")).toArrow()
+    sums[columns["idx"].to_numpy()] = columns["total"].to_numpy()
+    return gram, sums, sparse.count()
 
 
 def fit_pca(

@@ -9,11 +9,12 @@ shared by the count matrix and the principal components.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscore.functions.labels import LABEL_SEPARATOR, label_tokens
+from clickscore.operators.evaluation import placed
 
 KEY = "USRID"
 COUNT_KEYS = (KEY, "level", "token")
@@ -45,13 +46,11 @@ def vocabulary(counts: DataFrame) -> DataFrame:
     per_token = counts.groupBy("level", "token").agg(
         F.count("*").alias("users"), F.sum("n").cast("long").alias("events")
     )
-    # The vocabulary is model state of bounded size; one ordered pass positions it.
-    w = Window.orderBy("level", "token")
-    return per_token.select(
+    return placed(per_token, "level", "token").select(
         "level",
         "token",
         F.concat_ws("_", F.col("level").cast("string"), F.col("token")).alias("name"),
-        (F.row_number().over(w) - 1).cast("int").alias("position"),
+        F.col("_place").cast("int").alias("position"),
         "users",
         "events",
     )

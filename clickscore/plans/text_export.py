@@ -42,8 +42,8 @@ def tsv_round_trip(spark: SparkSession, table: DataFrame, order: str, path: str)
     names = ordered.columns
     write_tsv(ordered, f"{path}/declared")
     write_tsv(ordered.select(*reversed(names)), f"{path}/reordered")
-    declared = read_tsv(spark, f"{path}/declared", ordered.schema)
-    reordered = read_tsv(spark, f"{path}/reordered", ordered.schema).select(*names)
+    declared = read_tsv(spark, f"{path}/declared", ordered.schema, line_breaks=True)
+    reordered = read_tsv(spark, f"{path}/reordered", ordered.schema, line_breaks=True).select(*names)
     both = declared.withColumn("_copies", F.lit(1)).unionByName(reordered.withColumn("_copies", F.lit(-1)))
     if not both.groupBy(*names).agg(F.sum("_copies").alias("_copies")).where("_copies <> 0").isEmpty():
         raise ValueError("the two text copies do not read back identically")

@@ -89,14 +89,15 @@ def read_table(
 
 
 def read_tsv(
-    spark: SparkSession, path: str, schema: T.StructType, name: str | None = None, file_info: bool = False
+    spark: SparkSession, path: str, schema: T.StructType, name: str | None = None, file_info: bool = False, line_breaks: bool = False
 ) -> DataFrame:
     """Read tab-separated text with a header under ``schema``, binding columns by header name.
 
     Every file's header must name exactly the declared columns, in any order
     shared by the files; a value that does not fit its declared type is an error
     naming the file. Empty fields read as null. With ``file_info`` the result also
-    carries ``_file`` and ``_block`` (file path and start of the file split).
+    carries ``_file`` and ``_block`` (file path and start of the file split). Quoted
+    values can hold line breaks with ``line_breaks``; each file is then one task's work.
     """
     name = name or path
     header = spark.read.option("header", True).option("sep", "\t").csv(path).columns
@@ -112,6 +113,9 @@ def read_tsv(
         .option("sep", "\t")
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", line_breaks)
+        .option("lineSep", "\n")
+        .option("escape", '"')
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -144,6 +148,7 @@ def write_tsv(df: DataFrame, path: str, overwrite: bool = False) -> None:
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from clickscore import jobs
 from clickscore.operators import reduction
 
 
@@ -60,3 +61,14 @@ def test_randomized_close_to_exact(spark):
 def test_too_few_users_is_an_error(spark):
     with pytest.raises(ValueError):
         reduction.fit_pca(_sparse_df(spark, np.eye(3)), 0, ["a", "b", "c"], k=5)
+
+
+def test_variance_and_loadings_of_the_log_match_numpy(spark, sf0001):
+    matrix = jobs.token_matrix(spark, sf0001).toPandas().drop(columns="USRID")
+    mean, eigenvalues, components = _numpy_pca(matrix.to_numpy(float), 60)
+    total = matrix.var().sum()
+    rows = jobs.pca_variance(spark, sf0001).orderBy("component").collect()
+    assert [r["variance"] for r in rows] == pytest.approx(eigenvalues, rel=1e-8, abs=1e-9)
+    assert [r["cumulative"] for r in rows] == pytest.approx(np.cumsum(eigenvalues) / total, rel=1e-8)
+    found = jobs.pca_loadings(spark, sf0001).where("component = 0").toPandas().set_index("name").loc[matrix.columns]
+    assert found["mean"].to_numpy() == pytest.approx(mean) and found["loading"].to_numpy() == pytest.approx(components[0], abs=1e-7)

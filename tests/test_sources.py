@@ -118,3 +118,11 @@ def test_text_copies_keep_row_order(spark, tmp_path):
     files = sorted((tmp_path / "text" / "reordered").glob("part-*"))
     assert len(files) > 1
     assert [line for f in files for line in f.read_text().splitlines()[1:]] == [name for name, _ in rows]
+
+
+def test_text_round_trip_keeps_line_breaks_and_quotes(spark, tmp_path):
+    labels = ["a\nb", "a\r\nb", 'say "x"', "tab\tbed", "back\\slash", '"', " spaced ", "\n", None, '\\"', "é\n\n"]
+    rows = [(i, label, "2018-03-01 00:00:00", 0, i) for i, label in enumerate(labels)]
+    table = spark.createDataFrame(rows, "USRID long, EVT_LBL string, OCC_TIM string, TCH_TYP int, seq long")
+    got = {r["USRID"]: r["EVT_LBL"] for r in text_export.tsv_round_trip(spark, table, "seq", str(tmp_path / "tsv")).collect()}
+    assert got == dict(enumerate(labels))
