@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscore.operators import activity, embedding, evaluation, model, quality, reduction, tokens
+from clickscore.operators import activity, embedding, evaluation, menu, model, quality, reduction, tokens, visits
 from clickscore.operators.model import BoostingParams
 from clickscore.plans import counts_store, features, parsed_log, runs, scorer, scoring, text_export, upsert
 from clickscore.session import fresh_path, work_path
@@ -23,7 +23,7 @@ from clickscore.streaming import token_counts as stream_counts
 from clickscore.sources import labels as spine_source
 from clickscore.sources import log as log_source
 from clickscore.sources import profiles as profile_source
-from clickscore.sources.tables import LOG_TABLES, TableSet
+from clickscore.sources.tables import LABEL_TABLE, LOG_TABLES, TableSet
 
 KEY = "USRID"
 
@@ -119,6 +119,29 @@ def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_distinct_events(_events(spark, data_dir), _spine(spark, data_dir))
 
 
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's clicks cut into visits at pauses of more than half an hour."""
+    return visits.user_visits(_events(spark, data_dir))
+
+
+def menu_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly users of every menu item, from small summaries stored per log table."""
+    tables, summaries = _tables(data_dir), []
+    for name in LOG_TABLES:
+        key = store.fingerprint(spark, [tables.path(name)], {"summary": "menu users", "size": menu.SKETCH_SIZE})
+
+        def summary(name: str = name) -> DataFrame:
+            return menu.daily_users(log_source.load_log(spark, tables, (name,)))
+
+        summaries.append(store.reuse_or_build(spark, work_path(spark, "menu-users"), key, summary))
+    return menu.reach(summaries)
+
+
+def menu_buyer_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which menu items later buyers use more often than equally active users do."""
+    return menu.buyer_lift(_events(spark, data_dir), spine_source.load_labels(spark, _tables(data_dir), (LABEL_TABLE,)))
+
+
 # -- tokens -----------------------------------------------------------------
 
 
@@ -383,6 +406,11 @@ def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds
 
 
+def boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of the purchase model after every 20 boosting rounds."""
+    return runs.rounds_report(spark, features.feature_store(spark, _tables(data_dir)))
+
+
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out purchase probabilities against observed purchase rates, in ten bins by score."""
     return evaluation.calibration(out_of_fold_scores(spark, data_dir))

@@ -33,14 +33,20 @@ class Trees:
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         """Probability of label 1 for each row of ``x``."""
-        margin, rows = np.zeros(len(x)), np.arange(len(x))
+        return self.staged(x, max(1, len(self.feature)))[-1]
+
+    def staged(self, x: np.ndarray, every: int) -> list[np.ndarray]:
+        """The probabilities that the first ``every`` trees give, then twice as many, and so on to all of them."""
+        margin, rows, found = np.zeros(len(x)), np.arange(len(x)), []
         inner = self.feature.shape[1]
-        for feature, threshold, value in zip(self.feature, self.threshold, self.value, strict=True):
+        for tree, (feature, threshold, value) in enumerate(zip(self.feature, self.threshold, self.value, strict=True), 1):
             node = np.zeros(len(x), np.int64)
             while node.size and node[0] < inner:
                 node = 2 * node + 1 + (x[rows, feature[node]] > threshold[node])
             margin += value[node - inner]
-        return 1 / (1 + np.exp(-margin))
+            if tree % every == 0:
+                found.append(1 / (1 + np.exp(-margin)))
+        return found or [np.full(len(x), 0.5)]
 
     def leaf_counts(self, x: np.ndarray) -> np.ndarray:
         """How many rows of ``x`` reach each leaf of each tree."""
