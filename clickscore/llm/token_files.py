@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import io
 import json
+import string
 import uuid
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -41,7 +42,7 @@ SHARD_BYTES = 256 << 20
 #: Words whose ids a worker remembers, and the longest of them.
 KNOWN_WORDS = 1 << 20
 KNOWN_LENGTH = 64
-CLOSING_MARKS = ".,;:!?"
+CLOSING_MARKS = string.punctuation.replace("'", "")
 SHARD = "place long, path string, first long, last long, tokens long"
 #: Bytes read ahead of a document, since most readers go on with the next one.
 READ_AHEAD = 1 << 20
@@ -50,16 +51,20 @@ READ_AHEAD = 1 << 20
 class WordIds(dict):
     """The ids (as bytes) of every word asked for, put together from those of its letters and its closing marks."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, definition: str, kind: np.dtype):
         super().__init__()
-        self.encode = encode
+        self.encode, self.model, self.kind = text_encoder(definition, kind), Tokenizer.from_str(definition).model, kind
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(CLOSING_MARKS)
-        if letters.isascii() and letters.isalpha() and (word != letters or not word.islower()):
-            ids = self[letters.lower()] + self[word[len(letters) :]]
-        else:
+        if word != letters and letters.isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
+        elif not (letters.isascii() and letters.isalpha()):
             ids = self.encode(word)
+        elif word.islower():  # nothing to normalise or part: straight to the vocabulary's model
+            ids = np.array([token.id for token in self.model.tokenize(word)], self.kind).tobytes()
+        else:
+            ids = self[word.lower()]
         if len(self) >= KNOWN_WORDS:
             self.clear()
         if len(word) <= KNOWN_LENGTH:
@@ -74,7 +79,7 @@ def word_encoder(definition: str, kind: np.dtype) -> Callable[[str], bytes]:
     Such a tokenizer drops white space and case and parts letters from punctuation, so
     a text's ids are those of its words one after another.
     """
-    known = WordIds(text_encoder(definition, kind))
+    known = WordIds(definition, kind)
     return lambda text: b"".join([known[word] for word in text.replace("\n", " ").split(" ")])
 
 

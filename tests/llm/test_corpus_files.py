@@ -118,7 +118,7 @@ def test_token_files_give_back_every_document(spark, monkeypatch, tmp_path, shar
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.one_of(st.sampled_from(" \n\t\x1c\x85　́'ΣİstA1<|>"), st.characters(exclude_categories=["Cs"])), max_size=40))
+@given(st.text("abcdefghijklmnoprstuwyATéÑß ,.'%-_>", max_size=80) | st.text(st.one_of(st.sampled_from(" \n\t\x1c\x85　́'ΣİstA1<|>"), st.characters(exclude_categories=["Cs"])), max_size=40))
 def test_ids_of_words_equal_ids_of_the_text(text):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
