@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -87,10 +88,13 @@ def parse(html: str) -> Element:
     """The element tree of a page; unclosed and stray tags are accepted as browsers accept them."""
     root = Element("html", "", None)
     stack, at, wrappers = [root], 0, []
+    opened = Counter()  # open elements by name, so a tag that closes none costs no search
 
     def close_to(depth: int) -> None:
         while len(stack) > depth:
-            stack.pop().close()
+            element = stack.pop()
+            opened[element.tag] -= 1
+            element.close()
 
     for found in MARKUP.finditer(html):
         if found.start() > at:
@@ -101,17 +105,15 @@ def parse(html: str) -> Element:
             continue
         tag = tag.lower()
         if found[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    close_to(depth)
-                    break
+            if opened[tag] > 0:
+                close_to(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag))
             continue
         if tag in VOID:
             stack[-1].parts.append("\n" if tag == "br" else " ")
             if tag != "hr":
                 continue
         ends = SIBLINGS.get(tag, "p" if tag in BLOCKS else "").split()
-        if ends:
+        if any(opened[end] > 0 for end in ends):
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag in ends:
                     close_to(depth)
@@ -127,6 +129,7 @@ def parse(html: str) -> Element:
                 above.holds_article = True
         if tag not in VOID:
             stack.append(element)
+            opened[tag] += 1
     if at < len(html):
         stack[-1].parts.append(unescape(html[at:]))
     close_to(0)

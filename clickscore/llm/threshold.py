@@ -52,7 +52,7 @@ def top_products(shard: SortedLists, query: np.ndarray, k: int) -> tuple[np.ndar
         new = np.flatnonzero(fresh)
         at = np.concatenate([at, new])
         score = np.concatenate([score, matrix[new].astype(kind) @ weights])
-        if len(at) > k:
+        if len(at) >= k:
             least = np.sort(score)[-k] if kind is object else np.partition(score, -k)[-k]
             at, score = at[score >= least], score[score >= least]
         if depth >= n:

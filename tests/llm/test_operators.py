@@ -6,6 +6,7 @@ All texts, pages and personal data here are made up for the tests.
 from __future__ import annotations
 
 import os
+import time
 import zlib
 from collections import defaultdict
 
@@ -189,6 +190,36 @@ def test_license_phrases_and_notices(spark):
     assert got[3]["n_words"] == 0 and got[4]["base_labels"] == "gpl" and got[5]["labels"] == "" and got[5]["first_word"] is None
 
 
+def test_license_words_out_of_order_or_far_apart_are_no_notice(spark):
+    passages = [text.split() for texts in licenses.NOTICES.values() for text in texts]
+    pairs = [[f"{a} {b}" for a, b in zip(words, words[1:])] for words in passages]
+    reverse, scattered = [" ".join(p[::-1]) for p in pairs], [" away from here ".join(p) for p in pairs]
+    edited = [" ".join([*w[:5], "really", *w[5:8], *w[9:]]) for w in passages if len(w) > 12]
+    rows = docs(spark, list(enumerate([*reverse, *scattered, *edited, " ".join(edited * 3)])))
+    got = {r["doc_id"]: (r["labels"], r["base_labels"], r["score"]) for r in licenses.find_licenses(rows).collect()}
+    wrong = {i: got[i] for i in range(2 * len(pairs)) if got[i][0] != got[i][1]}
+    assert not wrong
+    expected = [label for label, texts in licenses.NOTICES.items() for text in texts if len(text.split()) > 12]
+    assert all(label in got[2 * len(pairs) + i][0].split(",") for i, label in enumerate(expected))
+    assert set(got[len(got) - 1][0].split(",")) == set(expected)
+
+
+@pytest.mark.parametrize("k", [63, 64, 100, 126])
+def test_top_products_of_many_neighbours(k):
+    random = np.random.default_rng(k)
+    for _ in range(60):
+        matrix = np.unique(random.integers(-900, 900, size=(400, 2)), axis=0)
+        shard, query = threshold.SortedLists(np.arange(len(matrix)), matrix), random.integers(-900, 900, size=2)
+        _, found = threshold.top_products(shard, query, k)
+        assert np.sort(found)[::-1][:k].tolist() == np.sort(matrix @ query)[::-1][:k].tolist()
+
+
+def test_stray_closing_tags_cost_no_search():
+    start = time.perf_counter()
+    root = templates.parse("<b>" * 20_000 + "</i>" * 40_000 + "<td>" + "<p>kept</p>")
+    assert time.perf_counter() - start < 5 and templates.main_text(root, set()) == "kept"
+
+
 def test_mix_meets_given_targets(spark):
     rows = docs(spark, [(i, "word " * (1 + i % 5)) for i in range(600)] + [(600, None)])
     mixed = mixing.mix(rows, {"source": {"s0": 0.75, "s1": 0.25}}, evenness=0).collect()
