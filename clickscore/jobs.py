@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscore.operators import activity, embedding, evaluation, menu, model, quality, reduction, tokens, visits
+from clickscore.operators import activity, correlation, embedding, evaluation, menu, model, quality, reduction, tokens, visits
 from clickscore.operators.model import BoostingParams
-from clickscore.plans import counts_store, features, parsed_log, runs, scorer, scoring, text_export, upsert
+from clickscore.plans import counts_store, features, forecast, parsed_log, runs, scorer, scoring, text_export, upsert
+from clickscore.plans.blocks import kinds_from_schema
 from clickscore.session import fresh_path, work_path
 from clickscore.sources import store
 from clickscore.streaming import activity as stream_activity
@@ -449,6 +450,26 @@ def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.block_ablation(spark, table)
 
 
+def time_decay_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated AUC with embedding features in which older clicks fade, by half-life, against no decay."""
+    return runs.decay_search(spark, _tables(data_dir))
+
+
+def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of every pair of features, the label count among them, to find those that repeat one another."""
+    tables = _tables(data_dir)
+    table, inputs = features.feature_store(spark, tables), features.FeatureInputs(spark, tables, store_log=True)
+    names = [name for name, _ in kinds_from_schema(table)]
+    table = table.join(activity.event_label_count(inputs.events, inputs.spine), KEY)
+    rows = table.select(KEY, model.feature_array(table).alias("features"))
+    return correlation.rank_correlations(rows, [*names, "EVT_LBL_len"], KEY)
+
+
+def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who clicked in the log's last week, the score a week before, and the forecast for the week after the log."""
+    return forecast.return_forecast(features.FeatureInputs(spark, _tables(data_dir), store_log=True))
+
+
 def fitted_scorer(spark: SparkSession, data_dir: str) -> str:
     """Where the scorer fitted on the training side is saved; it is fitted anew only for other inputs or settings."""
     tables = _tables(data_dir)
@@ -478,7 +499,7 @@ def _state_key(spark: SparkSession, data_dir: str, kind: str) -> str:
 
 def activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity stored from train_log, then test_log merged in by USRID as a later batch."""
-    root = work_path(spark, "activity-upsert", _state_key(spark, data_dir, "activity-parts"))
+    root = work_path(spark, "activity-upsert", _state_key(spark, data_dir, "activity-buckets"))
     return upsert.activity_upsert(spark, _tables(data_dir), root)
 
 

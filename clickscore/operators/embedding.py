@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscore.functions.labels import LABEL_SEPARATOR, label_tokens
+from clickscore.operators.activity import DAY
 from clickscore.operators.boosting import draws
 from clickscore.operators.shared_sums import sums_over, task_number
 from clickscore.session import materialize, work_path
@@ -191,3 +192,25 @@ def pooled_vectors(
         KEY, *[(F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / F.col("_events")).alias(f"{prefix}{i}") for i in range(size)]
     )
     return spine.select(KEY).join(per_user, KEY, "left").fillna(0.0)
+
+
+def faded_vectors(events: DataFrame, vectors: DataFrame, spine: DataFrame, size: int, half_lives: list[int], separator: str = LABEL_SEPARATOR) -> DataFrame:
+    """USRID and, per half-life in days, ``faded_<days>``: the weighted mean of the user's event vectors; 0 without any.
+
+    An event's weight halves with every half-life between it and the user's latest
+    labelled event. Events are first summed per user, day and token, weighted by
+    their time within the day; the days are then weighted among each other.
+    """
+    at, day = F.unix_seconds("OCC_TIM"), F.floor(F.unix_seconds("OCC_TIM") / DAY)
+    # An entry without a token stands for the event itself.
+    words = F.concat(label_tokens(F.col("EVT_LBL"), separator), F.array(F.lit(None).cast("string")))
+    seen = events.where(F.col("EVT_LBL").isNotNull()).select(KEY, day.alias("_day"), (at / DAY - day - 1).alias("_time"), F.explode(words).alias("word"))
+    daily = seen.groupBy(KEY, "_day", "word").agg(*(F.sum(F.pow(F.lit(2.0), F.col("_time") / h)).alias(f"_w{h}") for h in half_lives))
+    age = F.max("_day").over(Window.partitionBy(KEY)) - F.col("_day")
+    daily = daily.withColumn("_age", age).groupBy(KEY, "word").agg(*(F.sum(F.col(f"_w{h}") * F.pow(F.lit(2.0), -F.col("_age") / h)).alias(f"_w{h}") for h in half_lives))
+    event = F.col("word").isNull()
+    sums = [F.sum(F.when(event, F.col(f"_w{h}"))).alias(f"_n{h}") for h in half_lives]
+    sums += [F.sum(F.col(f"_w{h}") * F.col("vector")[i]).alias(f"_s{h}_{i}") for h in half_lives for i in range(size)]
+    users = spine.select(KEY).join(daily.join(vectors, "word", "left").groupBy(KEY).agg(*sums), KEY, "left")
+    means = [F.array(*(F.coalesce(F.col(f"_s{h}_{i}") / F.col(f"_n{h}"), F.lit(0.0)) for i in range(size))).alias(f"faded_{h}") for h in half_lives]
+    return users.select(KEY, *means)
