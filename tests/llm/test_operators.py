@@ -190,6 +190,24 @@ def test_license_phrases_and_notices(spark):
     assert got[3]["n_words"] == 0 and got[4]["base_labels"] == "gpl" and got[5]["labels"] == "" and got[5]["first_word"] is None
 
 
+@pytest.mark.parametrize("clusters", [1, 40])
+def test_relaxed_vector_search_finds_nine_in_ten(spark, clusters):
+    random = np.random.default_rng(clusters)
+    centres = random.normal(size=(clusters, 16)) * (clusters > 1)
+    vectors = centres[random.integers(clusters, size=6000)] + 0.5 * random.normal(size=(6000, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    found = defaultdict(set)
+    for r in vantage.nearest_by_cosine(table, table.where("id % 50 = 0"), k=5).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    x = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits = 0
+    for q in range(0, 6000, 50):
+        scores = x @ x[q]
+        scores[q] = -2
+        hits += len(found[q] & set(np.argsort(-scores)[:5].tolist()))
+    assert hits >= 0.9 * 5 * 120
+
+
 def test_license_words_out_of_order_or_far_apart_are_no_notice(spark):
     passages = [text.split() for texts in licenses.NOTICES.values() for text in texts]
     pairs = [[f"{a} {b}" for a, b in zip(words, words[1:])] for words in passages]
