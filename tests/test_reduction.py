@@ -72,3 +72,19 @@ def test_variance_and_loadings_of_the_log_match_numpy(spark, sf0001):
     assert [r["cumulative"] for r in rows] == pytest.approx(np.cumsum(eigenvalues) / total, rel=1e-8)
     found = jobs.pca_loadings(spark, sf0001).where("component = 0").toPandas().set_index("name").loc[matrix.columns]
     assert found["mean"].to_numpy() == pytest.approx(mean) and found["loading"].to_numpy() == pytest.approx(components[0], abs=1e-7)
+
+
+def test_covariance_takes_one_pass_over_the_rows(spark):
+    dense = np.random.default_rng(4).poisson(0.5, size=(30, 6)).astype(float)
+    dense[3] = 0
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = _sparse_df(spark, dense)
+    gram, sums, users = reduction.gram_and_sum(rows.mapInArrow(count, rows.schema), 6)
+    assert (gram == dense.T @ dense).all() and (sums == dense.sum(axis=0)).all() and users == 30
+    assert seen.value == 30
