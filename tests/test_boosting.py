@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickscore.operators import boosting, model
 from clickscore.operators.model import BoostingParams
+from clickscore.operators.shared_sums import task_number
 
 SMALL = BoostingParams(rounds=12, min_child_weight=2.0, learning_rate=0.2)
 
@@ -47,3 +48,17 @@ def test_nan_counts_as_the_largest_value(spark):
     frame = spark.createDataFrame(rows, "USRID long, FLAG int, features array<double>")
     scores = model.purchase_probability(model.fit(frame, SMALL), frame).collect()
     assert min(r["score"] for r in scores if r["FLAG"]) > max(r["score"] for r in scores if not r["FLAG"])
+
+
+def test_sums_by_pairs_of_columns_equal_plain_ones():
+    random, bins = np.random.default_rng(6), 4
+    columns = random.integers(0, bins, (3, 500)).astype(np.uint8)
+    slopes, node, rows = random.integers(0, 9, (2, 500)).astype(float), random.integers(0, 2, 400), np.arange(100, 500)
+    found = boosting.node_sums(columns, boosting.in_pairs(columns, bins), slopes, rows, node, 2, bins)
+    for i, column in enumerate(columns):
+        for slope, sums in zip(slopes, found, strict=True):
+            assert (sums[:, i].ravel() == np.bincount(node * bins + column[rows], slope[rows], 2 * bins)).all()
+
+
+def test_fits_side_by_side_share_the_cores(spark):
+    assert [task_number(spark, 10**9, 1000, beside) for beside in (1, 4, 99)] == [8, 2, 1]
