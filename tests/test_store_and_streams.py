@@ -85,3 +85,15 @@ def test_stream_takes_late_files_and_resumes_after_a_stop(spark, tmp_path, monke
         got = stream_activity.maintain_activity(spark, tables, spine, state)
         want = [tuple(r) for r in jobs.user_activity(spark, folder).collect()]
         assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
+
+
+def test_a_stream_takes_many_files_in_few_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_stream, "MOST_BATCHES", 2)
+    folder, state = write_golden(str(tmp_path / "in")), str(tmp_path / "state")
+    os.remove(f"{folder}/train_log.parquet")  # written by this test
+    os.mkdir(f"{folder}/train_log.parquet")
+    for i, row in enumerate(LOG_TRAIN):
+        pq.write_table(_log_table([row]), f"{folder}/train_log.parquet/part-{i}.parquet")
+    got = stream_counts.maintain_token_counts(spark, TableSet(folder), state)
+    assert_same_rows(got.collect(), jobs.token_counts(spark, folder).collect(), got.columns)
+    assert len([name for name in os.listdir(f"{state}/counts") if name.startswith("batch_id=")]) == 2
