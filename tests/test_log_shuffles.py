@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
+
 from clickscore import jobs
 from clickscore.operators import activity, visits
 from clickscore.plans import parsed_log
 from clickscore.sources.log import EVENT_SCHEMA
+from tests.fixtures import _log_table, write_golden
 
 
 def made_up_events(spark):
@@ -35,6 +38,9 @@ def test_gaps_go_on_past_midnight(spark):
     assert exchanges(activity.event_gaps(made_up_events(spark))) <= 4
 
 
-def test_quarantine_does_not_store_the_log(spark, odd, monkeypatch):
+def test_quarantine_does_not_store_the_log(spark, tmp_path, monkeypatch):
+    folder = write_golden(str(tmp_path))
+    rows = [(1, "a", "2018-02-30 00:00:00", 0), (1, "b", "2018-03-01 00:00:00\n", 0), (1, "c", "2018-03-01 00:00:00", 0)]
+    pq.write_table(_log_table(rows), f"{folder}/train_log.parquet")
     monkeypatch.delattr(parsed_log, "stored_log")
-    assert jobs.event_time_quarantine(spark, odd).where("reason is null").isEmpty()
+    assert sorted(r["EVT_LBL"] for r in jobs.event_time_quarantine(spark, folder).collect()) == ["a", "b"]
