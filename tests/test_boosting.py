@@ -33,6 +33,13 @@ def test_spread_fit_gives_the_trees_of_one_task(spark):
     assert (one.threshold < np.inf).any()
 
 
+def test_a_single_fit_uses_free_cores_and_gives_the_same_trees(spark):
+    rows = model.training_rows(made_up(spark).withColumn("fold", F.col("USRID") % 3), 10**6)
+    fits = [(SMALL, 1, None), (SMALL, None, np.array([0, 2, 4]))]
+    for one, many in zip(model.fit_models(spark, rows, fits), model.fit_models(spark, rows, fits, rows_per_task=250), strict=True):
+        assert all(np.array_equal(getattr(one, name), getattr(many, name)) for name in ("feature", "threshold", "value"))
+
+
 def test_no_labelled_user_is_left_out_of_a_large_fit(spark):
     frame = made_up(spark)
     limited = BoostingParams(rounds=3, min_child_weight=2.0, max_rows=100)
