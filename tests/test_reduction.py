@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from clickscore import jobs
-from clickscore.operators import reduction
+from clickscore.operators import activity, reduction
+from clickscore.plans.features import FeatureInputs
+from clickscore.sources.tables import TableSet
+from tests.fixtures import write_golden
 
 
 def _sparse_df(spark, dense):
@@ -88,3 +92,24 @@ def test_covariance_takes_one_pass_over_the_rows(spark):
     gram, sums, users = reduction.gram_and_sum(rows.mapInArrow(count, rows.schema), 6)
     assert (gram == dense.T @ dense).all() and (sums == dense.sum(axis=0)).all() and users == 30
     assert seen.value == 30
+
+
+def test_covariance_makes_a_matrix_for_every_core_at_most(spark, tmp_path):
+    dense = np.random.default_rng(4).poisson(0.5, size=(60, 6)).astype(float)
+
+    def note(batches):
+        (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
+        yield from batches
+
+    rows = _sparse_df(spark, dense).repartition(30)
+    gram, _, users = reduction.gram_and_sum(rows.mapInArrow(note, rows.schema), 6)
+    assert (gram == dense.T @ dense).all() and users == 60
+    assert len(list(tmp_path.iterdir())) <= spark.sparkContext.defaultParallelism
+
+
+def test_active_users_come_from_their_tokens_and_rows_without_a_label(spark, tmp_path, monkeypatch):
+    # Made-up clicks: user 2 has no label, user 3 no valid time.
+    rows = [(1, "a-b", "2018-03-01 00:00:00", 0), (2, None, "2018-03-01 00:00:00", 0), (3, "a", "2018-02-30 00:00:00", 0)]
+    folder = write_golden(str(tmp_path), log_train=rows, log_test=rows[:1])
+    monkeypatch.delattr(activity, "click_counts")
+    assert sorted(r["USRID"] for r in FeatureInputs(spark, TableSet(folder)).active.collect()) == [1, 2]
