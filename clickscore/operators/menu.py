@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscore.functions.labels import LABEL_SEPARATOR, label_tokens
@@ -21,13 +21,17 @@ SKETCH_SIZE = 12
 PERIODS = (1, 7, 30)
 
 
+def label_items(label: Column) -> Column:
+    """Every item that a label counts for."""
+    tokens = label_tokens(label)
+    depths = F.sequence(F.lit(1), F.least(F.size(tokens), F.lit(LEVELS)))
+    return F.transform(depths, lambda n: F.array_join(F.slice(tokens, F.lit(1), n), LABEL_SEPARATOR))
+
+
 def clicked_items(events: DataFrame) -> DataFrame:
     """USRID, day (UTC) and item for every item that a labelled event counts for."""
-    tokens = label_tokens(F.col("EVT_LBL"))
-    depths = F.sequence(F.lit(1), F.least(F.size(tokens), F.lit(LEVELS)))
-    items = F.transform(depths, lambda n: F.array_join(F.slice(tokens, F.lit(1), n), LABEL_SEPARATOR))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("OCC_TIM") / 86_400).cast("int")).alias("day")
-    return events.where(F.col("EVT_LBL").isNotNull()).select(KEY, day, F.explode(items).alias("item"))
+    return events.where(F.col("EVT_LBL").isNotNull()).select(KEY, day, F.explode(label_items(F.col("EVT_LBL"))).alias("item"))
 
 
 def daily_users(events: DataFrame) -> DataFrame:
@@ -64,6 +68,9 @@ def buyer_lift(events: DataFrame, labelled: DataFrame) -> DataFrame:
     active = active.select(KEY, bought.alias("bought"), (F.length(F.bin("n")) - 1).alias("band"))
     bands = active.groupBy("band").agg(F.avg("bought").alias("expected"))
     users = active.join(bands, "band").select(KEY, "bought", "expected")
-    per_item = clicked_items(events).select(KEY, "item").distinct().join(users, KEY).groupBy("item")
+    # Users click the same labels again and again, so each is split into its items once per user.
+    labels = events.where(F.col("EVT_LBL").isNotNull()).select(KEY, "EVT_LBL").distinct()
+    items = labels.select(KEY, F.explode(label_items(F.col("EVT_LBL"))).alias("item")).distinct()
+    per_item = items.join(users, KEY).groupBy("item")
     found = per_item.agg(F.count("*").alias("users"), F.sum("bought").alias("buyers"), F.sum("expected").alias("expected_buyers"))
     return found.withColumn("lift", F.when(F.col("expected_buyers") > 0, F.col("buyers") / F.col("expected_buyers")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from clickscore import jobs, sql
@@ -36,6 +38,15 @@ def test_merging_a_batch_twice_changes_nothing(spark, sf0001):
     assert sorted(menu.reach([daily]).collect()) == sorted(menu.reach([daily, daily]).collect())
 
 
+def test_lift_splits_a_label_once_per_user(spark):
+    # Made-up clicks: both users click one label several times.
+    events = spark.createDataFrame([(1, "a-b"), (1, "a-b"), (1, "a-c"), (2, "a-b"), (2, "a-b"), (2, None)], "USRID long, EVT_LBL string")
+    found = menu.buyer_lift(events, spark.createDataFrame([(1, 1), (2, 0)], "USRID long, FLAG int"))
+    assert sorted((r["item"], r["users"], r["buyers"]) for r in found.collect()) == [("a", 2, 1), ("a-b", 2, 1), ("a-c", 1, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Generate explode[^$]*Aggregate \[USRID#\d+L, EVT_LBL#\d+\]", plan)
+
+
 def test_quality_by_rounds_ends_at_the_cross_validated_one(spark, sf0001):
     params = BoostingParams(rounds=12, min_child_weight=2.0)
     table = features.feature_store(spark, TableSet(sf0001))
