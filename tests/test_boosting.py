@@ -67,5 +67,16 @@ def test_sums_by_pairs_of_columns_equal_plain_ones():
             assert (sums[:, i].ravel() == np.bincount(node * bins + column[rows], slope[rows], 2 * bins)).all()
 
 
+def test_nodes_are_summed_one_by_one(monkeypatch):
+    random, bins, cells, count = np.random.default_rng(8), 4, [], np.bincount
+    columns = random.integers(0, bins, (5, 900)).astype(np.uint8)
+    slopes, node, rows = random.integers(0, 9, (2, 900)).astype(float), np.repeat([0, 2, 3], [700, 197, 3]), np.arange(900)
+    monkeypatch.setattr(np, "bincount", lambda codes, weights, least: cells.append(least) or count(codes, weights, least))
+    found = boosting.node_sums(columns, boosting.in_pairs(columns, bins), slopes, rows, node, 4, bins)
+    plain = [[count(node * bins + column, slope, 4 * bins).reshape(4, bins) for column in columns] for slope in slopes]
+    assert (found == np.array(plain).swapaxes(1, 2)).all()
+    assert set(cells) == {bins, bins**2}  # however many nodes there are
+
+
 def test_fits_side_by_side_share_the_cores(spark):
     assert [task_number(spark, 10**9, 1000, beside) for beside in (1, 4, 99)] == [8, 2, 1]
