@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
 
 from clickscore import jobs
-from clickscore.operators import activity, visits
+from clickscore.operators import activity, embedding, tokens, visits
 from clickscore.plans import parsed_log
 from clickscore.sources.log import EVENT_SCHEMA
 from tests.fixtures import _log_table, write_golden
@@ -38,6 +39,22 @@ def test_gaps_go_on_past_midnight(spark):
     assert exchanges(activity.event_gaps(made_up_events(spark))) <= 4
 
 
+def test_labels_are_split_once_per_user_after_the_shuffle(spark):
+    counts = tokens.token_counts(made_up_events(spark))
+    assert sorted((r["level"], r["token"], r["n"]) for r in counts.collect()) == [(0, "a", 2), (0, "b", 1), (0, "c", 1), (0, "d", 1)]
+    plan = tokens.token_counts(made_up_events(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")  # the last step comes first
+
+
+def test_pooling_shuffles_sums_and_not_the_counts(spark):
+    counts = spark.createDataFrame([(7, 0, "a", 2), (7, 1, "a", 1), (7, 1, "b", 1), (8, 0, "new", 4)], "USRID long, level int, token string, n long")
+    vectors = spark.createDataFrame([("a", [1.0, 0.5]), ("b", [4.0, 0.0])], "word string, vector array<double>")
+    spine = spark.createDataFrame([(7, 1), (8, 0), (9, 0)], "USRID long, FLAG int")
+    pooled = embedding.pooled_vectors(counts, vectors, spine, 2)
+    assert sorted(tuple(r) for r in pooled.collect()) == [(7, 3.5, 0.75), (8, 0.0, 0.0), (9, 0.0, 0.0)]
+    assert not re.search(r"hashpartitioning\([^)]*(token|word)", embedding.pooled_vectors(counts, vectors, spine, 2)._jdf.queryExecution().executedPlan().toString())
+
+
 def test_quarantine_does_not_store_the_log(spark, tmp_path, monkeypatch):
     folder = write_golden(str(tmp_path))
     rows = [(1, "a", "2018-02-30 00:00:00", 0), (1, "b", "2018-03-01 00:00:00\n", 0), (1, "c", "2018-03-01 00:00:00", 0)]
