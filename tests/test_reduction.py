@@ -7,8 +7,9 @@ import pytest
 from pyspark import TaskContext
 
 from clickscore import jobs
-from clickscore.operators import activity, reduction
-from clickscore.plans.features import FeatureInputs
+from clickscore.operators import activity, reduction, tokens
+from clickscore.plans import features
+from clickscore.plans.features import FeatureInputs, FeatureParams
 from clickscore.sources.tables import TableSet
 from tests.fixtures import write_golden
 
@@ -113,3 +114,18 @@ def test_active_users_come_from_their_tokens_and_rows_without_a_label(spark, tmp
     folder = write_golden(str(tmp_path), log_train=rows, log_test=rows[:1])
     monkeypatch.delattr(activity, "click_counts")
     assert sorted(r["USRID"] for r in FeatureInputs(spark, TableSet(folder)).active.collect()) == [1, 2]
+
+
+def test_fit_and_projection_share_the_users_counts(spark, tmp_path, monkeypatch):
+    # Made-up clicks: user 3 has a click without a label, user 4 none.
+    rows = [(1, "a-b", "2018-03-01 00:00:00", 0), (1, "a-c", "2018-03-01 00:00:01", 0), (2, "a-c", "2018-03-01 00:00:00", 0), (3, None, "2018-03-01 00:00:00", 0)]
+    folder = write_golden(str(tmp_path), log_train=rows[:3], log_test=rows[3:], labels=[(1, 0), (2, 1), (3, 0), (4, 0)])
+    counted, once = [], tokens.sparse_rows
+    monkeypatch.setattr(tokens, "sparse_rows", lambda *tables: counted.append(tables) or once(*tables))
+    inputs = FeatureInputs(spark, TableSet(folder), FeatureParams(components=2))
+    found = {r["USRID"]: r["pca"] for r in features.component_block(inputs).collect()}
+    assert len(counted) == 1
+    # Columns 0_a, 1_b and 1_c; users without clicks are rows of -1.
+    x = np.array([{1: [2, 1, 1], 2: [1, 0, 1], 3: [0, 0, 0]}.get(user, [-1, -1, -1]) for user in sorted(found)], float)
+    mean, _, components = _numpy_pca(x, 2)
+    assert np.allclose([found[user] for user in sorted(found)], (x - mean) @ components.T)
